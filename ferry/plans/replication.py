@@ -58,3 +58,154 @@ def state_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("offset") < F.col("committed_offset")
     ).drop("committed_offset")
     return present_rows(fold_log_into_extracts(spark, data_dir, records=ch))
+
+
+def _doc_events(spark: SparkSession, data_dir: str):
+    """Distinct target documents as start events: position -1, pinned when they carry no version."""
+    from ferry.operators.documents import versioned_docs
+    from ferry.operators.fold import events
+    from ferry.sources import read_replica_docs
+
+    d = versioned_docs(read_replica_docs(spark, data_dir))
+    return d.select(*events([F.col("table_name"), F.col("id")], F.lit(-1), F.lit(False), F.col("version"),
+                            F.col("body"), F.when(F.col("version").isNull(), 1).otherwise(0)))
+
+
+def _log_as_documents(ch: DataFrame) -> DataFrame:
+    """Change rows as events whose payload is the document the change writes."""
+    from ferry.operators.fold import change_events
+    from ferry.operators.documents import document_json
+
+    body = F.lit(None).cast("string")
+    for name, spec in TABLES.items():
+        cols = {c: F.col(f"image.{c}") for c in spec.column_names}
+        js = F.to_json(
+            F.struct(*[
+                (cols[c.name].cast("double") if c.kind == "money" else
+                 _iso(cols[c.name]) if c.kind == "time" else cols[c.name]).alias("_id" if c.name == spec.key else c.name)
+                for c in spec.columns
+            ] + [_iso(F.col("version")).alias("_source_ts")]),
+            {"ignoreNullFields": "false"})
+        body = F.when(F.col("table_name") == name, js).otherwise(body)
+    return change_events(ch, body)
+
+
+def _iso(c):
+    from ferry.functions import iso_text
+    return iso_text(c)
+
+
+def resume_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart replication after a stop: apply to the target export every change at or after the
+    consumer group's committed offsets (all changes of a partition it never committed).
+
+    Writes the resulting documents (and delete positions) to a fresh folder, then records the new
+    positions — the end of each partition's log — only after that write has succeeded.
+    """
+    setup(spark)
+    out = run_dir(spark, "resume")
+    pos = committed_positions(spark, data_dir)
+    ch = changes(spark, data_dir).join(pos, ["topic", "partition"], "left").filter(
+        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
+    state = fold(_doc_events(spark, data_dir).unionByName(_log_as_documents(ch)))
+    write_state(state, f"{out}/state")
+    (table_records(spark, data_dir).groupBy("topic", "partition")
+     .agg((F.max("offset") + 1).alias("committed_offset"))
+     .withColumn("committed_at", F.current_timestamp())
+     .write.parquet(f"{out}/positions"))
+    return present_rows(read_state(spark, f"{out}/state"))
+
+
+def guarded_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log's inserts and updates (not its deletes) to the target export with the guard."""
+    setup(spark)
+    ch = changes(spark, data_dir).filter(F.col("op") != "d")
+    return present_rows(fold(_doc_events(spark, data_dir).unionByName(_log_as_documents(ch))))
+
+
+def guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the extracts into the target export with the version guard.
+
+    Per extract row: 'inserted' when no document has its key, 'overwritten' when the document's
+    version is at or before the row's, 'kept' when it is later or unversioned. The resulting target
+    documents are written to a fresh folder.
+    """
+    from ferry.operators.documents import table_documents, versioned_docs
+    from ferry.sources import read_replica_docs
+
+    setup(spark)
+    out = run_dir(spark, "reload")
+    rows = None
+    for name, df in extracts(spark, data_dir).items():
+        t = table_documents(name, df)
+        rows = t if rows is None else rows.unionByName(t)
+    docs = versioned_docs(read_replica_docs(spark, data_dir)).withColumn("_doc", F.lit(True))
+    j = rows.join(docs, ["table_name", "id"], "full_outer")
+    outcome = (F.when(F.col("_doc").isNull(), F.lit("inserted"))
+               .when(F.col("version").isNotNull() & (F.col("version") <= F.col("source_ts")), F.lit("overwritten"))
+               .otherwise(F.lit("kept")))
+    res = j.withColumn("outcome", F.when(F.col("document").isNotNull(), outcome))
+    (res.select("table_name", F.col("id").alias("doc_id"),
+                F.when(F.col("outcome").isin("inserted", "overwritten"), F.col("document")).otherwise(F.col("body")).alias("body"))
+     .write.partitionBy("table_name").parquet(f"{out}/target"))
+    return res.filter(F.col("outcome").isNotNull()).select("table_name", "id", "outcome")
+
+
+def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target export's keys that survive the log's deletes (no version check)."""
+    from ferry.sources import read_replica_docs
+
+    setup(spark)
+    dels = changes(spark, data_dir).filter(F.col("op") == "d").select(
+        F.col("table_name").alias("collection"), F.col("id").alias("doc_id"))
+    return (read_replica_docs(spark, data_dir).select("collection", "doc_id")
+            .join(dels, ["collection", "doc_id"], "left_anti").distinct())
+
+
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where the target export disagrees with what it should hold at the consumer's stop."""
+    from ferry.operators.documents import versioned_docs
+    from ferry.sources import read_replica_docs
+
+    expected = state_at_commit(spark, data_dir).select("table_name", "id", F.col("version").alias("ev"),
+                                                       F.lit(True).alias("_e"))
+    actual = versioned_docs(read_replica_docs(spark, data_dir)).select(
+        "table_name", "id", F.col("version").alias("av"), F.lit(True).alias("_a"))
+    j = expected.join(actual, ["table_name", "id"], "full_outer")
+    kind = (F.when(F.col("_a").isNull(), F.lit("missing")).when(F.col("_e").isNull(), F.lit("extra"))
+            .when(F.col("av").isNull() | (F.col("av") != F.col("ev")), F.lit("version_differs")))
+    return j.select("table_name", "id", kind.alias("kind")).filter(F.col("kind").isNotNull())
+
+
+def converge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the extracts and the change log whichever is written first.
+
+    The log is applied first and the snapshot second, each as its own batch over the carried fold
+    state (winners and delete positions). A snapshot row written late still loses to a delete or
+    to a newer change, so the result equals folding both at once. Returns one row per present key
+    with its version and winning offset.
+    """
+    from ferry.operators.fold import state_events
+
+    setup(spark)
+    out = run_dir(spark, "converge")
+    log_first = fold(change_events(changes(spark, data_dir)))
+    write_state(log_first, f"{out}/after_log")
+    both = fold(state_events(read_state(spark, f"{out}/after_log")).unionByName(
+        extract_events(extracts(spark, data_dir))))
+    return present_rows(both)
+
+
+def merge_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log to the target export field by field ($set semantics).
+
+    A change is accepted when its version is at least the running maximum since the key's last
+    delete (a stale change is rejected whole); each accepted change sets exactly the fields its
+    image supplies, even to null; omitted fields keep the document's value; new fields appear.
+    Returns (table_name, id, body) of every present document after the merge.
+    """
+    from ferry.operators.merge import merge_documents
+    from ferry.sources import read_replica_docs
+
+    setup(spark)
+    return merge_documents(read_replica_docs(spark, data_dir), table_records(spark, data_dir))
