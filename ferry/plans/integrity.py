@@ -37,3 +37,22 @@ def upsert_marker_order(spark: SparkSession, data_dir: str, key: int = 999999) -
     insert = {"customer_id": 1, "status": "PAID", "total_amount": Decimal("100.00"),
               "created_at": AS_OF, "updated_at": AS_OF}
     return K.upsert_row(spark, orders, key, {"status": "PAID"}, insert, AS_OF)
+
+
+def generate_source_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Generate the five source tables at the size of the given extracts, write them, and check
+    them against the source schema's constraints (every count should be zero)."""
+    from ferry.operators.generate import generate_tables
+    from ferry.session import run_dir
+    from ferry.sources import read_extract
+    from ferry.spec import TABLES
+
+    setup(spark)
+    src = extracts(spark, data_dir)
+    counts = {r["table_name"]: r["n"] for r in K._union([
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), "n") for t, df in src.items()]).collect()}
+    out = run_dir(spark, "generated")
+    for name, df in generate_tables(spark, counts, seed).items():
+        df.write.parquet(f"{out}/src_{name}.parquet")
+    generated = {t: read_extract(spark, out, spec) for t, spec in TABLES.items()}
+    return K.constraint_check(generated)

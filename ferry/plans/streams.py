@@ -64,3 +64,39 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     q = S.start_quarantine(R.read_change_stream(spark, data_dir), f"{out}/table", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/table")
+
+
+def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole migration in one application: ranged snapshot copy, catch-up on the change
+    stream, final drain, then the validation report.
+
+    1. The extracts are copied range by range into the document target, with a ledger.
+    2. The change stream is applied to the replica seeded from the same extracts and drained.
+    3. The final replica is written as documents, one collection per table.
+    4. Every check compares the replicated tables (the source as the log leaves it) with the
+       written documents; the report rows are returned and the JSON report is written.
+    """
+    from functools import reduce
+
+    from ferry.operators.documents import table_documents
+    from ferry.operators.replica import replica_table
+    from ferry.plans.copy import copy_tables
+    from ferry.plans.validation import validation_checks, write_report
+    from ferry.spec import TABLES
+
+    setup(spark)
+    root = run_dir(spark, "migrate")
+    src = extracts(spark, data_dir)
+    copy_tables(spark, src, f"{root}/snapshot", "run-1")
+    run_replication(spark, data_dir, f"{root}/replica")
+    state = spark.read.parquet(R.latest_version(spark, f"{root}/replica"))
+    final = {t: replica_table(state, t).select(*TABLES[t].column_names) for t in TABLES}
+    docs = reduce(lambda a, b: a.unionByName(b), [table_documents(t, df) for t, df in final.items()]).select(
+        F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))
+    docs.write.partitionBy("collection").parquet(f"{root}/target")
+    docs = spark.read.parquet(f"{root}/target")
+    results, failing = validation_checks(final, docs)
+    results.write.parquet(f"{root}/report/results")
+    results = spark.read.parquet(f"{root}/report/results")
+    write_report(results, failing, f"{root}/report")
+    return results
