@@ -87,14 +87,17 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
     env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    # The parse sits inside a one-element explode: a Generate node is a barrier for predicate
+    # push-down, so a later filter on the derived columns (usable or not) is evaluated on the parsed
+    # envelope instead of being pushed below it, where it would re-run the JSON parser once for
+    # every reference.
     parsed = records.filter(F.col("topic").startswith(prefix)).select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         F.substring_index("topic", ".", -1).alias("table_name"),
-        text.alias("text"),
-        env.alias("env"),
+        F.inline(F.array(F.struct(text.alias("text"), env.alias("env")))),
     )
     op = F.col("env.op")
     is_upsert = op.isin(*UPSERT_OPS)

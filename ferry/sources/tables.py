@@ -26,6 +26,19 @@ COPY_LEDGER_SCHEMA = (
 REPLICA_DOCS_SCHEMA = "collection string, doc_id bigint, body string"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thinly split input over the cluster before CPU-heavy parsing.
+
+    A large table arrives in many files and row groups, which already give one task per split; a
+    small one may be a single row group, which would parse on one core. Only then is it
+    redistributed (round-robin, no key), so the cost never applies where the data is large.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -40,7 +53,7 @@ def read_extracts(spark: SparkSession, base: str, prefix: str = "src_") -> dict[
 
 
 def read_change_records(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(CHANGE_RECORDS_SCHEMA).parquet(_path(base, "change_records"))
+    return spread(spark.read.schema(CHANGE_RECORDS_SCHEMA).parquet(_path(base, "change_records")))
 
 
 def read_committed_offsets(spark: SparkSession, base: str) -> DataFrame:
@@ -52,4 +65,4 @@ def read_copy_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_replica_docs(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(REPLICA_DOCS_SCHEMA).parquet(_path(base, "replica_docs"))
+    return spread(spark.read.schema(REPLICA_DOCS_SCHEMA).parquet(_path(base, "replica_docs")))
