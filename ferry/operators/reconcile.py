@@ -316,3 +316,44 @@ def marker_check(docs: DataFrame, collection: str = "orders", key: int = 999999,
         (F.count(F.lit(1)) > 0).alias("found"),
         F.max(D.field_text(field)).alias("status"),
     ).withColumn("passed", F.coalesce(F.col("status") == F.lit(expected), F.lit(False)))
+
+
+def schema_check(docs: DataFrame) -> DataFrame:
+    """Per collection of the source tables: for each source column and each other field seen,
+    how many distinct documents hold it, hold it as null, and hold a value of the wrong JSON type.
+
+    Integers need a JSON integer, money a number, text a string, and instants a string readable
+    as an instant. Fields no source column declares are reported with ``known`` false.
+    """
+    spark = docs.sparkSession
+    declared = spark.createDataFrame(
+        [(t, c.name, c.kind) for t, spec in TABLES.items() for c in spec.columns if c.name != spec.key],
+        "table_name string, field_name string, kind string")
+    kinds = spark.createDataFrame(
+        [(t, c.name, c.kind) for t, spec in TABLES.items() for c in spec.columns],
+        "table_name string, field_name string, kind string")
+    d = D.with_variant(D.distinct_docs(docs.filter(F.col("collection").isin(*TABLES))))
+    fields = (d.select(F.col("collection").alias("table_name"),
+                       F.explode(F.expr("variant_get(doc, '$', 'map<string,variant>')")).alias("field_name", "value"))
+              .filter(~F.col("field_name").isin("_id", "_source_ts")))
+    t = F.expr("schema_of_variant(value)")
+    is_null = F.expr("is_variant_null(value)")
+    integer = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    number = integer | t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    text = t == "STRING"
+    from ferry.functions import parse_instant
+
+    instant = text & parse_instant(F.expr("try_variant_get(value, '$', 'string')")).isNotNull()
+    ok = (F.when(F.col("kind") == "int", integer).when(F.col("kind") == "money", number)
+          .when(F.col("kind") == "text", text).when(F.col("kind") == "time", instant).otherwise(F.lit(True)))
+    seen = (fields.join(F.broadcast(kinds), ["table_name", "field_name"], "left")
+            .groupBy("table_name", "field_name")
+            .agg(F.count(F.lit(1)).alias("present_docs"), F.count_if(is_null).alias("null_docs"),
+                 F.count_if(~is_null & ~ok).alias("wrong_type_docs")))
+    return (declared.join(seen, ["table_name", "field_name"], "full_outer")
+            .join(F.broadcast(kinds.select("table_name", "field_name", F.lit(True).alias("known"))),
+                  ["table_name", "field_name"], "left")
+            .select("table_name", "field_name", F.coalesce("known", F.lit(False)).alias("known"),
+                    F.coalesce("present_docs", F.lit(0)).cast("bigint").alias("present_docs"),
+                    F.coalesce("null_docs", F.lit(0)).cast("bigint").alias("null_docs"),
+                    F.coalesce("wrong_type_docs", F.lit(0)).cast("bigint").alias("wrong_type_docs")))

@@ -64,7 +64,8 @@ def marker_history(spark: SparkSession, data_dir: str, table: str = "orders", ke
     setup(spark)
     ch = C.usable_changes(table_records(spark, data_dir, [table])).filter(F.col("id") == key)
     return ch.dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", "op", F.col("image.status").alias("status"), "version", "commit_ts")
+        "partition", "offset", "op", F.when(F.col("op") != "d", F.col("image.status")).alias("status"),
+        "version", "commit_ts")
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,10 @@ def parse_target_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     setup(spark)
     return parse_orders_documents(read_replica_docs(spark, data_dir))
+
+
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source columns the target's documents hold with the mapped JSON type, and which
+    unknown fields appear."""
+    setup(spark)
+    return V.schema_check(read_replica_docs(spark, data_dir))
