@@ -111,3 +111,18 @@ def approx_distinct_keys(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("id", rsd).cast("double").alias("distinct_keys"),
     )
+
+
+def key_skew(changes: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most-changed keys per table with their share of the table's changes.
+
+    Counts are combined map-side per key before the shuffle; the per-table top-k is a rank
+    filter that Spark evaluates as a partial group limit before its exchange.
+    """
+    per_key = changes.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("records"))
+    totals = per_key.groupBy("table_name").agg(F.sum("records").alias("_total"))
+    w = Window.partitionBy("table_name").orderBy(F.desc("records"), "id")
+    top = per_key.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return top.join(totals, "table_name").select(
+        "table_name", F.col("rank").cast("int").alias("rank"), "id", "records",
+        (F.col("records") / F.col("_total")).alias("share"))

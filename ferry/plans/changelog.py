@@ -96,3 +96,9 @@ def change_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     setup(spark)
     return P.migration_progress(extracts(spark, data_dir), read_replica_docs(spark, data_dir))
+
+
+def key_skew(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The most-changed keys per table (usable changes once per position) and their share."""
+    setup(spark)
+    return P.key_skew(C.decode_changes(read_change_records(spark, data_dir)), n)
