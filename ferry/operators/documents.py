@@ -17,11 +17,36 @@ DOC_KEY = ["collection", "doc_id"]
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Column metadata marking a documents frame as already one row per (collection, doc_id). Spark keeps
+# field metadata in the Parquet footer, so a table written once de-duplicated stays marked.
+UNIQUE_MARK = "ferry.unique_per_collection"
+
+
+def is_unique(docs: DataFrame) -> bool:
+    return bool(docs.schema["doc_id"].metadata.get(UNIQUE_MARK))
+
+
 def distinct_docs(docs: DataFrame) -> DataFrame:
-    """One document per (collection, doc_id); exported repeats are identical copies."""
+    """One document per (collection, doc_id); exported repeats are identical copies.
+
+    A frame already marked unique (see ``write_distinct_docs``) is returned as it is, so checks
+    that share one de-duplicated export do not shuffle it again.
+    """
+    if is_unique(docs):
+        return docs
     return docs.dropDuplicates(DOC_KEY)
 
 
+def write_distinct_docs(docs: DataFrame, path: str) -> DataFrame:
+    """De-duplicate the export once, write it partitioned by collection, and read it back marked
+    unique; per-collection checks then prune partitions instead of scanning the whole export."""
+    d = docs.dropDuplicates(DOC_KEY).select(
+        "collection", F.col("doc_id").alias("doc_id", metadata={UNIQUE_MARK: True}), "body")
+    d.write.partitionBy("collection").parquet(path)
+    out = docs.sparkSession.read.parquet(path)
+    return out.select("collection", F.col("doc_id").alias("doc_id", metadata={UNIQUE_MARK: True}), "body")
+
+
 def with_variant(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("doc", F.expr(f"try_parse_json({body})"))
 

@@ -34,7 +34,7 @@ def source_keys(src: dict[str, DataFrame]) -> DataFrame:
 
 def target_keys(docs: DataFrame, distinct: bool = False) -> DataFrame:
     k = docs.select(F.col("collection").alias("table_name"), F.col("doc_id").alias("id"))
-    return k.distinct() if distinct else k
+    return k.distinct() if distinct and not D.is_unique(docs) else k
 
 
 def sample_keys(src: dict[str, DataFrame], n: int, seed: int = 42) -> DataFrame:

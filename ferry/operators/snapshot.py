@@ -129,43 +129,58 @@ def spark_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(COPY_LEDGER_SCHEMA).parquet(path)
-    except Exception:  # no ledger yet: nothing finished
+    """The ledger at ``path``; an empty one before the first append."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], COPY_LEDGER_SCHEMA)
+    return spark.read.schema(COPY_LEDGER_SCHEMA).parquet(path)
 
 
 def copy_table(spark: SparkSession, name: str, df: DataFrame, target: str, ledger_path: str, run_id: str,
                width: int = RANGE_WIDTH, as_of=AS_OF) -> int:
     """Copy the ranges of one table that no run finished, then append their ledger rows.
 
-    Documents of one run land in their own ``run_id=`` partition and count only once the run's
-    ledger rows exist, so a run that dies between the data write and the ledger append leaves no
-    visible duplicates and is simply redone. Returns the number of ranges copied.
+    Three jobs: one small aggregate decides what is pending, one writes the documents, one appends
+    the ledger. Documents of one run land in their own ``run_id=`` partition and count only once
+    the run's ledger rows exist, so a run that dies between the data write and the ledger append
+    leaves no visible duplicates and is simply redone. An empty table gets one empty complete
+    range, so later runs skip it. Returns the number of ranges copied.
     """
     ledger = read_ledger(spark, ledger_path).filter(F.col("table_name") == name)
     ranges = key_ranges({name: df}, width)
-    pending = ranges.join(completed_ranges(ledger), RANGE_KEYS, "left_anti")
-    if ledger.filter(F.col("status") == "complete").limit(1).count() and pending.limit(1).count() == 0:
+    done = completed_ranges(ledger).withColumn("_done", F.lit(True))
+    plan = ranges.join(done, RANGE_KEYS, "left")
+    counts = plan.agg(F.count(F.lit(1)).alias("ranges"), F.count_if(F.col("_done").isNull()).alias("pending")).first()
+    empty_done = ledger.filter((F.col("status") == "complete") & (F.col("range_hi") == F.col("range_lo")))
+    if counts["ranges"] == 0:
+        if empty_done.limit(1).count():
+            return 0
+        done_rows = spark.createDataFrame(
+            [(run_id, name, 0, 0, 0, "complete")],
+            "run_id string, table_name string, range_lo bigint, range_hi bigint, rows_copied bigint, status string",
+        ).withColumn("finished_at", F.current_timestamp())
+        done_rows.write.mode("append").parquet(ledger_path)
+        return 0
+    if counts["pending"] == 0:
         return 0  # every range complete: skip the table
-    rows = df.withColumn("range_lo", range_of(F.col("id"), width)).join(
-        pending.select("range_lo"), "range_lo", "left_semi")
-    docs = table_documents(name, rows, as_of).withColumn("range_lo", range_of(F.col("id"), width))
+    pending = plan.filter(F.col("_done").isNull()).drop("_done")
+    rows = df
+    if counts["pending"] < counts["ranges"]:
+        # Only some ranges are missing: keep the rows of those (the pending list is small).
+        rows = df.join(pending.select(F.col("range_lo").alias("_lo")),
+                       range_of(F.col("id"), width) == F.col("_lo"), "left_semi")
+    docs = table_documents(name, rows, as_of)
     docs.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{target}/{name}")
-    done = pending.select(
+    pending.select(
         F.lit(run_id).alias("run_id"), "table_name", "range_lo", "range_hi", F.col("rows").alias("rows_copied"),
-        F.lit("complete").alias("status"), F.current_timestamp().alias("finished_at"))
-    if ranges.limit(1).count() == 0:
-        # An empty table is marked complete with one empty range, so later runs skip it.
-        done = spark.createDataFrame([(run_id, name, 0, 0, 0, "complete")],
-                                     "run_id string, table_name string, range_lo bigint, range_hi bigint, "
-                                     "rows_copied bigint, status string").withColumn("finished_at", F.current_timestamp())
-    done.write.mode("append").parquet(ledger_path)
-    return 1
+        F.lit("complete").alias("status"), F.current_timestamp().alias("finished_at"),
+    ).write.mode("append").parquet(ledger_path)
+    return int(counts["pending"])
 
 
 def read_target(spark: SparkSession, target: str, ledger_path: str, name: str) -> DataFrame:
     """The documents of one table written by runs that recorded their ranges in the ledger."""
     runs = read_ledger(spark, ledger_path).filter(F.col("table_name") == name).select("run_id").distinct()
     docs = spark.read.parquet(f"{target}/{name}")
-    return docs.join(runs, "run_id", "left_semi").drop("run_id", "range_lo")
+    return docs.join(runs, "run_id", "left_semi").drop("run_id")

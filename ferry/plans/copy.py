@@ -67,4 +67,4 @@ def snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     src = extracts(spark, data_dir)
     ledger = copy_tables(spark, src, target, "run-1")
     return reduce(lambda a, b: a.unionByName(b),
-                  [S.read_target(spark, target, ledger, name) for name in TABLES]).drop("range_lo")
+                  [S.read_target(spark, target, ledger, name) for name in TABLES])

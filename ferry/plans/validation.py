@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import reconcile as V
+from ferry.operators.documents import write_distinct_docs
 from ferry.plans.common import extracts, setup
 from ferry.session import run_dir
 from ferry.sources import read_replica_docs
@@ -151,6 +152,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src, docs = _inputs(spark, data_dir)
     out = run_dir(spark, "validation")
+    docs = write_distinct_docs(docs, f"{out}/target")
     results, failing = validation_checks(src, docs)
     results.write.parquet(f"{out}/results")
     results = spark.read.parquet(f"{out}/results")
