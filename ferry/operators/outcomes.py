@@ -23,20 +23,34 @@ from ferry.operators.fold import DEFAULT_BUCKET_WIDTH
 KEYS = ["table_name", "id"]
 
 
-def change_outcomes(ev: DataFrame, keys: list[str] = KEYS, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def change_outcomes(ev: DataFrame, keys: list[str] = KEYS, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    once_per: list[str] | None = None, materialize: bool = True) -> DataFrame:
     """Classify events (fold events plus any payload columns) by their effect; start rows are dropped.
 
     ``ev`` needs ``keys``, ``_pos``, ``_del`` and ``_ver``; other columns are carried through.
+    ``once_per`` names columns that, with the key and position, identify a delivery (for example
+    topic and partition): repeated deliveries are then dropped inside the key-bucket partitioning,
+    without a shuffle of their own.
     """
     kb = keys + ["_bucket"]
     upsert = ~F.col("_del")
-    e = ev.withColumn("_bucket", F.floor(F.col("_pos") / F.lit(bucket_width)).cast("bigint"))
+    # One exchange by (key, bucket); every window below partitions by a superset of these columns
+    # and reuses it.
+    e = ev.withColumn("_bucket", F.floor(F.col("_pos") / F.lit(bucket_width)).cast("bigint")).repartition(*kb)
+    if once_per is not None:
+        copies = Window.partitionBy(*kb, *once_per, "_pos").orderBy("_pos")
+        e = e.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
     before = Window.partitionBy(*kb).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     e = e.withColumn("_seg", F.coalesce(F.sum(F.col("_del").cast("int")).over(before), F.lit(0)))
     in_seg = Window.partitionBy(*kb, "_seg").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     e = (e.withColumn("_lmax", F.max(F.when(upsert, F.col("_ver"))).over(in_seg))
          .withColumn("_lcnt", F.coalesce(F.count(F.when(upsert, F.lit(1))).over(in_seg), F.lit(0))))
 
+    if materialize:
+        # The events feed both the bucket summaries and the final join: a reliable checkpoint (in
+        # the shared checkpoint folder) keeps the decode and the exchange from running twice.
+        e = e.checkpoint(eager=True)
+
     # Per bucket: does it delete, and which upserts follow its last delete (all if it has none).
     last_del = F.max(F.when(F.col("_del"), F.col("_pos"))).over(Window.partitionBy(*kb))
     summary = (
@@ -58,7 +72,9 @@ def change_outcomes(ev: DataFrame, keys: list[str] = KEYS, bucket_width: int = D
                 F.coalesce(F.lag("_acnt").over(prev), F.lit(0)).alias("_ccnt"))
     )
 
-    j = e.join(carry, kb, "left")
+    # Every (key, bucket) of the events has a summary row, so an inner join keeps every event; it
+    # also lets both sides plan identically, so the events' exchange is computed once and reused.
+    j = e.join(carry, kb)
     first_seg = F.col("_seg") == 0
     stored_cnt = F.col("_lcnt") + F.when(first_seg, F.coalesce(F.col("_ccnt"), F.lit(0))).otherwise(F.lit(0))
     stored_max = F.when(first_seg, F.greatest(F.col("_lmax"), F.col("_cmax"))).otherwise(F.col("_lmax"))

@@ -69,7 +69,7 @@ def marker_history(spark: SparkSession, data_dir: str, table: str = "orders", ke
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    ch = C.usable_changes(table_records(spark, data_dir, list(TABLES))).dropDuplicates(C.POSITION)
+    ch = C.usable_changes(table_records(spark, data_dir, list(TABLES)))
     log = ch.select(*events([F.col("table_name"), F.col("id")], F.col("offset"), F.col("op") == "d",
                             F.col("version"), F.lit(None).cast("string")),
                     "topic", "partition", "offset")
@@ -77,7 +77,7 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "_payload", F.lit(None).cast("string")).select(
         *log.columns[:7], F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"))
-    return classify_outcomes(log.unionByName(start))
+    return classify_outcomes(log.unionByName(start), once_per=["topic", "partition"])
 
 
 def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
