@@ -29,7 +29,7 @@ def run_replication(spark: SparkSession, data_dir: str, target: str, timeout: fl
 
 
 def replica_rows(spark: SparkSession, target: str) -> DataFrame:
-    return present_rows(spark.read.parquet(R.latest_version(spark, target)))
+    return present_rows(R.read_state(spark, target))
 
 
 def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     src = extracts(spark, data_dir)
     copy_tables(spark, src, f"{root}/snapshot", "run-1")
     run_replication(spark, data_dir, f"{root}/replica")
-    state = spark.read.parquet(R.latest_version(spark, f"{root}/replica"))
+    state = R.read_state(spark, f"{root}/replica")
     final = {t: replica_table(state, t).select(*TABLES[t].column_names) for t in TABLES}
     docs = reduce(lambda a, b: a.unionByName(b), [table_documents(t, df) for t, df in final.items()]).select(
         F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))

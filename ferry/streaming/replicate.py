@@ -1,15 +1,18 @@
 """Apply the change stream to the replica with ``foreachBatch``, surviving restarts.
 
-Each micro-batch is decoded, its unusable records are appended to the quarantine, and its usable
-changes are folded into the replica state together with the state of the previous batch. The state
-keeps every key's winner and last delete position, so folding is associative: any split into
-batches, a redelivered batch, or a restart between batches gives the same final rows.
-
-The state is versioned by batch id under ``<target>/state/v=<batch>``; a version counts only once
-its row in ``<target>/commits`` exists, which is written after the state. Spark commits the stream
-position only after the batch function returns, so a batch that dies half-way is re-run with the
-same id and overwrites its own unfinished version. Each version is partitioned by table, so
-``state/v=<n>/table_name=<t>`` is the replica table of ``t``.
+Each micro-batch is decoded, its unusable records are written to the quarantine, and its usable
+changes are folded into the replica state. The state keeps every key's winner and last delete
+position, so folding is associative and idempotent: any split into batches, a redelivered batch,
+or a restart between batches gives the same final rows.
+
+The state is one Parquet table partitioned by table and key range (``_range`` = id div
+``RANGE_KEYS``). A batch rewrites only the ranges it touches: it folds the stored rows of those
+ranges with its changes into a staging folder, then replaces exactly those partitions with a
+dynamic partition overwrite. Change traffic concentrates on recent keys, so a batch costs about
+its own size, not the size of the replica. Spark commits the stream position only after the batch
+function returns; a batch that dies half-way is re-run with the same id, and because folding a
+batch into a state that already holds it changes nothing, a partly replaced state is repaired by
+the re-run. Each ``state/table_name=<t>`` folder is the replica table of ``t``.
 """
 
 from __future__ import annotations
@@ -19,10 +22,9 @@ from pyspark.sql import functions as F
 
 from ferry.operators.changes import POSITION, classify_records
 from ferry.operators.fold import change_events, fold, state_events
-from ferry.operators.replica import write_state
-from ferry.sources import CHANGE_RECORDS_SCHEMA
 
-COMMITS_SCHEMA = "batch_id bigint, path string"
+COMMITS_SCHEMA = "batch_id bigint"
+RANGE_KEYS = 1_000_000
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -39,6 +41,8 @@ def read_change_stream(spark: SparkSession, folder: str, name: str = "change_rec
     ``name`` may be one Parquet file or a folder of them; new files in the folder arrive as new
     micro-batches (``files_per_trigger`` bounds a batch).
     """
+    from ferry.sources import CHANGE_RECORDS_SCHEMA
+
     reader = spark.readStream.schema(CHANGE_RECORDS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -48,31 +52,47 @@ def read_change_stream(spark: SparkSession, folder: str, name: str = "change_rec
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def latest_version(spark: SparkSession, target: str, before: int | None = None) -> str | None:
-    """Path of the newest committed state version (older than batch ``before``), else None."""
-    if not _is_dir(spark, f"{target}/commits"):
-        return None
-    try:
-        commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{target}/commits")
-        if before is not None:
-            commits = commits.filter(F.col("batch_id") < before)
-        last = commits.orderBy(F.desc("batch_id")).limit(1).collect()
-    except Exception:  # no commit table yet
-        return None
-    return last[0]["path"] if last else None
+def _ranged(df: DataFrame) -> DataFrame:
+    return df.withColumn("_range", F.floor(F.col("id") / F.lit(RANGE_KEYS)).cast("bigint"))
 
 
-def _commit(spark: SparkSession, target: str, batch_id: int, path: str) -> None:
-    spark.createDataFrame([(batch_id, path)], COMMITS_SCHEMA).write.mode("overwrite").parquet(
-        f"{target}/commits/batch={batch_id}")
+def _write_partitions(df: DataFrame, path: str, mode: str) -> None:
+    (df.repartition("table_name", "_range").sortWithinPartitions("table_name", "id")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table_name", "_range").parquet(path))
+
+
+def state_path(target: str) -> str:
+    return f"{target}/state"
+
+
+def read_state(spark: SparkSession, target: str) -> DataFrame:
+    """The replica state: key, winner and last delete, plus its partition columns."""
+    return spark.read.parquet(state_path(target))
 
 
 def initialise(spark: SparkSession, target: str, start_events: DataFrame) -> None:
     """Seed the state from the starting replica (e.g. extract events) unless a state exists."""
-    if latest_version(spark, target) is None:
-        path = f"{target}/state/v=-1"
-        write_state(fold(start_events), path)
-        _commit(spark, target, -1, path)
+    if not _is_dir(spark, f"{target}/commits"):
+        _write_partitions(_ranged(fold(start_events)), state_path(target), "overwrite")
+        _commit(spark, target, -1)
+
+
+def _commit(spark: SparkSession, target: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], COMMITS_SCHEMA).write.mode("overwrite").parquet(
+        f"{target}/commits/batch={batch_id}")
+
+
+def _touched_filter(touched: list) -> F.Column:
+    """A predicate on the partition columns selecting the touched (table, range) partitions, so
+    the scan of the stored state is pruned to them."""
+    by_table: dict[str, list[int]] = {}
+    for r in touched:
+        by_table.setdefault(r["table_name"], []).append(r["_range"])
+    cond = F.lit(False)
+    for t, ranges in by_table.items():
+        cond = cond | ((F.col("table_name") == t) & F.col("_range").isin(*ranges))
+    return cond
 
 
 def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
@@ -82,14 +102,16 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
         bad = classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", F.col("text").alias("value")).dropDuplicates(POSITION)
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
-        usable = classified.filter(F.col("reason").isNull()).drop("reason", "text")
-        prev = latest_version(spark, target, before=batch_id)
-        ev = change_events(usable)
-        if prev is not None:
-            ev = state_events(spark.read.parquet(prev)).unionByName(ev)
-        path = f"{target}/state/v={batch_id}"
-        write_state(fold(ev), path)
-        _commit(spark, target, batch_id, path)
+        ev = _ranged(change_events(classified.filter(F.col("reason").isNull()).drop("reason", "text")))
+        # The touched partitions number at most (tables x key ranges): a bounded list.
+        touched = ev.select("table_name", "_range").distinct().collect()
+        if touched:
+            stored = read_state(spark, target).filter(_touched_filter(touched))
+            new = fold(state_events(stored.drop("_range")).unionByName(ev.drop("_range")))
+            staging = f"{target}/staging/batch={batch_id}"
+            _write_partitions(_ranged(new), staging, "overwrite")
+            _write_partitions(spark.read.parquet(staging), state_path(target), "overwrite")
+        _commit(spark, target, batch_id)
     finally:
         classified.unpersist()
 

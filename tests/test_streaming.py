@@ -40,7 +40,7 @@ def test_stream_with_restart_equals_batch(spark, sf001, scratch):
     for i, f in enumerate(files):
         os.link(f, f"{land}/f{i}.parquet")
         run()
-    got = sorted(tuple(r) for r in present_rows(spark.read.parquet(R.latest_version(spark, target))).collect())
+    got = sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect())
     want = sorted(tuple(r) for r in replication.replicate_changes(spark, sf001).collect())
     assert got == want
     quarantined = R.quarantine_table(spark, target).count()
