@@ -119,7 +119,9 @@ def key_skew(changes: DataFrame, n: int = 10) -> DataFrame:
     Counts are combined map-side per key before the shuffle; the per-table top-k is a rank
     filter that Spark evaluates as a partial group limit before its exchange.
     """
-    per_key = changes.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("records"))
+    from ferry.session import reuse
+
+    per_key = reuse(changes.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("records")))
     totals = per_key.groupBy("table_name").agg(F.sum("records").alias("_total"))
     w = Window.partitionBy("table_name").orderBy(F.desc("records"), "id")
     top = per_key.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

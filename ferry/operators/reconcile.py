@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions import sample_hash
 from ferry.operators import documents as D
+from ferry.session import reuse
 from ferry.spec import TABLES, image_columns
 
 KEYS = ["table_name", "id"]
@@ -70,7 +71,7 @@ def row_count_check(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
 
 def key_existence_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """How many of ``n`` sampled source keys per table the target holds; empty tables give no row."""
-    sample = sample_keys(src, n, seed)
+    sample = reuse(sample_keys(src, n, seed))
     found = target_keys(docs).join(F.broadcast(sample), KEYS, "left_semi").distinct()
     return (
         sample.groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled"))
@@ -152,7 +153,7 @@ def compare_rows(src: dict[str, DataFrame], docs: DataFrame, tol: str = "0.01")
 def sample_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 100, seed: int = 42,
                  tol: str = "0.01") -> DataFrame:
     """Compare ``n`` sampled rows per table in full; a missing document is a mismatch."""
-    sample = sample_keys(src, n, seed)
+    sample = reuse(sample_keys(src, n, seed))
     rows = source_rows(src).join(F.broadcast(sample), KEYS, "left_semi")
     tdocs = _docs_for_compare(docs).join(F.broadcast(sample), KEYS, "left_semi")
     joined = _compared(rows.join(tdocs, KEYS, "left"), tol)
@@ -292,7 +293,7 @@ def missing_keys(src: dict[str, DataFrame], docs: DataFrame, n: int | None = 100
     """Source keys without a document: of each table's ``n`` largest ids, or of all ids if n is None."""
     if n is None:
         return source_keys(src).join(target_keys(docs), KEYS, "left_anti")
-    top = top_keys(src, n).drop("rank")
+    top = reuse(top_keys(src, n).drop("rank"))
     hit = target_keys(docs).join(F.broadcast(top), KEYS, "left_semi")
     return top.join(hit, KEYS, "left_anti")
 
@@ -302,8 +303,8 @@ def extra_keys(src: dict[str, DataFrame], docs: DataFrame, n: int | None = 1000)
     if n is None:
         return target_keys(docs, distinct=True).join(source_keys(src), KEYS, "left_anti")
     w = Window.partitionBy("table_name").orderBy(F.desc("id"))
-    top = (target_keys(docs).withColumn("_r", F.dense_rank().over(w))
-           .filter(F.col("_r") <= n).drop("_r").distinct())
+    top = reuse(target_keys(docs).withColumn("_r", F.dense_rank().over(w))
+                .filter(F.col("_r") <= n).drop("_r").distinct())
     hit = source_keys(src).join(F.broadcast(top), KEYS, "left_semi")
     return top.join(hit, KEYS, "left_anti")
 

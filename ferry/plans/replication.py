@@ -156,8 +156,9 @@ def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ferry.sources import read_replica_docs
 
     setup(spark)
+    # One row per deleted key (combined map-side), so a key deleted over and over is no hot spot.
     dels = changes(spark, data_dir).filter(F.col("op") == "d").select(
-        F.col("table_name").alias("collection"), F.col("id").alias("doc_id"))
+        F.col("table_name").alias("collection"), F.col("id").alias("doc_id")).distinct()
     return (read_replica_docs(spark, data_dir).select("collection", "doc_id")
             .join(dels, ["collection", "doc_id"], "left_anti").distinct())
 

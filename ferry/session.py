@@ -43,3 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ferry-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Materialize a frame that several branches of one plan read, so it is computed once.
+
+    A reliable checkpoint in the shared checkpoint folder; meant for bounded intermediates such as
+    sampled or top-k key sets and per-key summaries, which Spark would otherwise recompute per
+    branch whenever the branches' pushed-down filters differ.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
