@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.changes import quarantine_changes
+from ferry.operators.changes import classify_records
 from ferry.operators.fold import change_events, extract_events, fold, present_rows
 from ferry.operators.replica import read_state, replica_table, write_replicas, write_state
 from ferry.plans.common import changes, committed_positions, extracts, setup, table_records
-from ferry.session import run_dir
+from ferry.session import reuse, run_dir
 from ferry.spec import TABLES
 
 
@@ -31,8 +31,14 @@ def replicate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     setup(spark)
     out = run_dir(spark, "replicate")
-    quarantine_changes(table_records(spark, data_dir)).write.parquet(f"{out}/quarantine")
-    write_state(fold_log_into_extracts(spark, data_dir), f"{out}/state")
+    # Parse the log once: the quarantine and the fold both read the checkpointed classification.
+    classified = reuse(classify_records(table_records(spark, data_dir)).withColumn(
+        "text", F.when(F.col("reason").isNotNull(), F.col("text"))))
+    (classified.filter(F.col("reason").isNotNull())
+     .select("topic", "partition", "offset", "reason", F.col("text").alias("value"))
+     .dropDuplicates(["topic", "partition", "offset"]).write.parquet(f"{out}/quarantine"))
+    usable = classified.filter(F.col("reason").isNull()).drop("reason", "text")
+    write_state(fold_log_into_extracts(spark, data_dir, records=usable), f"{out}/state")
     write_replicas(spark, f"{out}/state", f"{out}/replica")
     return present_rows(read_state(spark, f"{out}/state"))
 
