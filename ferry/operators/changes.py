@@ -38,6 +38,23 @@ OPS = UPSERT_OPS + ("d",)
 _VERSION_COL = {name: spec.version_cols[0] for name, spec in TABLES.items()}
 
 
+def route_changes(records: DataFrame, topic_map: dict[str, str] | None = None,
+                  include: list[str] | None = None, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Route records to tables: the topic's mapped table, else the text after its last dot.
+
+    Only topics starting with ``prefix`` are kept; ``include`` (table names) narrows further.
+    The include list becomes a topic filter that reaches the Parquet scan.
+    """
+    out = records.filter(F.col("topic").startswith(prefix))
+    if include is not None:
+        out = out.filter(F.col("topic").isin(*[prefix + t for t in include] + list((topic_map or {}).keys())))
+    table = F.substring_index("topic", ".", -1)
+    if topic_map:
+        mapping = F.create_map(*[x for kv in topic_map.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+        table = F.coalesce(F.try_element_at(mapping, F.col("topic")), table)
+    return out.withColumn("table_name", table)
+
+
 def _typed(img: Column) -> Column:
     """Convert a text image to the typed image struct, by each column's declared type."""
     fields = []
@@ -91,12 +108,12 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
     # push-down, so a later filter on the derived columns (usable or not) is evaluated on the parsed
     # envelope instead of being pushed below it, where it would re-run the JSON parser once for
     # every reference.
-    parsed = records.filter(F.col("topic").startswith(prefix)).select(
+    parsed = route_changes(records, prefix=prefix).select(
         "topic",
         "partition",
         "offset",
         "timestamp",
-        F.substring_index("topic", ".", -1).alias("table_name"),
+        "table_name",
         F.inline(F.array(F.struct(text.alias("text"), env.alias("env")))),
     )
     op = F.col("env.op")

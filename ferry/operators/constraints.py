@@ -96,21 +96,68 @@ def cascade_deletes(src: dict[str, DataFrame], table: str, deleted: DataFrame) -
     return _union(out)
 
 
-def upsert_row(spark: SparkSession, df: DataFrame, key: int, set_values: dict, insert_values: dict,
-               as_of=AS_OF, stamp: str = "updated_at") -> DataFrame:
-    """Keyed INSERT … ON CONFLICT DO UPDATE of one row, as the source writes it.
-
-    An existing row gets ``set_values`` and ``stamp`` = ``as_of``; otherwise a row of
-    ``insert_values`` is added. Other rows pass through untouched and the table is not shuffled.
+def upsert_rows(df: DataFrame, rows: DataFrame, set_cols: list[str], key: str = "id", as_of=AS_OF,
+                stamp: str = "updated_at", created: str = "created_at") -> DataFrame:
+    """Keyed INSERT … ON CONFLICT (key) DO UPDATE SET ``set_cols``, as the source writes it.
+
+    A row of ``rows`` whose key exists updates only ``set_cols`` and stamps ``stamp`` with
+    ``as_of`` (the source's update trigger); a new key is inserted with its given columns, absent
+    ones null, and ``created``/``stamp`` defaulting to ``as_of``. ``rows`` is the small side: the
+    table is joined to it without being shuffled when the planner can broadcast it, and inserts
+    are found with an anti join against the table's keys.
     """
-    hit = F.col("id") == F.lit(key)
-    updated = df.select(*[
-        (F.when(hit, F.lit(set_values[c]).cast(df.schema[c].dataType)).otherwise(F.col(c)) if c in set_values
-         else F.when(hit, F.lit(as_of).cast(df.schema[c].dataType)).otherwise(F.col(c)) if c == stamp
-         else F.col(c)).alias(c)
+    incoming = rows.select(key, *[F.col(c).alias(f"_set_{c}") for c in set_cols], F.lit(True).alias("_hit"))
+    j = df.join(incoming, key, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    out = []
+    for c in df.columns:
+        if c in set_cols:
+            v = F.when(hit, F.col(f"_set_{c}")).otherwise(F.col(c))
+        elif c == stamp and stamp in df.columns:
+            v = F.when(hit, F.lit(as_of)).otherwise(F.col(c))
+        else:
+            v = F.col(c)
+        out.append(v.cast(df.schema[c].dataType).alias(c))
+    updated = j.select(*out)
+    new = rows.join(df.select(key), key, "left_anti")
+    inserted = new.select(*[
+        (F.col(c) if c in rows.columns and c not in (created, stamp)
+         else F.coalesce(F.col(c), F.lit(as_of)) if c in (created, stamp) and c in rows.columns
+         else F.lit(as_of) if c in (created, stamp) else F.lit(None)).cast(df.schema[c].dataType).alias(c)
         for c in df.columns])
+    return updated.unionByName(inserted)
+
+
+def upsert_row(spark: SparkSession, df: DataFrame, key: int, set_values: dict, insert_values: dict,
+               as_of=AS_OF, stamp: str = "updated_at") -> DataFrame:
+    """Upsert of one row: an existing row gets ``set_values`` and a fresh ``stamp``; otherwise a
+    row of ``insert_values`` is inserted."""
     row = {c: insert_values.get(c) for c in df.columns}
+    row.update(set_values)
     row["id"] = key
-    new = spark.createDataFrame([tuple(row[c] for c in df.columns)], df.schema)
-    absent = new.join(df.filter(hit).select("id"), "id", "left_anti").select(*df.columns)
-    return updated.unionByName(absent)
+    rows = spark.createDataFrame([tuple(row[c] for c in df.columns)], df.schema)
+    return upsert_rows(df, rows, list(set_values), "id", as_of, stamp)
+
+
+def restricted_deletes(src: dict[str, DataFrame], table: str, deleted: DataFrame) -> DataFrame:
+    """Deletes the source refuses: keys of ``table`` still referenced by a child whose foreign key
+    does not cascade (order items restrict the deletion of their products).
+
+    Returns (table_name, id, child_table, references).
+    """
+    out = []
+    for child, spec in TABLES.items():
+        if child not in src:
+            continue
+        for col, parent in spec.parents:
+            cascades = any(c == child and k == col for c, k in CASCADES.get(parent, ()))
+            if parent != table or cascades:
+                continue
+            refs = (src[child].groupBy(F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("references"))
+                    .join(deleted.select("id"), "id", "left_semi"))
+            out.append(refs.select(F.lit(table).alias("table_name"), "id", F.lit(child).alias("child_table"),
+                                   "references"))
+    if not out:
+        return deleted.sparkSession.createDataFrame(
+            [], "table_name string, id bigint, child_table string, references bigint")
+    return _union(out)

@@ -26,9 +26,22 @@ def key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges no run finished, by the ledger (any complete row), not by the highest range."""
+    """Resume a stopped copy: the ranges no run finished, found from the ledger (any complete
+    row) rather than from the highest finished range, are copied, and a complete ledger row is
+    appended for each after its write.
+
+    The resumed target keeps the earlier runs' ledger rows, so their copied row counts carry
+    forward into the progress figures. Returns the ranges that were unfinished.
+    """
     setup(spark)
-    return S.resume_ranges(extracts(spark, data_dir), read_copy_ledger(spark, data_dir))
+    src = extracts(spark, data_dir)
+    ledger = read_copy_ledger(spark, data_dir)
+    target = run_dir(spark, "resume-copy")
+    ledger.write.parquet(f"{target}/_ledger")
+    unfinished = S.resume_ranges(src, spark.read.parquet(f"{target}/_ledger"))
+    unfinished.write.parquet(f"{target}/_unfinished")
+    copy_tables(spark, src, target, "resume-1")
+    return spark.read.parquet(f"{target}/_unfinished")
 
 
 def verify_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
