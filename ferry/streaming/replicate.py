@@ -56,9 +56,10 @@ def _ranged(df: DataFrame) -> DataFrame:
     return df.withColumn("_range", F.floor(F.col("id") / F.lit(RANGE_KEYS)).cast("bigint"))
 
 
-def _write_partitions(df: DataFrame, path: str, mode: str) -> None:
-    (df.repartition("table_name", "_range").sortWithinPartitions("table_name", "id")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+def _write_partitions(df: DataFrame, path: str, mode: str, cluster: bool = True) -> None:
+    if cluster:
+        df = df.repartition("table_name", "_range").sortWithinPartitions("table_name", "id")
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("table_name", "_range").parquet(path))
 
 
@@ -97,10 +98,13 @@ def _touched_filter(touched: list) -> F.Column:
 
 def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Quarantine, fold and write one micro-batch; the commit row is written last."""
-    classified = classify_records(batch).persist()
+    from ferry.sources.tables import spread
+
+    classified = classify_records(spread(batch)).persist()
     try:
+        # Copies of a bad record are removed when the quarantine is read, not per batch.
         bad = classified.filter(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", F.col("text").alias("value")).dropDuplicates(POSITION)
+            "topic", "partition", "offset", "reason", F.col("text").alias("value"))
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         ev = _ranged(change_events(classified.filter(F.col("reason").isNull()).drop("reason", "text")))
         # The touched partitions number at most (tables x key ranges): a bounded list.
@@ -110,7 +114,8 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
             new = fold(state_events(stored.drop("_range")).unionByName(ev.drop("_range")))
             staging = f"{target}/staging/batch={batch_id}"
             _write_partitions(_ranged(new), staging, "overwrite")
-            _write_partitions(spark.read.parquet(staging), state_path(target), "overwrite")
+            # Staged files are already one partition per folder and clustered by key.
+            _write_partitions(spark.read.parquet(staging), state_path(target), "overwrite", cluster=False)
         _commit(spark, target, batch_id)
     finally:
         classified.unpersist()
