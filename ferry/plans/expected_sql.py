@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state, one ``sql/<query>.sql`` file each.
+"""Expected-result SQL for queries whose result plain SQL can state, one ``sql/<query>.sql`` file each.
 
 The statements are written for DuckDB over the same Parquet tables registered as views under
 their names; the tests run them next to the Spark jobs and compare the results row for row.
@@ -11,5 +11,5 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,4 +1,4 @@
--- Reference result of apply_deletes, computed with plain SQL.
+-- Expected result of apply_deletes, computed with plain SQL.
 WITH -- Change records read as a plain SQL pipeline: route, parse, classify, version.
 raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", value,

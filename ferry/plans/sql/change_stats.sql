@@ -1,4 +1,4 @@
--- Reference result of change_stats, computed with plain SQL.
+-- Expected result of change_stats, computed with plain SQL.
 WITH raw_all AS (
   SELECT topic, "partition", "offset", "timestamp", value FROM change_records WHERE starts_with(topic, 'postgres.public.')),
 -- Change records read as a plain SQL pipeline: route, parse, classify, version.

@@ -1,4 +1,4 @@
--- Reference result of compare_rows: every differing source column, with plain SQL.
+-- Expected result of compare_rows: every differing source column, with plain SQL.
 WITH docs AS (SELECT DISTINCT collection, doc_id, body FROM replica_docs),
 cells AS (
   SELECT 'customers' AS table_name, s.id, 'name' AS column_name, s."name" AS source_value, CASE WHEN NOT (json_exists(d.body, '$."name"')) THEN '<absent>' WHEN (json_type(d.body, '$."name"') = 'NULL') THEN NULL ELSE json_extract_string(d.body, '$."name"') END AS target_value, NOT (CASE WHEN s."name" IS NULL THEN (json_exists(d.body, '$."name"')) AND (json_type(d.body, '$."name"') = 'NULL') ELSE coalesce(s."name" = (CASE WHEN json_type(d.body, '$."name"') = 'VARCHAR' THEN json_extract_string(d.body, '$."name"') END), false) END) AS differs FROM src_customers s JOIN docs d ON d.collection = 'customers' AND d.doc_id = s.id

@@ -1,4 +1,4 @@
--- Reference result of converge: the log and the snapshot folded together.
+-- Expected result of converge: the log and the snapshot folded together.
 WITH -- Change records read as a plain SQL pipeline: route, parse, classify, version.
 raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", value,

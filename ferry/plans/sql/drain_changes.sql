@@ -1,4 +1,4 @@
--- Reference result of drain_changes: the batch replay, drained in time.
+-- Expected result of drain_changes: the batch replay, drained in time.
 WITH -- Change records read as a plain SQL pipeline: route, parse, classify, version.
 raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", value,

@@ -1,4 +1,4 @@
--- Reference result of guarded_reload, computed with plain SQL.
+-- Expected result of guarded_reload, computed with plain SQL.
 WITH extract_rows AS (
   SELECT 'customers' AS table_name, id, coalesce(updated_at, created_at, TIMESTAMPTZ '2026-09-23 00:00:00+00') AS version FROM src_customers
   UNION ALL SELECT 'products', id, coalesce(updated_at, created_at, TIMESTAMPTZ '2026-09-23 00:00:00+00') FROM src_products

@@ -1,4 +1,4 @@
--- Reference result of orders_documents, computed with plain SQL.
+-- Expected result of orders_documents, computed with plain SQL.
 SELECT id AS _id, customer_id, status, total_amount::DOUBLE AS total_amount,
   CASE WHEN created_at IS NOT NULL THEN strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
     || CASE WHEN microsecond(created_at) % 1000000 <> 0 THEN strftime(created_at AT TIME ZONE 'UTC', '.%f') ELSE '' END || '+00:00' END AS created_at,

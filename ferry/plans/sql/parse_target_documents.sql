@@ -1,4 +1,4 @@
--- Reference result of parse_target_documents, computed with plain SQL.
+-- Expected result of parse_target_documents, computed with plain SQL.
 WITH docs AS (SELECT DISTINCT doc_id, body FROM replica_docs WHERE collection = 'orders'),
 inst AS (SELECT doc_id, body, k,
   CASE WHEN json_type(body, '$.' || k) = 'VARCHAR' AND regexp_matches(trim(json_extract_string(body, '$.' || k)), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')

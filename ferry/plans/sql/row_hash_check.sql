@@ -1,4 +1,4 @@
--- Reference result of row_hash_check: keys whose whole row differs, compared column by column.
+-- Expected result of row_hash_check: keys whose whole row differs, compared column by column.
 WITH docs AS (SELECT DISTINCT collection, doc_id, body FROM replica_docs),
 src AS (SELECT 'customers' AS table_name, id FROM src_customers UNION ALL SELECT 'products' AS table_name, id FROM src_products UNION ALL SELECT 'orders' AS table_name, id FROM src_orders UNION ALL SELECT 'order_items' AS table_name, id FROM src_order_items UNION ALL SELECT 'payments' AS table_name, id FROM src_payments),
 changed AS (

@@ -1,4 +1,4 @@
--- Reference result of stream_quarantine: the quarantine of the whole log.
+-- Expected result of stream_quarantine: the quarantine of the whole log.
 WITH -- Change records read as a plain SQL pipeline: route, parse, classify, version.
 raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", value,

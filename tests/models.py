@@ -1,4 +1,4 @@
-"""Plain-Python sequential models of the replay rules, used as brute-force references."""
+"""Plain-Python sequential models of the replay rules, used as brute-force checks."""
 
 from __future__ import annotations
 
