@@ -11,12 +11,12 @@ from ferry.spec import TABLES, image_columns
 def write_state(state: DataFrame, path: str) -> None:
     """Persist a fold's state (winners and delete positions), partitioned by table.
 
-    Rows are clustered by key within each file so Parquet statistics let key lookups skip data.
+    The fold's output is already spread over the cluster by key, so it is written from those
+    partitions without another shuffle; rows are sorted by key within each file so Parquet
+    statistics let key lookups skip data.
     """
-    (
-        state.repartition("table_name").sortWithinPartitions("table_name", "id")
-        .write.mode("overwrite").partitionBy("table_name").parquet(path)
-    )
+    (state.sortWithinPartitions("table_name", "id")
+     .write.mode("overwrite").partitionBy("table_name").parquet(path))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
