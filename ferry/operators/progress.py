@@ -45,18 +45,27 @@ def change_stats(classified: DataFrame, every: str = "5 seconds") -> DataFrame:
 
 
 def running_totals(per: DataFrame, every: str = "5 seconds") -> DataFrame:
-    """Running sums over the interval rows.
+    """Running sums of events and applied over the interval rows, as a two-level prefix sum.
 
-    The frame is ordered by time without a partition key; it holds one row per interval (17,280 a
-    day), so a single ordered task is bounded by the span of time, not by the data volume.
+    Intervals are summed within their day (a window partitioned by day), and each day adds the
+    totals of all earlier days, taken from a per-day table with one row per day. No task holds more
+    than one day of intervals, however long the log.
     """
     seconds = int(every.split()[0])
-    w = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return per.select(
+    day = F.date_trunc("day", F.col("window_start"))
+    in_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (per.withColumn("_day", day)
+            .withColumn("_re", F.sum("events").over(in_day))
+            .withColumn("_ra", F.sum("applied").over(in_day)))
+    days = per.groupBy(day.alias("_day")).agg(F.sum("events").alias("_de"), F.sum("applied").alias("_da"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("_day", F.coalesce(F.sum("_de").over(before), F.lit(0)).alias("_oe"),
+                          F.coalesce(F.sum("_da").over(before), F.lit(0)).alias("_oa"))
+    return rows.join(F.broadcast(offsets), "_day").select(
         "window_start", "events", "applied", (F.col("events") - F.col("applied")).alias("errors"),
         "inserts", "updates", "deletes",
-        F.sum("events").over(w).cast("bigint").alias("running_events"),
-        F.sum("applied").over(w).cast("bigint").alias("running_applied"),
+        (F.col("_re") + F.col("_oe")).cast("bigint").alias("running_events"),
+        (F.col("_ra") + F.col("_oa")).cast("bigint").alias("running_applied"),
         (F.col("events") / F.lit(float(seconds))).alias("rate"),
     )
 
