@@ -104,8 +104,9 @@ def validation_checks(src, docs) -> tuple[DataFrame, dict[str, DataFrame]]:
     missing = V.missing_keys(src, docs)
     extra = V.extra_keys(src, docs)
     names = docs.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
-    for name, keys in (("missing", missing), ("extra", extra)):
-        per_table(name, names.join(keys.groupBy("table_name").count(), "table_name", "left")
+    collections = names.unionByName(docs.select(F.col("collection").alias("table_name"))).distinct()
+    for name, keys, over in (("missing", missing, names), ("extra", extra, collections)):
+        per_table(name, over.join(keys.groupBy("table_name").count(), "table_name", "left")
                   .select("table_name", F.col("count").isNull().alias("passed")))
     sums = V.sum_check(src, docs).select(
         F.concat(F.substring_index("check_name", ".", 1), F.lit("_sum")).alias("table_name"), "passed")
