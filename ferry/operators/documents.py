@@ -169,3 +169,18 @@ def table_documents(name: str, df: DataFrame, as_of=AS_OF) -> DataFrame:
         version_of(spec, as_of).alias("source_ts"),
         document_json(spec, as_of).alias("document"),
     )
+
+
+def write_documents(docs: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> int:
+    """Write documents and report how many rows the write itself produced.
+
+    The count is an observed metric of the writing job, not a second pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("documents_written")
+    writer = docs.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(seen.get["rows"])

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.documents import table_documents
+from ferry.operators.documents import table_documents, write_documents
 from ferry.sources import COPY_LEDGER_SCHEMA
 from ferry.spec import AS_OF, TABLES
 
@@ -170,8 +170,8 @@ def copy_table(spark: SparkSession, name: str, df: DataFrame, target: str, ledge
         # Only some ranges are missing: keep the rows of those (the pending list is small).
         rows = df.join(pending.select(F.col("range_lo").alias("_lo")),
                        range_of(F.col("id"), width) == F.col("_lo"), "left_semi")
-    docs = table_documents(name, rows, as_of)
-    docs.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{target}/{name}")
+    docs = table_documents(name, rows, as_of).withColumn("run_id", F.lit(run_id))
+    write_documents(docs, f"{target}/{name}", ["run_id"])
     pending.select(
         F.lit(run_id).alias("run_id"), "table_name", "range_lo", "range_hi", F.col("rows").alias("rows_copied"),
         F.lit("complete").alias("status"), F.current_timestamp().alias("finished_at"),
