@@ -12,20 +12,16 @@ from ferry.spec import TOPIC_PREFIX
 
 
 def migration_progress(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
-    """Source and target rows per table and in total; percent = target/source*100, 0 for an empty source."""
-    s = reduce(lambda a, b: a.unionByName(b), [
-        df.agg(F.count(F.lit(1)).alias("source_rows")).select(F.lit(t).alias("table_name"), "source_rows")
-        for t, df in src.items()])
-    t = (docs.select(F.col("collection").alias("table_name"), "doc_id").distinct()
-         .groupBy("table_name").agg(F.count(F.lit(1)).alias("target_rows")))
-    per = s.join(t, "table_name", "full_outer").select(
-        "table_name", F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-        F.coalesce("target_rows", F.lit(0)).alias("target_rows"))
-    total = per.agg(F.sum("source_rows").alias("source_rows"), F.sum("target_rows").alias("target_rows")).select(
-        F.lit("TOTAL").alias("table_name"), F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"))
+    """Source and target rows per table and in total; percent = target/source*100, 0 for an empty source.
+
+    One aggregation with a rollup gives the per-table rows and the TOTAL row together.
+    """
+    from ferry.operators.reconcile import side_counts
+
+    per = side_counts(src, docs, with_total=True).select(
+        F.coalesce("table_name", F.lit("TOTAL")).alias("table_name"), "source_rows", "target_rows")
     pct = F.when(F.col("source_rows") == 0, F.lit(0.0)).otherwise(F.col("target_rows") * 100.0 / F.col("source_rows"))
-    return per.unionByName(total).withColumn("percent", pct.cast("double"))
+    return per.withColumn("percent", pct.cast("double"))
 
 
 def change_stats(classified: DataFrame, every: str = "5 seconds") -> DataFrame:
@@ -33,6 +29,8 @@ def change_stats(classified: DataFrame, every: str = "5 seconds") -> DataFrame:
 
     ``classified`` is ``classify_records`` output: every delivered row, redeliveries included.
     """
+    from ferry.session import reuse
+
     usable = F.col("reason").isNull()
     per = classified.groupBy(F.window("timestamp", every).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -41,7 +39,8 @@ def change_stats(classified: DataFrame, every: str = "5 seconds") -> DataFrame:
         F.count_if(usable & (F.col("op") == "u")).alias("updates"),
         F.count_if(usable & (F.col("op") == "d")).alias("deletes"),
     )
-    return running_totals(per, every)
+    # One row per interval, read twice by the running totals: computed once.
+    return running_totals(reuse(per), every)
 
 
 def running_totals(per: DataFrame, every: str = "5 seconds") -> DataFrame:
@@ -79,11 +78,14 @@ def consumer_lag(records: DataFrame, committed: DataFrame, prefix: str = TOPIC_P
     rec = records.filter(F.col("topic").startswith(prefix)).select("topic", "partition", "offset")
     # Distinct offsets per partition: aggregate by position first (map-side combined), then count.
     pos = rec.distinct().join(committed, ["topic", "partition"], "left")
-    per = pos.groupBy("topic", "partition").agg(
+    from ferry.session import reuse
+
+    # One row per topic partition, read again for the total: computed once.
+    per = reuse(pos.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"),
         F.max("committed_offset").alias("committed_offset"),
         F.count_if(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))).alias("lag"),
-    )
+    ))
     total = per.agg(F.sum("lag").cast("bigint").alias("lag")).select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("end_offset"), F.lit(None).cast("bigint").alias("committed_offset"), "lag")

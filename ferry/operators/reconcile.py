@@ -57,16 +57,21 @@ def top_keys(src: dict[str, DataFrame], n: int = 1000) -> DataFrame:
     ])
 
 
+def side_counts(src: dict[str, DataFrame], docs: DataFrame, with_total: bool = False) -> DataFrame:
+    """Extract rows and distinct documents per table in one aggregation over tagged rows.
+
+    With ``with_total`` a rollup adds the total as a row with a null table_name.
+    """
+    tagged = source_keys(src).select("table_name", F.lit(1).alias("_s")).unionByName(
+        target_keys(docs, distinct=True).select("table_name", F.lit(0).alias("_s")))
+    grouped = tagged.rollup("table_name") if with_total else tagged.groupBy("table_name")
+    out = grouped.agg(F.count_if(F.col("_s") == 1).alias("source_rows"),
+                      F.count_if(F.col("_s") == 0).alias("target_rows"))
+    return out.filter(F.col("table_name").isNotNull()) if not with_total else out
+
+
 def row_count_check(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
-    s = _union([df.agg(F.count(F.lit(1)).alias("source_rows")).select(F.lit(t).alias("table_name"), "source_rows")
-                for t, df in src.items()])
-    t = target_keys(docs, distinct=True).groupBy("table_name").agg(F.count(F.lit(1)).alias("target_rows"))
-    return (
-        s.join(t, "table_name", "full_outer")
-        .select("table_name", F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-                F.coalesce("target_rows", F.lit(0)).alias("target_rows"))
-        .withColumn("passed", F.col("source_rows") == F.col("target_rows"))
-    )
+    return side_counts(src, docs).withColumn("passed", F.col("source_rows") == F.col("target_rows"))
 
 
 def key_existence_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
@@ -289,10 +294,21 @@ def group_count_check(src: dict[str, DataFrame], docs: DataFrame, table: str = "
 
 # ---- missing and extra keys --------------------------------------------------------------------
 
+def key_sides(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
+    """Every key with the sides that hold it: (table_name, id, in_source, in_target).
+
+    Both key sets are tagged and grouped by key in one aggregation (combined map-side), which
+    also absorbs exported repeats; set differences of whole tables read each side once.
+    """
+    tagged = source_keys(src).select(*KEYS, F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        target_keys(docs).select(*KEYS, F.lit(0).alias("_s"), F.lit(1).alias("_t")))
+    return tagged.groupBy(*KEYS).agg((F.max("_s") == 1).alias("in_source"), (F.max("_t") == 1).alias("in_target"))
+
+
 def missing_keys(src: dict[str, DataFrame], docs: DataFrame, n: int | None = 1000) -> DataFrame:
     """Source keys without a document: of each table's ``n`` largest ids, or of all ids if n is None."""
     if n is None:
-        return source_keys(src).join(target_keys(docs), KEYS, "left_anti")
+        return key_sides(src, docs).filter(F.col("in_source") & ~F.col("in_target")).select(*KEYS)
     top = reuse(top_keys(src, n).drop("rank"))
     hit = target_keys(docs).join(F.broadcast(top), KEYS, "left_semi")
     return top.join(hit, KEYS, "left_anti")
@@ -301,7 +317,7 @@ def missing_keys(src: dict[str, DataFrame], docs: DataFrame, n: int | None = 100
 def extra_keys(src: dict[str, DataFrame], docs: DataFrame, n: int | None = 1000) -> DataFrame:
     """Document keys without a source row: of each collection's ``n`` largest ids, or all if None."""
     if n is None:
-        return target_keys(docs, distinct=True).join(source_keys(src), KEYS, "left_anti")
+        return key_sides(src, docs).filter(~F.col("in_source") & F.col("in_target")).select(*KEYS)
     w = Window.partitionBy("table_name").orderBy(F.desc("id"))
     top = reuse(target_keys(docs).withColumn("_r", F.dense_rank().over(w))
                 .filter(F.col("_r") <= n).drop("_r").distinct())
