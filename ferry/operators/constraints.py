@@ -19,11 +19,6 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row(table: str, name: str, counted: DataFrame) -> DataFrame:
-    return counted.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                          F.col("violations").cast("bigint").alias("violations"))
-
-
 def _repeated_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose non-null ``col`` value occurs more than once (map-side combined per value)."""
     return (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
@@ -31,15 +26,17 @@ def _repeated_rows(df: DataFrame, col: str) -> DataFrame:
 
 
 def constraint_check(src: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, constraint_name, violations) for every declared constraint, zero counts included."""
+    """(table_name, constraint_name, violations) for every declared constraint, zero counts included.
+
+    Per table, the row-level checks and null keys are one pass over the table; repeated keys and
+    repeated unique values are each one grouping (combined map-side); each foreign key is one
+    anti join. Their one-row results are joined side by side and unpivoted, so every input is
+    read once per kind of check.
+    """
     out = []
     for t, df in src.items():
         spec = TABLES[t]
         key = spec.key
-        # Rows with a null key, plus every row of a repeated key.
-        nulls = df.agg(F.count_if(F.col(key).isNull()).alias("n"))
-        out.append(_row(t, "primary_key", _repeated_rows(df, key).crossJoin(nulls)
-                        .select((F.col("violations") + F.col("n")).alias("violations"))))
         checks = {}
         nn = [c.name for c in spec.columns if c.not_null and c.name != key]
         checks["not_null"] = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in nn])
@@ -51,14 +48,23 @@ def constraint_check(src: dict[str, DataFrame]) -> DataFrame:
             checks["precision"] = reduce(lambda a, b: a | b, [
                 F.coalesce(F.abs(F.col(c.name).cast("decimal(38,2)")) >= F.lit(10 ** c.max_abs_exp).cast("decimal(38,2)"), F.lit(False))
                 for c in prec])
-        agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
-        for name in checks:
-            out.append(_row(t, name, agg.select(F.col(name).alias("violations"))))
+        # One pass: null keys and every row-level check.
+        wide = df.agg(F.count_if(F.col(key).isNull()).alias("_null_keys"),
+                      *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+        # Rows with a null key, plus every row of a repeated key.
+        wide = wide.crossJoin(_repeated_rows(df, key).withColumnRenamed("violations", "_repeated")).withColumn(
+            "primary_key", F.col("_null_keys") + F.col("_repeated"))
+        names = ["primary_key"] + list(checks)
         for col in spec.unique:
-            out.append(_row(t, f"unique_{col}", _repeated_rows(df, col)))
+            wide = wide.crossJoin(_repeated_rows(df, col).withColumnRenamed("violations", f"unique_{col}"))
+            names.append(f"unique_{col}")
         for col, parent in spec.parents:
-            orphans = orphan_rows_of(src, t, col, parent).agg(F.count(F.lit(1)).alias("violations"))
-            out.append(_row(t, f"fk_{parent[:-1] if parent.endswith('s') else parent}", orphans))
+            name = f"fk_{parent[:-1] if parent.endswith('s') else parent}"
+            wide = wide.crossJoin(orphan_rows_of(src, t, col, parent).agg(F.count(F.lit(1)).alias(name)))
+            names.append(name)
+        out.append(wide.select(*[F.col(n).cast("bigint").alias(n) for n in names])
+                   .unpivot([], names, "constraint_name", "violations")
+                   .select(F.lit(t).alias("table_name"), "constraint_name", "violations"))
     return _union(out)
 
 

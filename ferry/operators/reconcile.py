@@ -267,15 +267,23 @@ SUM_CHECKS = (("orders.total_amount", "orders", "total_amount"), ("payments.amou
 
 
 def sum_check(src: dict[str, DataFrame], docs: DataFrame, checks=SUM_CHECKS, tol: str = "0.10") -> DataFrame:
-    """Money totals per side; passed when they differ by strictly less than ``tol``."""
-    rows = []
+    """Money totals per side; passed when they differ by strictly less than ``tol``.
+
+    The target side is one pass over the distinct documents of all checked collections.
+    """
+    spark = docs.sparkSession
     z = F.lit(0).cast("decimal(38,2)")
-    for name, table, col in checks:
-        s = src[table].agg(F.coalesce(F.sum(F.col(col).cast("decimal(38,2)")), z).cast("decimal(38,2)").alias("source_total"))
-        t = (D.with_variant(D.distinct_docs(docs.filter(F.col("collection") == table)))
-             .agg(F.coalesce(F.sum(D.field_number(col, "decimal(38,2)")), z).cast("decimal(38,2)").alias("target_total")))
-        rows.append(s.crossJoin(t).select(F.lit(name).alias("check_name"), "source_total", "target_total"))
-    return _union(rows).withColumn(
+    names = spark.createDataFrame([(n, t) for n, t, _ in checks], "check_name string, collection string")
+    s = _union([src[table].agg(F.coalesce(F.sum(F.col(col).cast("decimal(38,2)")), z).cast("decimal(38,2)").alias("source_total"))
+                .select(F.lit(name).alias("check_name"), "source_total") for name, table, col in checks])
+    amount = F.lit(None).cast("decimal(38,2)")
+    for _, table, col in checks:
+        amount = F.when(F.col("collection") == table, D.field_number(col, "decimal(38,2)")).otherwise(amount)
+    t = (D.with_variant(D.distinct_docs(docs.filter(F.col("collection").isin(*[t for _, t, _ in checks]))))
+         .groupBy("collection").agg(F.sum(amount).alias("target_total")))
+    out = names.join(s, "check_name").join(t, "collection", "left").select(
+        "check_name", "source_total", F.coalesce("target_total", z).cast("decimal(38,2)").alias("target_total"))
+    return out.withColumn(
         "passed", F.abs(F.col("source_total") - F.col("target_total")) < F.lit(tol).cast("decimal(38,2)"))
 
 

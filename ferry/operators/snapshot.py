@@ -97,16 +97,23 @@ def verify_ledger(ledger: DataFrame, src: dict[str, DataFrame], width: int = RAN
 
 
 def copy_summary(ledger: DataFrame, src: dict[str, DataFrame], width: int = RANGE_WIDTH) -> DataFrame:
-    """Copy progress per table from the ledger, plus a TOTAL row."""
+    """Copy progress per table from the ledger, plus a TOTAL row.
+
+    Extract row counts come from the occupied ranges (one aggregation per extract); the per-table
+    frame, one row per table, is computed once and also gives the TOTAL row.
+    """
+    from ferry.session import reuse
+
+    spark = ledger.sparkSession
     ranges = key_ranges(src, width)
     done = ranges.join(latest_complete(ledger), RANGE_KEYS, "inner")
-    tables = _union([spark_table(t, df) for t, df in src.items()])
-    r = ranges.groupBy("table_name").agg(F.count(F.lit(1)).alias("ranges"))
+    tables = spark.createDataFrame([(t,) for t in src], "table_name string")
+    r = ranges.groupBy("table_name").agg(F.count(F.lit(1)).alias("ranges"), F.sum("rows").alias("source_rows"))
     d = done.groupBy("table_name").agg(F.count(F.lit(1)).alias("done"), F.sum("recorded_rows").alias("rows"))
     times = ledger.groupBy("table_name").agg(F.min("finished_at").alias("t0"), F.max("finished_at").alias("t1"),
                                              F.count(F.lit(1)).alias("ledger_rows"))
-    per = (tables.join(r, "table_name", "left").join(d, "table_name", "left").join(times, "table_name", "left")
-           .fillna(0, ["ranges", "done", "rows", "ledger_rows"]))
+    per = reuse(tables.join(r, "table_name", "left").join(d, "table_name", "left").join(times, "table_name", "left")
+                .fillna(0, ["ranges", "done", "rows", "ledger_rows", "source_rows"]))
     status = (F.when(F.col("done") == F.col("ranges"), F.lit("COMPLETE"))
               .when(F.col("ledger_rows") > 0, F.lit("IN_PROGRESS")).otherwise(F.lit("PENDING")))
     all_t = ledger.agg(F.min("finished_at").alias("t0"), F.max("finished_at").alias("t1"))
