@@ -216,3 +216,20 @@ def merge_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     setup(spark)
     return merge_documents(read_replica_docs(spark, data_dir), table_records(spark, data_dir))
+
+
+def replica_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key breaks in the replica after the whole log is applied to the extracts.
+
+    The source cascades deletes from customers to orders and from orders to order items and
+    payments, and the log carries those deletes; a child row whose parent is absent from the
+    replica means a lost or misordered change. One row per child row and foreign-key column
+    whose non-null value matches no present parent: (table_name, id, column_name, parent_id).
+    """
+    from ferry.operators.constraints import orphan_rows
+    from ferry.session import reuse
+
+    setup(spark)
+    state = reuse(fold_log_into_extracts(spark, data_dir).filter(F.col("winner").isNotNull()))
+    replica = {t: replica_table(state, t) for t in TABLES}
+    return orphan_rows(replica)

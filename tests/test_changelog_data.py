@@ -60,3 +60,28 @@ def test_stream_replicate_equals_batch(spark, folder):
     got = sorted(tuple(r) for r in streams.stream_replicate(spark, folder).collect())
     want = sorted(tuple(r) for r in replication.replicate_changes(spark, folder).collect())
     assert got == want
+
+
+def test_replica_orphans(spark, folder):
+    import pyarrow.parquet as pq
+
+    rows = models.usable(f"{folder}/change_records.parquet")
+    ev = models.extract_events(folder) + models.log_events(rows)
+    images = {(r["table_name"], r["id"], r["offset"]): r["image"] for r in rows}
+    extract = {}
+    for t in models.TABLES:
+        for r in pq.read_table(f"{folder}/src_{t}.parquet").to_pylist():
+            extract[(t, r["id"])] = r
+    values = {}
+    for k, e in models.replay(ev).items():
+        values[k] = extract[k] if e["pos"] < 0 else images[(k[0], k[1], e["pos"])]
+    fks = [("orders", "customer_id", "customers"), ("order_items", "order_id", "orders"),
+           ("order_items", "product_id", "products"), ("payments", "order_id", "orders")]
+    want = set()
+    for child, col, parent in fks:
+        for (t, i), v in values.items():
+            p = v.get(col)
+            if t == child and p is not None and (parent, int(p)) not in values:
+                want.add((child, i, col, int(p)))
+    got = {tuple(r) for r in replication.replica_orphans(spark, folder).collect()}
+    assert got == want
