@@ -107,3 +107,15 @@ def test_deleting_a_referenced_product_is_refused(spark):
     deleted = spark.createDataFrame([(100,), (102,)], "id bigint")
     got = restricted_deletes(src, "products", deleted).collect()
     assert [(r["id"], r["child_table"], r["references"]) for r in got] == [(100, "order_items", 2)]
+
+
+def test_generated_tables_satisfy_every_constraint(spark):
+    from ferry.operators.constraints import constraint_check
+    from ferry.operators.generate import generate_tables
+
+    counts = {"customers": 50, "products": 20, "orders": 80, "order_items": 160, "payments": 40}
+    tables = generate_tables(spark, counts, seed=3, partitions=3)
+    assert {t: df.count() for t, df in tables.items()} == counts
+    assert constraint_check(tables).filter("violations > 0").count() == 0
+    again = generate_tables(spark, counts, seed=3, partitions=7)
+    assert sorted(tables["orders"].collect()) == sorted(again["orders"].collect())  # independent of partitioning
