@@ -80,7 +80,6 @@ def _doc_events(spark: SparkSession, data_dir: str):
 def _log_as_documents(ch: DataFrame) -> DataFrame:
     """Change rows as events whose payload is the document the change writes."""
     from ferry.operators.fold import change_events
-    from ferry.operators.documents import document_json
 
     body = F.lit(None).cast("string")
     for name, spec in TABLES.items():
