@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions import iso_text, parse_money, parse_time_value
-from ferry.operators.changes import POSITION, classify_records
+from ferry.operators.changes import classify_records
 from ferry.operators.documents import distinct_docs, doc_version, with_variant
 from ferry.operators.fold import events
 from ferry.operators.outcomes import change_outcomes
@@ -54,15 +54,18 @@ def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
     d = with_variant(distinct_docs(docs)).select(
         F.col("collection").alias("table_name"), F.col("doc_id").alias("id"), "doc",
         F.coalesce(doc_version(), F.lit(UNVERSIONED)).alias("_dver"))
-    ch = classify_records(records).filter(F.col("reason").isNull()).dropDuplicates(POSITION)
+    ch = classify_records(records).filter(F.col("reason").isNull())
     log = ch.select(
         *events([F.col("table_name"), F.col("id")], F.col("offset"), F.col("op") == "d", F.col("version"),
                 F.lit(None).cast("string")),
-        F.expr("variant_get(try_parse_json(text), '$.after', 'map<string,variant>')").alias("_fields"))
+        F.expr("variant_get(try_parse_json(text), '$.after', 'map<string,variant>')").alias("_fields"),
+        "topic", "partition")
     start = d.select(*events([F.col("table_name"), F.col("id")], F.lit(-1), F.lit(False), F.col("_dver"),
                              F.lit(None).cast("string")),
-                     F.lit(None).cast("map<string,variant>").alias("_fields"))
-    judged = change_outcomes(log.unionByName(start))
+                     F.lit(None).cast("map<string,variant>").alias("_fields"),
+                     F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"))
+    # Redelivered records are dropped inside the classifier's key-bucket exchange.
+    judged = change_outcomes(log.unionByName(start), once_per=["topic", "partition"])
     last_del = judged.filter(F.col("_del")).groupBy(*KEYS).agg(F.max("_pos").alias("_last_del"))
     accepted = (judged.filter(F.col("outcome").isin("inserted", "updated"))
                 .join(last_del, KEYS, "left")
