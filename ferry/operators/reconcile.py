@@ -121,8 +121,9 @@ def _column_diff(c, tol: str) -> Column:
         t = F.when(D.field_type(c.name) == "STRING", D.field_text(c.name))
         same = F.when(s.isNull(), present & is_null).otherwise(t.isNotNull() & (s == t))
         src_txt = s
+    # The document's own spelling of the value (a number as written, a string's content).
     tgt_txt = F.when(~present, F.lit("<absent>")).when(is_null, F.lit(None)).otherwise(
-        F.coalesce(D.field_text(c.name), F.expr(f"to_json(variant_get(doc, '$.{c.name}'))")))
+        F.get_json_object(F.col("body"), f"$.{c.name}"))
     applies = F.col("table_name").isin(*_tables_with(c.name))
     return F.when(applies, F.struct(
         F.lit(c.name).alias("column_name"),
@@ -142,7 +143,7 @@ def _compared(joined: DataFrame, tol: str = "0.01") -> DataFrame:
 
 def _docs_for_compare(docs: DataFrame) -> DataFrame:
     return D.with_variant(D.distinct_docs(docs)).select(
-        F.col("collection").alias("table_name"), F.col("doc_id").alias("id"), "doc")
+        F.col("collection").alias("table_name"), F.col("doc_id").alias("id"), "doc", "body")
 
 
 def compare_rows(src: dict[str, DataFrame], docs: DataFrame, tol: str = "0.01") -> DataFrame:
