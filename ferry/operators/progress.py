@@ -137,3 +137,20 @@ def key_skew(changes: DataFrame, n: int = 10) -> DataFrame:
     return top.join(totals, "table_name").select(
         "table_name", F.col("rank").cast("int").alias("rank"), "id", "records",
         (F.col("records") / F.col("_total")).alias("share"))
+
+
+def replica_freshness(changes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per table, the newest change version in the log, the newest version in the target, and how
+    many seconds the target trails (null when either side has none).
+
+    Both sides are plain aggregations combined map-side; deletes carry no version and are skipped.
+    """
+    from ferry.operators.documents import doc_version, with_variant
+
+    log = (changes.filter(F.col("version").isNotNull()).groupBy("table_name")
+           .agg(F.max("version").alias("log_latest")))
+    tgt = (with_variant(docs).groupBy(F.col("collection").alias("table_name"))
+           .agg(F.max(doc_version()).alias("target_latest")))
+    behind = (F.unix_micros("log_latest") - F.unix_micros("target_latest")) / F.lit(1e6)
+    return log.join(tgt, "table_name", "full_outer").select(
+        "table_name", "log_latest", "target_latest", behind.cast("double").alias("behind_seconds"))

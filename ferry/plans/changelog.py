@@ -102,3 +102,10 @@ def key_skew(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The most-changed keys per table (usable changes once per position) and their share."""
     setup(spark)
     return P.key_skew(C.decode_changes(read_change_records(spark, data_dir)), n)
+
+
+def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, in time, each table of the target export trails the newest change in the log."""
+    setup(spark)
+    return P.replica_freshness(C.usable_changes(read_change_records(spark, data_dir)),
+                               read_replica_docs(spark, data_dir))
