@@ -184,3 +184,26 @@ def write_documents(docs: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(seen.get["rows"])
+
+
+def document_image(doc: str = "doc") -> Column:
+    """A document's fields as the typed image struct of every table's columns (``_id`` as id).
+
+    Numbers and numeric text give integers and money, ISO text gives instants, strings give text;
+    absent, null and unreadable fields are null.
+    """
+    from ferry.spec import image_columns
+
+    fields = []
+    for c in image_columns():
+        name = "_id" if c.name == "id" else c.name
+        if c.kind == "int":
+            v = field_number(name, "decimal(38,0)", doc).cast(c.dtype)
+        elif c.kind == "money":
+            v = field_number(name, c.dtype, doc)
+        elif c.kind == "time":
+            v = field_instant(name, doc)
+        else:
+            v = F.when(field_type(name, doc) == "STRING", field_text(name, doc))
+        fields.append(v.alias(c.name))
+    return F.struct(*fields)

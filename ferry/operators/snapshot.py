@@ -137,9 +137,9 @@ def spark_table(name: str, df: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger at ``path``; an empty one before the first append."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    from ferry.session import path_exists
+
+    if not path_exists(spark, path):
         return spark.createDataFrame([], COPY_LEDGER_SCHEMA)
     return spark.read.schema(COPY_LEDGER_SCHEMA).parquet(path)
 
@@ -188,6 +188,10 @@ def copy_table(spark: SparkSession, name: str, df: DataFrame, target: str, ledge
 
 def read_target(spark: SparkSession, target: str, ledger_path: str, name: str) -> DataFrame:
     """The documents of one table written by runs that recorded their ranges in the ledger."""
+    from ferry.session import path_exists
+
+    if not path_exists(spark, f"{target}/{name}"):
+        return spark.createDataFrame([], "table_name string, id bigint, source_ts timestamp, document string")
     runs = read_ledger(spark, ledger_path).filter(F.col("table_name") == name).select("run_id").distinct()
     docs = spark.read.parquet(f"{target}/{name}")
     return docs.join(runs, "run_id", "left_semi").drop("run_id")

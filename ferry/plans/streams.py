@@ -67,35 +67,70 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole migration in one application: ranged snapshot copy, catch-up on the change
-    stream, final drain, then the validation report.
-
-    1. The extracts are copied range by range into the document target, with a ledger.
-    2. The change stream is applied to the replica seeded from the same extracts and drained.
-    3. The final replica is written as documents, one collection per table.
-    4. Every check compares the replicated tables (the source as the log leaves it) with the
-       written documents; the report rows are returned and the JSON report is written.
+    """The whole migration, resumed from where the earlier runs stopped: ranged snapshot copy,
+    catch-up on the change stream, final drain, then the validation report.
+
+    1. Copy: the ranges the copy ledger shows unfinished are copied into the document target and
+       recorded in a ledger that carries the earlier runs' rows forward.
+    2. Seed: the replica starts from the target export, with the newly copied rows loaded over it
+       under the version guard (a document newer than the copied row is kept; one without a
+       version is never replaced).
+    3. Catch up and drain: the change stream is applied from the replication consumer's committed
+       offsets (from the start of a partition it never committed) until everything available now
+       is processed.
+    4. Validate: the final replica, as documents, against the source as the whole log leaves it
+       (the extracts with every change replayed). The report rows are returned; the JSON report
+       and the failing keys are written next to the target.
     """
     from functools import reduce
 
-    from ferry.operators.documents import table_documents
+    from ferry.operators.documents import document_image, table_documents, versioned_docs, with_variant
+    from ferry.operators.fold import events
     from ferry.operators.replica import replica_table
+    from ferry.operators.snapshot import read_target
+    from ferry.plans.common import committed_positions
     from ferry.plans.copy import copy_tables
+    from ferry.plans.replication import fold_log_into_extracts
     from ferry.plans.validation import validation_checks, write_report
+    from ferry.session import reuse
+    from ferry.sources import read_copy_ledger, read_replica_docs
     from ferry.spec import TABLES
 
     setup(spark)
     root = run_dir(spark, "migrate")
     src = extracts(spark, data_dir)
-    copy_tables(spark, src, f"{root}/snapshot", "run-1")
-    run_replication(spark, data_dir, f"{root}/replica")
-    state = R.read_state(spark, f"{root}/replica")
+    # 1. Resume the ranged copy from the ledger.
+    snapshot = f"{root}/snapshot"
+    read_copy_ledger(spark, data_dir).write.parquet(f"{snapshot}/_ledger")
+    copy_tables(spark, src, snapshot, "migrate-1")
+    copied = reduce(lambda a, b: a.unionByName(b), [read_target(spark, snapshot, f"{snapshot}/_ledger", t) for t in TABLES])
+    # 2. Seed the replica: stored documents at -2, copied rows at -1 (they win ties).
+    key = [F.col("table_name"), F.col("id")]
+    stored = with_variant(versioned_docs(read_replica_docs(spark, data_dir))).select(*events(
+        key, F.lit(-2), F.lit(False), F.col("version"), document_image(),
+        F.when(F.col("version").isNull(), 1).otherwise(0)))
+    fresh = with_variant(copied, "document").select(*events(
+        key, F.lit(-1), F.lit(False), F.col("source_ts"), document_image()))
+    target = f"{root}/replica"
+    R.initialise(spark, target, stored.unionByName(fresh))
+    # 3. Catch up from the committed offsets and drain.
+    pos = committed_positions(spark, data_dir)
+    records = (R.read_change_stream(spark, data_dir).join(pos, ["topic", "partition"], "left")
+               .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
+               .drop("committed_offset"))
+    q = R.start_replication(spark, records, target, f"{target}/_checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    # 4. Validate the final replica against the source as the log leaves it.
+    state = R.read_state(spark, target)
     final = {t: replica_table(state, t).select(*TABLES[t].column_names) for t in TABLES}
     docs = reduce(lambda a, b: a.unionByName(b), [table_documents(t, df) for t, df in final.items()]).select(
         F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))
     docs.write.partitionBy("collection").parquet(f"{root}/target")
-    docs = spark.read.parquet(f"{root}/target")
-    results, failing = validation_checks(final, docs)
+    expected_state = reuse(fold_log_into_extracts(spark, data_dir))
+    expected = {t: replica_table(expected_state, t).select(*TABLES[t].column_names) for t in TABLES}
+    results, failing = validation_checks(expected, spark.read.parquet(f"{root}/target"))
     results.write.parquet(f"{root}/report/results")
     results = spark.read.parquet(f"{root}/report/results")
     write_report(results, failing, f"{root}/report")
