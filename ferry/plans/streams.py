@@ -84,20 +84,45 @@ def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from functools import reduce
 
-    from ferry.operators.documents import document_image, table_documents, versioned_docs, with_variant
-    from ferry.operators.fold import events
+    from ferry.operators.documents import table_documents
     from ferry.operators.replica import replica_table
-    from ferry.operators.snapshot import read_target
-    from ferry.plans.common import committed_positions
-    from ferry.plans.copy import copy_tables
     from ferry.plans.replication import fold_log_into_extracts
     from ferry.plans.validation import validation_checks, write_report
     from ferry.session import reuse
-    from ferry.sources import read_copy_ledger, read_replica_docs
     from ferry.spec import TABLES
 
     setup(spark)
     root = run_dir(spark, "migrate")
+    target = resume_replica(spark, data_dir, root)
+    # 4. Validate the final replica against the source as the log leaves it.
+    state = R.read_state(spark, target)
+    final = {t: replica_table(state, t).select(*TABLES[t].column_names) for t in TABLES}
+    docs = reduce(lambda a, b: a.unionByName(b), [table_documents(t, df) for t, df in final.items()]).select(
+        F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))
+    docs.write.partitionBy("collection").parquet(f"{root}/target")
+    expected_state = reuse(fold_log_into_extracts(spark, data_dir))
+    expected = {t: replica_table(expected_state, t).select(*TABLES[t].column_names) for t in TABLES}
+    results, failing = validation_checks(expected, spark.read.parquet(f"{root}/target"))
+    results.write.parquet(f"{root}/report/results")
+    results = spark.read.parquet(f"{root}/report/results")
+    write_report(results, failing, f"{root}/report")
+    return results
+
+
+def resume_replica(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Steps 1-3 of the migration under ``root``: resume the copy from the ledger, seed the
+    replica from the target export and the copied rows, catch up from the committed offsets and
+    drain. Returns the replica's folder."""
+    from functools import reduce
+
+    from ferry.operators.documents import document_image, versioned_docs, with_variant
+    from ferry.operators.fold import events
+    from ferry.operators.snapshot import read_target
+    from ferry.plans.common import committed_positions
+    from ferry.plans.copy import copy_tables
+    from ferry.sources import read_copy_ledger, read_replica_docs
+    from ferry.spec import TABLES
+
     src = extracts(spark, data_dir)
     # 1. Resume the ranged copy from the ledger.
     snapshot = f"{root}/snapshot"
@@ -122,16 +147,4 @@ def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    # 4. Validate the final replica against the source as the log leaves it.
-    state = R.read_state(spark, target)
-    final = {t: replica_table(state, t).select(*TABLES[t].column_names) for t in TABLES}
-    docs = reduce(lambda a, b: a.unionByName(b), [table_documents(t, df) for t, df in final.items()]).select(
-        F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))
-    docs.write.partitionBy("collection").parquet(f"{root}/target")
-    expected_state = reuse(fold_log_into_extracts(spark, data_dir))
-    expected = {t: replica_table(expected_state, t).select(*TABLES[t].column_names) for t in TABLES}
-    results, failing = validation_checks(expected, spark.read.parquet(f"{root}/target"))
-    results.write.parquet(f"{root}/report/results")
-    results = spark.read.parquet(f"{root}/report/results")
-    write_report(results, failing, f"{root}/report")
-    return results
+    return target
