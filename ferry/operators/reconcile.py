@@ -38,13 +38,21 @@ def target_keys(docs: DataFrame, distinct: bool = False) -> DataFrame:
     return k.distinct() if distinct and not D.is_unique(docs) else k
 
 
-def sample_keys(src: dict[str, DataFrame], n: int, seed: int = 42) -> DataFrame:
-    """Per table, the ``n`` ids with the smallest seeded hash (ties by id): a bounded top-k."""
-    return _union([
+def sample_keys(src: dict[str, DataFrame], n: int, seed: int = 42, ranked: bool = False) -> DataFrame:
+    """Per table, the ``n`` ids with the smallest seeded hash (ties by id): a bounded top-k.
+
+    With ``ranked`` a ``sample_rank`` column (1 = smallest hash) is kept, so a smaller sample is a
+    filter of a larger one.
+    """
+    top = _union([
         df.select(F.lit(t).alias("table_name"), F.col("id"), sample_hash("id", seed).alias("_h"))
-        .orderBy("_h", "id").limit(n).drop("_h")
+        .orderBy("_h", "id").limit(n)
         for t, df in src.items()
     ])
+    if not ranked:
+        return top.drop("_h")
+    w = Window.partitionBy("table_name").orderBy("_h", "id")
+    return top.withColumn("sample_rank", F.row_number().over(w)).drop("_h")
 
 
 def top_keys(src: dict[str, DataFrame], n: int = 1000) -> DataFrame:
@@ -74,9 +82,10 @@ def row_count_check(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
     return side_counts(src, docs).withColumn("passed", F.col("source_rows") == F.col("target_rows"))
 
 
-def key_existence_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+def key_existence_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 1000, seed: int = 42,
+                        sample: DataFrame | None = None) -> DataFrame:
     """How many of ``n`` sampled source keys per table the target holds; empty tables give no row."""
-    sample = reuse(sample_keys(src, n, seed))
+    sample = reuse(sample_keys(src, n, seed)) if sample is None else sample.select(*KEYS)
     found = target_keys(docs).join(F.broadcast(sample), KEYS, "left_semi").distinct()
     return (
         sample.groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled"))
@@ -157,9 +166,16 @@ def compare_rows(src: dict[str, DataFrame], docs: DataFrame, tol: str = "0.01")
 
 
 def sample_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 100, seed: int = 42,
-                 tol: str = "0.01") -> DataFrame:
-    """Compare ``n`` sampled rows per table in full; a missing document is a mismatch."""
-    sample = reuse(sample_keys(src, n, seed))
+                 tol: str = "0.01", sample: DataFrame | None = None) -> DataFrame:
+    """Compare ``n`` sampled rows per table in full; a missing document is a mismatch.
+
+    ``sample`` may be a larger ranked sample (``sample_keys(..., ranked=True)``); its first ``n``
+    keys per table are used.
+    """
+    if sample is None:
+        sample = reuse(sample_keys(src, n, seed))
+    else:
+        sample = sample.filter(F.col("sample_rank") <= n).select(*KEYS)
     rows = source_rows(src).join(F.broadcast(sample), KEYS, "left_semi")
     tdocs = _docs_for_compare(docs).join(F.broadcast(sample), KEYS, "left_semi")
     joined = _compared(rows.join(tdocs, KEYS, "left"), tol)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ferry.operators import reconcile as V
 from ferry.operators.documents import write_distinct_docs
 from ferry.plans.common import extracts, setup
-from ferry.session import run_dir
+from ferry.session import reuse, run_dir
 from ferry.sources import read_replica_docs
 
 
@@ -97,8 +97,10 @@ def validation_checks(src, docs) -> tuple[DataFrame, dict[str, DataFrame]]:
                               F.col(passed).alias("passed"), F.lit(False).alias("advisory")))
 
     per_table("row_count", V.row_count_check(src, docs))
-    per_table("pk_existence", V.key_existence_check(src, docs))
-    per_table("sample_comparison", V.sample_check(src, docs))
+    # One ranked sample of 1,000 keys per table; the row comparison uses its first 100.
+    sample = reuse(V.sample_keys(src, 1000, ranked=True))
+    per_table("pk_existence", V.key_existence_check(src, docs, sample=sample))
+    per_table("sample_comparison", V.sample_check(src, docs, sample=sample))
     ranges = V.range_checksum(src, docs)
     per_table("range_checksum", ranges.groupBy("table_name").agg(F.bool_and("passed").alias("passed")))
     missing = V.missing_keys(src, docs)
