@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import re
+from datetime import datetime, timedelta, timezone
+
+import pyarrow.parquet as pq
+
 
 def replay(events):
     """events: dicts with key, pos, del, pin, ver. Returns {key: winner event} after replay in
@@ -44,12 +50,6 @@ def outcomes(events):
 
 # ---- a plain-Python reading of the change records ---------------------------------------------
 
-import json  # noqa: E402
-import re  # noqa: E402
-from datetime import datetime, timedelta, timezone  # noqa: E402
-
-import pyarrow.parquet as pq  # noqa: E402
-
 AS_OF = datetime(2026, 9, 23, tzinfo=timezone.utc)
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
