@@ -65,9 +65,9 @@ def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
                      F.lit(None).cast("map<string,variant>").alias("_fields"),
                      F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"))
     # Redelivered records are dropped inside the classifier's key-bucket exchange.
-    judged = change_outcomes(log.unionByName(start), once_per=["topic", "partition"])
-    last_del = judged.filter(F.col("_del")).groupBy(*KEYS).agg(F.max("_pos").alias("_last_del"))
-    accepted = (judged.filter(F.col("outcome").isin("inserted", "updated"))
+    checked = change_outcomes(log.unionByName(start), once_per=["topic", "partition"])
+    last_del = checked.filter(F.col("_del")).groupBy(*KEYS).agg(F.max("_pos").alias("_last_del"))
+    accepted = (checked.filter(F.col("outcome").isin("inserted", "updated"))
                 .join(last_del, KEYS, "left")
                 .filter(F.col("_last_del").isNull() | (F.col("_pos") > F.col("_last_del"))))
     changed = accepted.select(*KEYS, "_pos", "_ver", F.explode("_fields").alias("name", "value")).select(

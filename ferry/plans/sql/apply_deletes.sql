@@ -17,7 +17,7 @@ imgs AS (
   FROM env),
 classified AS (
   SELECT *, CASE WHEN json_type(img0) = 'OBJECT' THEN img0 END AS img FROM imgs),
-judged AS (
+checked AS (
   SELECT topic, "partition", "offset", "timestamp", table_name, text, op, img, ts_ms,
     TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) AS id,
     CASE WHEN value IS NULL THEN 'null_value'
@@ -34,6 +34,6 @@ usable AS (
       CASE WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^-?\d+$') THEN make_timestamp(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END)::BIGINT)::TIMESTAMPTZ WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN TRY_CAST(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END) AS TIMESTAMPTZ) END,
       make_timestamp(ts_ms * 1000)::TIMESTAMPTZ, TIMESTAMPTZ '2026-09-23 00:00:00+00') END AS version,
     make_timestamp(ts_ms * 1000)::TIMESTAMPTZ AS commit_ts
-  FROM judged WHERE reason IS NULL)
+  FROM checked WHERE reason IS NULL)
 SELECT DISTINCT collection, doc_id FROM replica_docs d
 WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.op = 'd' AND u.table_name = d.collection AND u.id = d.doc_id)

@@ -18,7 +18,7 @@ imgs AS (
   FROM env),
 classified AS (
   SELECT *, CASE WHEN json_type(img0) = 'OBJECT' THEN img0 END AS img FROM imgs),
-judged AS (
+checked AS (
   SELECT topic, "partition", "offset", "timestamp", table_name, text, op, img, ts_ms,
     TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) AS id,
     CASE WHEN value IS NULL THEN 'null_value'
@@ -35,14 +35,14 @@ usable AS (
       CASE WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^-?\d+$') THEN make_timestamp(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END)::BIGINT)::TIMESTAMPTZ WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN TRY_CAST(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END) AS TIMESTAMPTZ) END,
       make_timestamp(ts_ms * 1000)::TIMESTAMPTZ, TIMESTAMPTZ '2026-09-23 00:00:00+00') END AS version,
     make_timestamp(ts_ms * 1000)::TIMESTAMPTZ AS commit_ts
-  FROM judged WHERE reason IS NULL),
+  FROM checked WHERE reason IS NULL),
 per AS (
   SELECT time_bucket(INTERVAL 5 SECOND, "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
          count(*)::BIGINT AS events, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS applied,
          count(*) FILTER (WHERE reason IS NULL AND op IN ('c', 'r'))::BIGINT AS inserts,
          count(*) FILTER (WHERE reason IS NULL AND op = 'u')::BIGINT AS updates,
          count(*) FILTER (WHERE reason IS NULL AND op = 'd')::BIGINT AS deletes
-  FROM judged GROUP BY 1)
+  FROM checked GROUP BY 1)
 SELECT window_start, events, applied, (events - applied)::BIGINT AS errors, inserts, updates, deletes,
        (sum(events) OVER (ORDER BY window_start))::BIGINT AS running_events,
        (sum(applied) OVER (ORDER BY window_start))::BIGINT AS running_applied, events / 5.0 AS rate

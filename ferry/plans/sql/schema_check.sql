@@ -19,7 +19,7 @@ fields AS (
   SELECT collection AS table_name, k AS field_name, json_type(body, '$."' || k || '"') AS t,
          json_extract_string(body, '$."' || k || '"') AS s
   FROM docs, unnest(json_keys(body)) AS u(k) WHERE k NOT IN ('_id', '_source_ts')),
-judged AS (
+checked AS (
   SELECT f.table_name, f.field_name, f.t = 'NULL' AS is_null,
          CASE k.kind WHEN 'int' THEN f.t IN ('BIGINT', 'UBIGINT')
                      WHEN 'money' THEN f.t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -31,7 +31,7 @@ judged AS (
   FROM fields f LEFT JOIN kinds k USING (table_name, field_name)),
 seen AS (
   SELECT table_name, field_name, count(*) AS present_docs, count(*) FILTER (WHERE is_null) AS null_docs,
-         count(*) FILTER (WHERE NOT is_null AND NOT ok) AS wrong_type_docs FROM judged GROUP BY ALL)
+         count(*) FILTER (WHERE NOT is_null AND NOT ok) AS wrong_type_docs FROM checked GROUP BY ALL)
 SELECT coalesce(d.table_name, s.table_name) AS table_name, coalesce(d.field_name, s.field_name) AS field_name,
        EXISTS (SELECT 1 FROM kinds k WHERE k.table_name = coalesce(d.table_name, s.table_name)
                AND k.field_name = coalesce(d.field_name, s.field_name)) AS known,
