@@ -32,18 +32,26 @@ def replica_rows(spark: SparkSession, target: str) -> DataFrame:
     return present_rows(R.read_state(spark, target))
 
 
-def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the change stream to the replica seeded from the extracts; return the final rows."""
+def stream_replicate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the change stream to the replica seeded from the extracts; return the final rows.
+
+    Given an existing ``target`` folder, the replica and its stream checkpoint there are resumed:
+    only records after the committed position are processed.
+    """
     setup(spark)
-    target = run_dir(spark, "stream")
+    target = target or run_dir(spark, "stream")
     run_replication(spark, data_dir, target)
     return replica_rows(spark, target)
 
 
-def drain_changes(spark: SparkSession, data_dir: str, timeout: float = 15.0) -> DataFrame:
-    """Process every record present at start, then stop; ``drained`` says it finished in time."""
+def drain_changes(spark: SparkSession, data_dir: str, timeout: float = 15.0, target: str | None = None) -> DataFrame:
+    """Process every record present at start, then stop; ``drained`` says it finished in time.
+
+    Positions are committed in ``target``'s stream checkpoint, so a later run given the same
+    ``target`` continues where this one stopped.
+    """
     setup(spark)
-    target = run_dir(spark, "drain")
+    target = target or run_dir(spark, "drain")
     drained = run_replication(spark, data_dir, target, timeout=timeout)
     return replica_rows(spark, target).withColumn("drained", F.lit(drained))
 

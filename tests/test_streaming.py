@@ -51,3 +51,16 @@ def table_records_of(spark, folder):
     from ferry.sources import read_change_records
 
     return read_change_records(spark, folder)
+
+
+def test_a_later_drain_continues_from_committed_positions(spark, sf001, scratch):
+    from ferry.plans import streams
+
+    target = f"{scratch}/drain"
+    first = streams.drain_changes(spark, sf001, timeout=300, target=target)
+    assert first.filter("not drained").count() == 0
+    commits = spark.read.parquet(f"{target}/commits").count()
+    again = streams.drain_changes(spark, sf001, timeout=300, target=target)
+    # Nothing new arrived: no batch runs and the replica is unchanged.
+    assert spark.read.parquet(f"{target}/commits").count() == commits
+    assert sorted(tuple(r) for r in again.drop("drained").collect()) == sorted(tuple(r) for r in first.drop("drained").collect())
