@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import base64
 import heapq
+import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import map_slices, text_or_empty
-from ferry.llm.pieces import REMEMBERED_CHARS, REMEMBERED_PIECES, pieces
+from ferry.llm.pieces import Recent, pieces
 
 #: The split pattern that belongs to the rank files of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,12 +79,13 @@ class Codec:
         self.tokens, self.ids = list(ranks), list(ranks.values())
         self.whole = PerfectHash(self.tokens)
         self.split = regex.compile(pattern)
-        self.bytes_of = dict(zip(self.ids, self.tokens, strict=True))
+        bytes_of = dict(zip(self.ids, self.tokens, strict=True))
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         #: The token that two neighbouring tokens make, by both their ids.
         self.joined = {left << 32 | right: i for token, i in ranks.items() for cut in range(1, len(token))
                        if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None}
-        self.known: dict[str, list[int]] = {}
+        self.known = Recent(self.piece_ids)
+        self.table = [bytes_of.get(i) for i in range(max(self.ids, default=-1) + 1)]
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a pre-token that is no token: join the neighbours of lowest rank until none is left."""
@@ -115,45 +119,28 @@ class Codec:
         i = self.whole.find(data)
         return [self.ids[i]] if i >= 0 and self.tokens[i] == data else self.merge(data)
 
-    def piece_ids(self, piece: str) -> list[int]:
-        """Ids of a piece of text that starts and ends where pre-tokens do."""
-        tokens, ids = self.split.findall(piece), []
-        for token in tokens:
-            found = self.known.get(token)
-            if found is None:
-                found = self.token_ids(token)
-                self.remember(token, found)
-            ids += found
+    def piece_ids(self, piece: str) -> bytes:
+        """Ids (unsigned 32-bit) of a piece of text that starts and ends where pre-tokens do."""
+        tokens = self.split.findall(piece)
         if len(tokens) > 1:
-            self.remember(piece, ids)
-        return ids
-
-    def remember(self, piece: str, ids: list[int]) -> None:
-        if len(piece) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED_PIECES:
-                self.known.clear()
-            self.known[piece] = ids
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for piece in pieces(text) or [text]:
-            ids = self.known.get(piece)
-            out += self.piece_ids(piece) if ids is None else ids
-        return out
+            return b"".join(map(self.known.__getitem__, tokens))
+        return array("I", self.token_ids(tokens[0]) if tokens else []).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces(text) or [text])), dtype=np.uint32)
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        return b"".join(map(self.table.__getitem__, ids))
 
 
-#: Codecs of this worker by the size and a sum of their ranks' tokens.
-_CODECS: dict[tuple[int, int], Codec] = {}
+#: Codecs of this worker by the call they serve.
+_CODECS: dict[str, Codec] = {}
 
 
-def _codec(ranks: dict[bytes, int]) -> Codec:
-    key = len(ranks), xxhash.xxh3_64_intdigest(b"\n".join(ranks))
-    if key not in _CODECS:
-        _CODECS[key] = Codec(ranks)
-    return _CODECS[key]
+def _codec(call: str, ranks: Broadcast) -> Codec:
+    if call not in _CODECS:
+        _CODECS[call] = Codec(ranks.value)
+    return _CODECS[call]
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,11 +148,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
 
     Null and empty texts give empty arrays. Rows with equal keys are encoded separately.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, call = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(shared.value)
-        ids = [np.array(codec.encode(t), dtype=np.int32) for t in rows.column(1).to_pylist()]
+        codec = _codec(call, shared)
+        ids = [codec.encode(t).view(np.int32) for t in rows.column(1).to_pylist()]
         ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32())
         return pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], [key, "ids"])
@@ -176,11 +163,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
     """The rows of :func:`encode_documents` with ``decoded``, the bytes that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared, call = encoded.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def decode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(shared.value)
-        data = [codec.decode(x or []) for x in rows.column(1).to_pylist()]
+        codec = _codec(call, shared)
+        ids, ends = rows.column(1).flatten().to_pylist(), np.cumsum([0, *rows.column(1).value_lengths().to_pylist()]).tolist()
+        data = [codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], [key, "ids", "decoded"])
 
     return map_slices(encoded.select(key, "ids"), decode, f"{key} {dict(encoded.dtypes)[key]}, ids array<int>, decoded binary")

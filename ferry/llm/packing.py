@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import slices, text_or_empty
-from ferry.llm.pieces import REMEMBERED_CHARS, REMEMBERED_PIECES, pieces
+from ferry.llm.pieces import REMEMBERED_CHARS, Recent, pieces
 from ferry.session import run_dir
 
 
@@ -36,7 +36,7 @@ class PieceEncoder:
         self.width = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.width[i] = len(token)
-        self.known: dict[str, bytes] = {}
+        self.known = Recent(lambda piece: self.whole([piece])[0])
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
@@ -60,9 +60,10 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [pieces(t) for t in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
+        self.known.turn()
         new = set().union(*(c for c in cut if c is not None)).difference(self.known)
+        self.known.update((p, self.known.older[p]) for p in new & self.known.older.keys())
+        new.difference_update(self.known)
         long = {p for p in new if len(p) > REMEMBERED_CHARS}
         self.learn(list(new - long))
         once = dict(zip(long, self.whole(list(long)), strict=True))

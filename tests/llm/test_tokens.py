@@ -43,7 +43,7 @@ def test_any_text_is_encoded_like_the_library(ranks, tokenizer_json):
     @given(st.text(st.one_of(st.sampled_from(" \n\t\x00\x1c 'a1é."), st.characters(codec="utf-8"))))
     def check(text):
         ids = library.encode_ordinary(text)
-        assert codec.encode(text) == ids
+        assert codec.encode(text).tolist() == ids
         assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == ids
 
     check()
