@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact_dedup, jaccard_join, packing, quality, suffix_dedup
+from ferry.llm import bpe, exact_dedup, jaccard_join, packing, quality, suffix_dedup
 from ferry.llm.queries import GOOD, quality_field
 from ferry.session import prepare, run_dir
 
@@ -37,8 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens in the sources' shares; one row per piece, with its ids."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return packing.pack(docs, f.read(), end_id=1)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as f:
+        return packing.pack(docs, bpe.read_ranks(f.read()), end_id=1)
 
 
 STAGES = [

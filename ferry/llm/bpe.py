@@ -8,14 +8,12 @@ from __future__ import annotations
 
 import base64
 import heapq
-import uuid
 from array import array
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,31 +70,38 @@ class PerfectHash:
 
 
 class Codec:
-    """Encodes texts to ids and decodes ids to bytes, as the rank file defines them."""
+    """Encodes texts to ids, as the rank file defines them."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.pattern = ranks, pattern
         self.tokens, self.ids = list(ranks), list(ranks.values())
         self.whole = PerfectHash(self.tokens)
         self.split = regex.compile(pattern)
-        bytes_of = dict(zip(self.ids, self.tokens, strict=True))
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         #: The token that two neighbouring tokens make, by both their ids.
         self.joined = {left << 32 | right: i for token, i in ranks.items() for cut in range(1, len(token))
                        if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None}
         self.known = Recent(self.piece_ids)
-        self.table = [bytes_of.get(i) for i in range(max(self.ids, default=-1) + 1)]
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "known"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state
+        self.known = Recent(self.piece_ids)
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a pre-token that is no token: join the neighbours of lowest rank until none is left."""
-        n, joined, none = len(data), self.joined.get, -1
+        n, joined, none, push, pop = len(data), self.joined.get, -1, heapq.heappush, heapq.heappop
         ids = [self.byte_ids[b] for b in data]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         pair = [joined(a << 32 | b, none) for a, b in zip(ids, ids[1:], strict=False)] + [none]
         heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
         heapq.heapify(heap)
         while heap:
-            r, i = divmod(heapq.heappop(heap), 1 << 32)
+            r = pop(heap)
+            i = r & 0xFFFFFFFF
+            r >>= 32
             if pair[i] != r:
                 continue  # one of the two has been joined to something else since
             j = after[i]
@@ -106,11 +111,11 @@ class Codec:
                 before[k] = i
                 if (p := joined(r << 32 | ids[k], none)) >= 0:
                     pair[i] = p
-                    heapq.heappush(heap, p << 32 | i)
+                    push(heap, p << 32 | i)
             if (h := before[i]) >= 0:
                 pair[h] = p = joined(ids[h] << 32 | r, none)
                 if p >= 0:
-                    heapq.heappush(heap, p << 32 | h)
+                    push(heap, p << 32 | h)
         return [i for i in ids if i >= 0]
 
     def token_ids(self, token: str) -> list[int]:
@@ -129,18 +134,16 @@ class Codec:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces(text) or [text])), dtype=np.uint32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids))
-
 
-#: Codecs of this worker by the call they serve.
-_CODECS: dict[str, Codec] = {}
+def token_table(ranks: dict[bytes, int]) -> list[bytes | None]:
+    """The bytes of every id, in the order of ids."""
+    by_id = {i: token for token, i in ranks.items()}
+    return [by_id.get(i) for i in range(max(by_id, default=-1) + 1)]
 
 
-def _codec(call: str, ranks: Broadcast) -> Codec:
-    if call not in _CODECS:
-        _CODECS[call] = Codec(ranks.value)
-    return _CODECS[call]
+def decode(ids: list[int], table: list[bytes | None]) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(table.__getitem__, ids))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,10 +151,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
 
     Null and empty texts give empty arrays. Rows with equal keys are encoded separately.
     """
-    shared, call = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(ranks))
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(call, shared)
+        codec = shared.value
         ids = [codec.encode(t).view(np.int32) for t in rows.column(1).to_pylist()]
         ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32())
@@ -163,12 +166,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_i
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
     """The rows of :func:`encode_documents` with ``decoded``, the bytes that the ids stand for."""
-    shared, call = encoded.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    shared = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
 
-    def decode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(call, shared)
+    def texts(rows: pa.RecordBatch) -> pa.RecordBatch:
+        table = shared.value
         ids, ends = rows.column(1).flatten().to_pylist(), np.cumsum([0, *rows.column(1).value_lengths().to_pylist()]).tolist()
-        data = [codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        data = [decode(ids[a:b], table) for a, b in zip(ends, ends[1:], strict=False)]
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], [key, "ids", "decoded"])
 
-    return map_slices(encoded.select(key, "ids"), decode, f"{key} {dict(encoded.dtypes)[key]}, ids array<int>, decoded binary")
+    return map_slices(encoded.select(key, "ids"), texts, f"{key} {dict(encoded.dtypes)[key]}, ids array<int>, decoded binary")

@@ -15,47 +15,44 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import slices, text_or_empty
+from ferry.llm.bpe import SPLIT
 from ferry.llm.pieces import REMEMBERED_CHARS, Recent, pieces
 from ferry.session import run_dir
 
 
 class PieceEncoder:
-    """Token ids of texts by a byte-level BPE tokenizer, remembering the ids of frequent pieces."""
+    """Token ids of texts by a byte-level BPE vocabulary, remembering the ids of frequent pieces."""
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.width[list(ranks.values())] = [len(token) for token in ranks]
+        self.known = Recent(self.whole)
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.width = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, i in vocabulary.items():
-            self.width[i] = len(token)
-        self.known = Recent(lambda piece: self.whole([piece])[0])
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def learn(self, new: list[str]) -> None:
         """Encode new pieces; those that start with a space are encoded joined and divided after."""
-        joined = [p for p in new if len(p) > 1 and p[0] == " " and not p[-1].isspace()]
-        rest = [p for p in new if not (len(p) > 1 and p[0] == " " and not p[-1].isspace())]
-        self.known.update(zip(rest, self.whole(rest), strict=True))
-        for at in range(0, len(joined), 1000):
-            some = joined[at:at + 1000]
-            data = self.whole(["".join(some)])[0]
-            ends = np.cumsum(self.width[np.frombuffer(data, dtype="<u4")])
-            cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in some])) + 1
-            last = 0
-            for piece, cut in zip(some, (4 * cuts).tolist(), strict=True):
-                self.known[piece] = data[last:cut]
-                last = cut
+        joined = []
+        for piece in new:
+            if len(piece) > 1 and piece[0] == " " and not piece[-1].isspace():
+                joined.append(piece)
+            else:
+                self.known[piece] = self.whole(piece)
+        data = self.whole("".join(joined))
+        ends = np.cumsum(self.width[np.frombuffer(data, dtype="<u4")])
+        cuts = 4 * (np.searchsorted(ends, np.cumsum([len(p.encode()) for p in joined])) + 1)
+        last = 0
+        for piece, cut in zip(joined, cuts.tolist(), strict=True):
+            self.known[piece] = data[last:cut]
+            last = cut
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -64,21 +61,18 @@ class PieceEncoder:
         new = set().union(*(c for c in cut if c is not None)).difference(self.known)
         self.known.update((p, self.known.older[p]) for p in new & self.known.older.keys())
         new.difference_update(self.known)
-        long = {p for p in new if len(p) > REMEMBERED_CHARS}
-        self.learn(list(new - long))
-        once = dict(zip(long, self.whole(list(long)), strict=True))
-        whole = iter(self.whole([t for t, c in zip(texts, cut, strict=True) if c is None]))
+        once = {p: self.whole(p) for p in new if len(p) > REMEMBERED_CHARS}
+        self.learn(list(new.difference(once)))
         known = self.known
-        if once:
-            return [next(whole) if c is None else b"".join([once[p] if p in once else known[p] for p in c]) for c in cut]
-        return [next(whole) if c is None else b"".join(map(known.__getitem__, c)) for c in cut]
+        return [self.whole(t) if c is None else b"".join([once[p] if p in once else known[p] for p in c]) if once
+                else b"".join(map(known.__getitem__, c)) for t, c in zip(texts, cut, strict=True)]
 
 
 #: Encoders of this worker by the call they serve.
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
-def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, key: str = "doc_id",
+def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int, key: str = "doc_id",
              text: str = "text", source: str = "source") -> DataFrame:
     """One row per document: key, source, part, at, tokens and ids (little-endian, 16 or 32 bit).
 
@@ -86,7 +80,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, key: str = "doc_
     task had read before it. ``end_id`` closes every document. A null text is empty, a null source
     is a source of its own.
     """
-    shared, call = docs.sparkSession.sparkContext.broadcast(tokenizer_json), uuid.uuid4().hex
+    shared, call = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(call) or _ENCODERS.setdefault(call, PieceEncoder(shared.value))
@@ -165,7 +159,7 @@ class Mixture:
         return k, offset, size - offset
 
 
-def pack(docs: DataFrame, tokenizer_json: str, end_id: int, sequence: int = 2048, weights: dict | None = None,
+def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, sequence: int = 2048, weights: dict | None = None,
          window: int = 64 * 2048, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Cut every document into pieces that fill sequences without gaps and keep the source mixture.
 
@@ -181,7 +175,7 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, sequence: int = 2048
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "packing")
-    tokenize(docs, tokenizer_json, end_id, key, text, source).write.parquet(f"{folder}/tokens")
+    tokenize(docs, ranks, end_id, key, text, source).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
     by_part = tokens.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ def _file(name: str, folder: str | None) -> str:
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents cut into pieces that fill sequences of 2048 tokens, in the corpus's source mixture."""
     docs = read_documents(prepare(spark), data_dir)
-    pieces = packing.pack(docs, _file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
+    pieces = packing.pack(docs, bpe.read_ranks(_file("byte_bpe_50k.tiktoken", tokenizer_dir)), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -35,15 +35,18 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, odd_docs, od
         assert bytes(r["decoded"]) == text.encode()
 
 
-def test_any_text_is_encoded_like_the_library(ranks, tokenizer_json):
+def test_any_text_is_encoded_like_both_libraries(ranks, tokenizer_json):
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    codec, pieces = bpe.Codec(ranks), packing.PieceEncoder(tokenizer_json)
+    codec, pieces = bpe.Codec(ranks), packing.PieceEncoder(ranks)
+    other = Tokenizer.from_str(tokenizer_json)
+    other.encode_special_tokens = True
 
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.one_of(st.sampled_from(" \n\t\x00\x1c 'a1é."), st.characters(codec="utf-8"))))
     def check(text):
         ids = library.encode_ordinary(text)
         assert codec.encode(text).tolist() == ids
+        assert other.encode(text, add_special_tokens=False).ids == ids
         assert np.frombuffer(pieces.encode([text])[0], "<u4").tolist() == ids
 
     check()
@@ -57,16 +60,16 @@ def test_the_perfect_hash_finds_every_key_in_a_slot_of_its_own():
     assert bpe.PerfectHash([]).find(b"x") == -1
 
 
-def _packed(docs, tokenizer_json, **options):
-    return packing.pack(docs, tokenizer_json, end_id=1, **options).collect()
+def _packed(docs, ranks, **options):
+    return packing.pack(docs, ranks, end_id=1, **options).collect()
 
 
 @pytest.mark.parametrize("weights", [None, {"big": 1.0, "small": 2.0}])
-def test_packing_fills_sequences_with_every_token_once(spark, odd_docs, odd_texts, tokenizer_json, weights):
+def test_packing_fills_sequences_with_every_token_once(spark, odd_docs, odd_texts, ranks, tokenizer_json, weights):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in _packed(odd_docs, tokenizer_json, sequence=256, window=1024, weights=weights):
+    for r in _packed(odd_docs, ranks, sequence=256, window=1024, weights=weights):
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
         assert len(r["ids"]) == 4 * r["length"] > 0
@@ -96,5 +99,5 @@ def test_every_window_holds_the_wanted_shares():
     assert all(abs(w["a"] - 600) <= 1 and abs(w["b"] - 300) <= 1 and abs(w["c"] - 100) <= 1 for w in served.values())
 
 
-def test_an_empty_table_packs_to_nothing(spark, odd_docs, tokenizer_json):
-    assert _packed(odd_docs.limit(0), tokenizer_json) == []
+def test_an_empty_table_packs_to_nothing(spark, odd_docs, ranks):
+    assert _packed(odd_docs.limit(0), ranks) == []
