@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ferry.functions import (
     is_decimal_text,
-    is_integer_text,
-    is_iso_instant,
     parse_money,
     parse_time_value,
 )
@@ -72,14 +70,14 @@ def _typed(img: Column) -> Column:
 
 
 def _bad_value(img: Column) -> Column:
-    """A money field that is not a decimal number, or a time field neither ISO text nor an integer."""
+    """A money field that is not a decimal number, or a time field that is no readable instant."""
     checks = []
     for c in IMAGE_COLS:
         v = F.trim(img[c.name])
         if c.kind == "money":
             checks.append(v.isNotNull() & ~is_decimal_text(v))
         elif c.kind == "time":
-            checks.append(v.isNotNull() & ~is_integer_text(v) & ~is_iso_instant(v))
+            checks.append(v.isNotNull() & parse_time_value(v).isNull())
     out = checks[0]
     for ch in checks[1:]:
         out = out | ch
@@ -103,7 +101,7 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
     of null_value, bad_json, unknown_op, missing_image, bad_value) and the raw ``text``.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     # The parse sits inside a one-element explode: a Generate node is a barrier for predicate
     # push-down, so a later filter on the derived columns (usable or not) is evaluated on the parsed
     # envelope instead of being pushed below it, where it would re-run the JSON parser once for
@@ -119,8 +117,10 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
     op = F.col("env.op")
     is_upsert = op.isin(*UPSERT_OPS)
     raw_img = F.when(is_upsert, F.col("env.after")).when(op == "d", F.col("env.before"))
-    not_object = F.when(
-        F.col("env._corrupt").isNotNull(), F.json_object_keys("text").isNull()
+    # The parser stops after the first value, so text after it shows only when the values are counted.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))), F.lit(0)) == 1
+    not_object = ~one_value | F.when(
+        F.col("env._corrupt").isNotNull(), F.json_object_keys("text").isNull() | F.try_parse_json("text").isNull()
     ).otherwise(F.lit(False))
     reason = (
         F.when(F.col("text").isNull(), F.lit("null_value"))
@@ -129,7 +129,7 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
         .when(raw_img.isNull() | raw_img["id"].try_cast("bigint").isNull(), F.lit("missing_image"))
         .when(_bad_value(raw_img), F.lit("bad_value"))
     )
-    commit_ts = F.timestamp_millis(F.col("env.source.ts_ms").try_cast("bigint"))
+    commit_ts = F.timestamp_micros(F.try_multiply(F.col("env.source.ts_ms").try_cast("bigint"), F.lit(1000)))
     img = _typed(raw_img)
     version = F.when(
         is_upsert,

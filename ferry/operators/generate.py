@@ -83,8 +83,9 @@ def generate_tables(spark: SparkSession, counts: dict[str, int], seed: int = 42,
         _between(1, 10, seed, "qty").cast("int").alias("quantity"),
         _cents(100, 99999, seed, "unit", "decimal(10,2)").alias("unit_price"),
         c_created.alias("created_at"))
-    payments = ids(min(counts["payments"], no)).select(
-        "id", F.col("id").alias("order_id"),
+    # One payment per order, then second payments from the first order on.
+    payments = ids(counts["payments"]).select(
+        "id", (F.pmod(F.col("id") - 1, F.lit(max(no, 1))) + 1).alias("order_id"),
         _pick(PAYMENT_METHODS, seed, "method").alias("payment_method"),
         _cents(1000, 500000, seed, "amount", "decimal(12,2)").alias("amount"),
         _pick(PAYMENT_STATUSES, seed, "pstatus").alias("status"),

@@ -58,7 +58,7 @@ def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
     log = ch.select(
         *events([F.col("table_name"), F.col("id")], F.col("offset"), F.col("op") == "d", F.col("version"),
                 F.lit(None).cast("string")),
-        F.expr("variant_get(try_parse_json(text), '$.after', 'map<string,variant>')").alias("_fields"),
+        F.expr("try_variant_get(try_parse_json(text), '$.after', 'map<string,variant>')").alias("_fields"),
         "topic", "partition")
     start = d.select(*events([F.col("table_name"), F.col("id")], F.lit(-1), F.lit(False), F.col("_dver"),
                              F.lit(None).cast("string")),
@@ -77,7 +77,7 @@ def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
     stamps = accepted.select(*KEYS, "_pos", F.lit("_source_ts").alias("name"), _json_string(iso_text(F.col("_ver"))).alias("json"))
     kept = (d.join(last_del, KEYS, "left_anti")
             .select(*KEYS, F.lit(-1).cast("bigint").alias("_pos"),
-                    F.explode(F.expr("variant_get(doc, '$', 'map<string,variant>')")).alias("name", "value"))
+                    F.explode(F.expr("try_variant_get(doc, '$', 'map<string,variant>')")).alias("name", "value"))
             .select(*KEYS, "_pos", "name", F.to_json("value").alias("json")))
     fields = (changed.unionByName(stamps).unionByName(kept)
               .groupBy(*KEYS, "name").agg(F.max_by("json", "_pos").alias("json")))

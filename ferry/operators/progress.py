@@ -9,6 +9,10 @@ from ferry.operators.changes import POSITION
 from ferry.spec import TOPIC_PREFIX
 
 
+#: Seconds in the units that an interval may be given in.
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
 def migration_progress(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
     """Source and target rows per table and in total; percent = target/source*100, 0 for an empty source.
 
@@ -48,7 +52,8 @@ def running_totals(per: DataFrame, every: str = "5 seconds") -> DataFrame:
     totals of all earlier days, taken from a per-day table with one row per day. No task holds more
     than one day of intervals, however long the log.
     """
-    seconds = int(every.split()[0])
+    count, unit = every.split()
+    seconds = int(count) * UNIT_SECONDS[unit.rstrip("s")]
     day = F.date_trunc("day", F.col("window_start"))
     in_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     rows = (per.withColumn("_day", day)

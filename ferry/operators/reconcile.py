@@ -255,12 +255,12 @@ def range_checksum(src: dict[str, DataFrame], docs: DataFrame, step: int = 10000
     skeys = source_keys(src)
     bounds = skeys.groupBy("table_name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).select(
         "table_name", "lo",
-        F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo")) / F.lit(step))).cast("bigint").alias("n"),
+        F.expr(f"greatest(1L, (hi - lo + {step - 1}) div {step})").alias("n"),
     )
     k = F.col("id")
     bucket = (F.when(k < F.col("lo"), F.lit(-1))
               .when(k > F.col("lo") + F.col("n") * step, F.col("n"))
-              .otherwise(F.least(F.floor((k - F.col("lo")) / F.lit(step)), F.col("n") - 1))).cast("bigint")
+              .otherwise(F.least(F.expr(f"(id - lo) div {step}"), F.col("n") - 1))).cast("bigint")
 
     def side(keys: DataFrame, p: str) -> DataFrame:
         # One row per table: the bounds frame is tiny by construction, so it is broadcast.
@@ -376,7 +376,7 @@ def schema_check(docs: DataFrame) -> DataFrame:
         "table_name string, field_name string, kind string")
     d = D.with_variant(D.distinct_docs(docs.filter(F.col("collection").isin(*TABLES))))
     fields = (d.select(F.col("collection").alias("table_name"),
-                       F.explode(F.expr("variant_get(doc, '$', 'map<string,variant>')")).alias("field_name", "value"))
+                       F.explode(F.expr("try_variant_get(doc, '$', 'map<string,variant>')")).alias("field_name", "value"))
               .filter(~F.col("field_name").isin("_id", "_source_ts")))
     t = F.expr("schema_of_variant(value)")
     is_null = F.expr("is_variant_null(value)")

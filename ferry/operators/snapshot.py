@@ -36,7 +36,7 @@ def key_bounds(src: dict[str, DataFrame]) -> DataFrame:
 
 
 def range_of(key, width: int = RANGE_WIDTH):
-    return (F.floor(key / F.lit(width)) * F.lit(width)).cast("bigint")
+    return (key - F.pmod(key, F.lit(width))).cast("bigint")
 
 
 def key_ranges(src: dict[str, DataFrame], width: int = RANGE_WIDTH) -> DataFrame:
@@ -74,7 +74,7 @@ def extract_rows_in(ranges: DataFrame, src: dict[str, DataFrame], width: int = R
     """
     keys = _union([df.select(F.lit(t).alias("table_name"), F.col("id")) for t, df in src.items()])
     keys = keys.withColumn("_blk", range_of(F.col("id"), width))
-    r = ranges.select(*RANGE_KEYS).distinct().withColumn(
+    r = ranges.select(*RANGE_KEYS).distinct().filter("range_hi > range_lo").withColumn(
         "_blk", F.explode(F.sequence(range_of(F.col("range_lo"), width),
                                      range_of(F.col("range_hi") - 1, width), F.lit(width).cast("bigint"))))
     hits = (keys.join(r, ["table_name", "_blk"])

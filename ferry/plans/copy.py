@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,12 @@ def orders_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_tables(spark: SparkSession, src: dict[str, DataFrame], target: str, run_id: str) -> str:
-    """Copy every table, parents first, recording finished ranges in ``target``/_ledger."""
-    ledger = f"{target}/_ledger"
+    """Copy every table, parents first, recording finished ranges in ``target``/_ledger.
+
+    Every call is a run of its own, named after ``run_id``: what a stopped run wrote without
+    recording it is never counted, even if the copy is started again under the same name.
+    """
+    ledger, run_id = f"{target}/_ledger", f"{run_id}-{uuid.uuid4().hex[:8]}"
     for name in TABLES:
         if name in src:
             S.copy_table(spark, name, src[name], target, ledger, run_id)

@@ -19,10 +19,10 @@ def range_scan(df: DataFrame, ranges: DataFrame, key: str = "id") -> DataFrame:
     filter. Rows are returned sorted by key within each partition.
     """
     width = ranges.agg(F.max(F.col("range_hi") - F.col("range_lo"))).first()[0] or 1
-    blk = (F.floor(F.col(key) / F.lit(width)) * F.lit(width)).cast("bigint")
-    r = ranges.select("range_lo", "range_hi").distinct().withColumn(
-        "_blk", F.explode(F.sequence((F.floor(F.col("range_lo") / F.lit(width)) * width).cast("bigint"),
-                                     (F.floor((F.col("range_hi") - 1) / F.lit(width)) * width).cast("bigint"),
+    blk = F.col(key) - F.pmod(F.col(key), F.lit(width))
+    r = ranges.select("range_lo", "range_hi").distinct().filter("range_hi > range_lo").withColumn(
+        "_blk", F.explode(F.sequence(F.expr(f"range_lo - pmod(range_lo, {width}L)"),
+                                     F.expr(f"range_hi - 1 - pmod(range_hi - 1, {width}L)"),
                                      F.lit(width).cast("bigint"))))
     hits = df.withColumn("_blk", blk).join(r, "_blk").filter(
         (F.col(key) >= F.col("range_lo")) & (F.col(key) < F.col("range_hi")))

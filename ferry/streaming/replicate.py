@@ -5,14 +5,10 @@ changes are folded into the replica state. The state keeps every key's winner an
 position, so folding is associative and idempotent: any split into batches, a redelivered batch,
 or a restart between batches gives the same final rows.
 
-The state is one Parquet table partitioned by table and key range (``_range`` = id div
-``RANGE_KEYS``). A batch rewrites only the ranges it touches: it folds the stored rows of those
-ranges with its changes into a staging folder, then replaces exactly those partitions with a
-dynamic partition overwrite. Change traffic concentrates on recent keys, so a batch costs about
-its own size, not the size of the replica. Spark commits the stream position only after the batch
-function returns; a batch that dies half-way is re-run with the same id, and because folding a
-batch into a state that already holds it changes nothing, a partly replaced state is repaired by
-the re-run. Each ``state/table_name=<t>`` folder is the replica table of ``t``.
+Nothing is replaced in place. Each batch folds only its own changes and writes them to a folder of
+its own, which a repeated batch overwrites whole; a batch counts once its commit row is written. The
+state is the fold of the start and all committed batches. From time to time they are merged into a
+new start, which readers use only once it is complete.
 """
 
 from __future__ import annotations
@@ -24,7 +20,8 @@ from ferry.operators.changes import POSITION, classify_records
 from ferry.operators.fold import change_events, fold, state_events
 
 COMMITS_SCHEMA = "batch_id bigint"
-RANGE_KEYS = 1_000_000
+#: Batches after which the state is merged into a new start.
+MERGE_EVERY = 100
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -52,73 +49,56 @@ def read_change_stream(spark: SparkSession, folder: str, name: str = "change_rec
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _ranged(df: DataFrame) -> DataFrame:
-    return df.withColumn("_range", F.floor(F.col("id") / F.lit(RANGE_KEYS)).cast("bigint"))
-
-
-def _write_partitions(df: DataFrame, path: str, mode: str, cluster: bool = True) -> None:
-    if cluster:
-        df = df.repartition("table_name", "_range").sortWithinPartitions("table_name", "id")
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "_range").parquet(path))
-
-
-def state_path(target: str) -> str:
-    return f"{target}/state"
+def _committed(spark: SparkSession, target: str, kind: str) -> list[int]:
+    """Numbers of the committed batches (kind ``batch``) or starts (kind ``start``), ascending."""
+    if not _is_dir(spark, f"{target}/commits/{kind}"):
+        return []
+    rows = spark.read.schema(COMMITS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{target}/commits/{kind}")
+    return sorted(r["batch_id"] for r in rows.distinct().collect())
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    """The replica state: key, winner and last delete, plus its partition columns."""
-    return spark.read.parquet(state_path(target))
+    """The replica state: key, winner and last delete, from the last start and the batches after it."""
+    start = _committed(spark, target, "start")[-1]
+    later = [b for b in _committed(spark, target, "batch") if b > start]
+    parts = spark.read.parquet(f"{target}/start/{start}", *[f"{target}/batch/{b}" for b in later])
+    return fold(state_events(parts)) if later else parts
 
 
 def initialise(spark: SparkSession, target: str, start_events: DataFrame) -> None:
     """Seed the state from the starting replica (e.g. extract events) unless a state exists."""
-    if not _is_dir(spark, f"{target}/commits"):
-        _write_partitions(_ranged(fold(start_events)), state_path(target), "overwrite")
-        _commit(spark, target, -1)
+    if not _committed(spark, target, "start"):
+        fold(start_events).write.mode("overwrite").parquet(f"{target}/start/-1")
+        _commit(spark, target, "start", -1)
 
 
-def _commit(spark: SparkSession, target: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], COMMITS_SCHEMA).write.mode("overwrite").parquet(
-        f"{target}/commits/batch={batch_id}")
+def merge_state(spark: SparkSession, target: str) -> None:
+    """Write the present state as a new start; until that is committed, readers use the old one."""
+    batches = _committed(spark, target, "batch")
+    if batches and batches[-1] > _committed(spark, target, "start")[-1]:
+        read_state(spark, target).write.mode("overwrite").parquet(f"{target}/start/{batches[-1]}")
+        _commit(spark, target, "start", batches[-1])
 
 
-def _touched_filter(touched: list) -> F.Column:
-    """A predicate on the partition columns selecting the touched (table, range) partitions, so
-    the scan of the stored state is pruned to them."""
-    by_table: dict[str, list[int]] = {}
-    for r in touched:
-        by_table.setdefault(r["table_name"], []).append(r["_range"])
-    cond = F.lit(False)
-    for t, ranges in by_table.items():
-        cond = cond | ((F.col("table_name") == t) & F.col("_range").isin(*ranges))
-    return cond
+def _commit(spark: SparkSession, target: str, kind: str, number: int) -> None:
+    spark.createDataFrame([(number,)], COMMITS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/commits/{kind}/{number}")
 
 
 def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Quarantine, fold and write one micro-batch; the commit row is written last."""
-    from ferry.sources.tables import spread
-
-    classified = classify_records(spread(batch)).persist()
+    classified = classify_records(batch).persist()
     try:
         # Copies of a bad record are removed when the quarantine is read, not per batch.
         bad = classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", F.col("text").alias("value"))
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
-        ev = _ranged(change_events(classified.filter(F.col("reason").isNull()).drop("reason", "text")))
-        # The touched partitions number at most (tables x key ranges): a bounded list.
-        touched = ev.select("table_name", "_range").distinct().collect()
-        if touched:
-            stored = read_state(spark, target).filter(_touched_filter(touched))
-            new = fold(state_events(stored.drop("_range")).unionByName(ev.drop("_range")))
-            staging = f"{target}/staging/batch={batch_id}"
-            _write_partitions(_ranged(new), staging, "overwrite")
-            # Staged files are already one partition per folder and clustered by key.
-            _write_partitions(spark.read.parquet(staging), state_path(target), "overwrite", cluster=False)
-        _commit(spark, target, batch_id)
+        changes = classified.filter(F.col("reason").isNull()).drop("reason", "text")
+        fold(change_events(changes)).write.mode("overwrite").parquet(f"{target}/batch/{batch_id}")
+        _commit(spark, target, "batch", batch_id)
     finally:
         classified.unpersist()
+    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+        merge_state(spark, target)
 
 
 def start_replication(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
