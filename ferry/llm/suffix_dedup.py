@@ -140,8 +140,11 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
             last = table["anchor"][-1].as_py()
             cut = table.num_rows if batch is None else int(np.searchsorted(table["anchor"].to_numpy(), last))
             held = [table.slice(cut)]
-            if cut:
-                yield _compared(table.slice(0, cut), length)
+            table, anchor = table.slice(0, cut), table["anchor"].to_numpy()[:cut]
+            again = anchor[1:] == anchor[:-1]
+            table = table.filter(pa.array(np.append(again, False) | np.append(False, again)[:cut])) if cut > 1 else table.slice(0, 0)
+            if table.num_rows:  # an anchor with one kind of surroundings has nothing to compare
+                yield _compared(table.combine_chunks(), length)
 
     masks = (entries.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "around", "same", "key")
              .mapInArrow(compare, "same bigint, first bigint, mask bigint"))
