@@ -24,8 +24,8 @@ from ferry.llm.batches import mixed, shingles, slices, text_or_empty, words
 from ferry.llm.components import components
 from ferry.session import run_dir
 
-#: The slice of all tokens that the first order puts in front.
-SLICE = 0.2
+#: The slice of all tokens that the first order puts in front, against the share of a set that its first tokens are.
+SLICE = 1.5
 #: Orders by frequency, each with its own order of equally frequent tokens.
 ORDERS = 2
 #: Tokens of the documents that one task compares; larger groups are cut into blocks and every two
@@ -95,7 +95,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     folder = run_dir(spark, "jaccard-join")
     kind = dict(docs.dtypes)[key]
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    limit = np.uint64(int(SLICE * 2**64))
+    limit = np.uint64(min(int(SLICE * (100 - percent) / 100 * 2**64), 2**64 - 1))
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
