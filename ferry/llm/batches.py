@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Bytes that separate words: space and the control characters tab to carriage return.
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
+#: Bytes of text in one slice where every byte is hashed: the arrays made from it stay in a core's cache.
+HASHED = 1 << 18
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.llm.batches import mixed, shingles, slices, text_or_empty, words
+from ferry.llm.batches import HASHED, mixed, shingles, slices, text_or_empty, words
 from ferry.llm.components import components
 from ferry.session import run_dir
 
@@ -98,7 +98,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     limit = np.uint64(min(int(SLICE * (100 - percent) / 100 * 2**64), 2**64 - 1))
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=HASHED):
             value, first = sets_of(part.column(1), size)
             n = np.diff(first)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(value + np.uint64(7)))])
@@ -122,7 +122,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     left = spark.read.parquet(f"{folder}/left")
 
     def all_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=HASHED):
             yield pa.RecordBatch.from_arrays([part.column(0), _lists(*sets_of(part.column(1), size))], ["node", "tokens"])
 
     (rows.join(left.select(F.col("node").alias("key")), "key", "left_semi").mapInArrow(all_tokens, f"node {kind}, tokens array<bigint>")

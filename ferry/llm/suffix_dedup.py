@@ -14,20 +14,21 @@ repeat would move the corpus many times over, so the work is narrowed first, wit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.llm.batches import hashed_spans, map_slices, slices, text_or_empty, utf8
+from ferry.llm.batches import HASHED, hashed_spans, map_slices, slices, text_or_empty, utf8
 from ferry.llm.suffix_order import suffix_ranks
 from ferry.session import run_dir
 
 #: Bytes of an anchor. A passage of L bytes has L - ANCHOR + 1 of them, of which the smallest hash counts.
 ANCHOR = 20
-#: Bytes of surroundings that are sorted at once.
-SORTED = 2_000_000
+#: Bytes of surroundings that are sorted at once, few enough for a core's cache; one anchor's are never divided.
+SORTED = 60_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +89,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
     reach = length - ANCHOR  # bytes before an anchor in which a passage with it can start
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=HASHED):
             data, offsets = utf8(part.column(1))
             place, hashes = anchors(data, offsets, length)
             whole = hashed_spans(data, offsets[:-1], offsets[1:]).view(np.int64)
@@ -105,7 +106,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
      .groupBy("key").agg(F.collect_set("anchor").alias("anchors")).write.parquet(f"{folder}/shared"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=HASHED):
             data, offsets = utf8(part.column("text"))
             place, hashes = anchors(data, offsets, length)
             of = np.searchsorted(offsets, place, side="right") - 1
@@ -129,11 +130,11 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries come sorted by anchor; whole anchors are gathered up to SORTED bytes."""
         held: list[pa.Table] = []
-        for batch in [*slices(batches, rows=20_000), None]:
+        for batch in chain(slices(batches, rows=SORTED // (length + reach)), [None]):
             if batch is not None:
                 held.append(pa.Table.from_batches([batch]))
-                if sum(t.num_rows for t in held) * (length + reach) < SORTED:
-                    continue
+                if held[0]["anchor"][0] == batch.column("anchor")[-1]:
+                    continue  # all that is held has one anchor, and more of it may follow
             if not held:
                 return
             table = pa.concat_tables(held).combine_chunks()
@@ -218,11 +219,10 @@ def _removed(data: bytes, found: list[dict] | None, copy: bool, length: int) ->
     if not found:
         return len(data), 0, 0, data
     start, mask = (np.array([f[c] for f in found], dtype=np.int64) for c in ("start", "mask"))
-    edge = np.zeros(len(data) + 1, dtype=np.int64)
+    begins = np.zeros(len(data), dtype=bool)
     for bit in range(int(mask.max()).bit_length()):
-        at = start[(mask >> bit) & 1 == 1] + bit
-        np.add.at(edge, at, 1)
-        np.add.at(edge, at + length, -1)
-    gone = np.cumsum(edge[:-1]) > 0
+        begins[start[(mask >> bit) & 1 == 1] + bit] = True
+    upto = np.concatenate([np.zeros(length, np.int64), np.cumsum(begins)])
+    gone = upto[length:] > upto[:-length]
     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()

@@ -41,17 +41,18 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     rank[sample] = name
     rest = np.arange(0, n, 3)
     size = int(rank.max()) + 1
-    # Keys that order the rest against each half of the sample.
+    # Keys that order the rest against each half of the sample. All lookups go in sorted order, which is far faster.
     by_one, by_two = padded[rest] * size + rank[rest + 1], _names([padded[:n], np.append(padded[1:n], 0), rank[2:n + 2]])
     ordered_one = np.sort(padded[one[one < n]] * size + rank[one[one < n] + 1])
     ordered_two = np.sort(by_two[two[two < n]])
     out = np.zeros(n, dtype=np.int64)
-    below = np.searchsorted(ordered_one, by_one) + np.searchsorted(ordered_two, by_two[rest])
-    inside = sample[sample < n]
-    sorted_rest, sorted_sample = np.sort(by_one), np.sort(rank[inside])
-    out[rest] = below + np.searchsorted(sorted_rest, by_one)
+    order = np.argsort(by_one)
+    by_one = by_one[order]
+    below = np.searchsorted(ordered_one, by_one) + np.searchsorted(ordered_two, by_two[rest[order]])
+    out[rest[order]] = below + np.searchsorted(by_one, by_one)
     # A sampled suffix comes after the sample below it and the rest that is smaller.
-    order = np.argsort(below, kind="stable")
-    smaller = np.searchsorted(below[order], np.searchsorted(sorted_sample, rank[inside]), side="right")
-    out[inside] = np.searchsorted(sorted_sample, rank[inside]) + smaller
+    inside = sample[sample < n]
+    inside = inside[np.argsort(rank[inside])]
+    place = np.searchsorted(rank[inside], rank[inside])
+    out[inside] = place + np.searchsorted(np.sort(below), place, side="right")
     return out
