@@ -57,7 +57,9 @@ def test_suffix_ranks_order_all_suffixes():
         assert len(set(rank.tolist())) == len(text)
 
 
-def test_passages_of_earlier_documents_are_removed(odd_docs, odd_texts):
+@pytest.mark.parametrize("chunk", [suffix_dedup.SORTED, 200])
+def test_passages_of_earlier_documents_are_removed(odd_docs, odd_texts, chunk, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SORTED", chunk)
     first = {}
     for i, text in enumerate(odd_texts):
         data = (text or "").encode()
