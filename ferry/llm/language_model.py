@@ -6,6 +6,7 @@ what follows its suffix. A word is scored in the longest kept suffix of the word
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,13 @@ from ferry.session import run_dir
 END = mixed(np.array([0xE0D], dtype=np.uint64))[0]
 #: Added to every count by the base score.
 EXTRA = 0.1
-#: Shares of all tokens from which a word is held by every task, and from which it and a context are
-#: in the tree. Their reciprocals bound how many there can be: a million words, 20,000 per depth.
-FREQUENT, CONTEXT = 1e-6, 5e-5
+#: Share of all tokens from which every task holds a word, or a run of words that the tree keeps. Its
+#: reciprocal, a million, bounds how many there can be of each length; the others are looked up by joins.
+FREQUENT = 1e-6
+#: Occurrences from which a context and what follows it can be in the tree, whatever the corpus's size.
+LEAST = 20
+#: Bits (as a power of two) of the filter that spares tasks the lookup of most runs that are not in a table.
+FILTER = 27
 #: Words that a task sums up before it passes them on.
 HELD = 2_000_000
 
@@ -34,26 +39,30 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1))) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, *(x[order[first]] for x in more)
 
 
 def _counted(texts: DataFrame, grams) -> DataFrame:
-    """Columns gram and n: how often ``grams(texts)`` gives each 64-bit value, summed in every task first."""
+    """Columns gram and n: how often ``grams(texts)`` gives each 64-bit value, summed in every task first.
+
+    ``grams`` returns the values, and two further arrays that follow from them: what a run of words is
+    without its last and without its first word (columns context and suffix).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def out() -> pa.RecordBatch:
-            keys, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
-            held[:] = [(keys, counts)]
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+            held[:] = [_summed(*(np.concatenate(x) for x in zip(*held, strict=True)))]
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held[0]], names)
 
         waiting = 0
         for rows in slices(batches):
-            held.append(np.unique(grams(rows.column(0)), return_counts=True))
+            keys, *more = grams(rows.column(0))
+            held.append(_summed(keys, np.ones(len(keys), dtype=np.int64), *more))
             waiting += len(held[-1][0])
             if waiting > HELD:
                 done = out()
@@ -64,25 +73,31 @@ def _counted(texts: DataFrame, grams) -> DataFrame:
         if held:
             yield out()
 
-    return texts.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    names = ["gram", "n", "context", "suffix"]
+    return (texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in names)).groupBy("gram")
+            .agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix")))
 
 
 @dataclass
 class SuffixTree:
-    """Kept contexts by depth and what follows them; everything else follows the next shorter context.
+    """What every task holds of the tree; the folder ``table`` has all of it.
 
-    Words of the tree have small numbers (1 and up, 0 for all others). Contexts and followers are
-    packed 16 bits a word. ``root`` holds the frequent words and their counts.
+    The score of a word is the sum of its score without context and of a value for each longer
+    context: one if the context is kept, and another one if it is also known to be followed by the
+    word. So each value can be looked up by itself, in ``keys`` or by a join. ``words`` are the
+    frequent words with their ``counts``; ``bits`` tells of most runs that they have no value.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    numbers: np.ndarray
     total: int
     distinct: int
     discount: float
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    followers: list[tuple[np.ndarray, np.ndarray]]
+    depth: int
+    bits: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
+    table: str
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places in ``words``, or -1."""
@@ -95,23 +110,22 @@ class SuffixTree:
         unseen = max(self.discount * self.distinct, EXTRA)
         return np.log10(np.where(counts > 0, np.maximum(counts - self.discount, 1e-9), unseen) / (self.total + unseen - self.discount * self.distinct))
 
-    def score(self, numbers: np.ndarray, first: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token given those before it, from its number and its root log."""
-        out, open_ = root.copy(), np.ones(len(numbers), dtype=bool)
-        back = np.zeros(len(numbers))
-        for depth in range(len(self.contexts), 0, -1):
-            context = contexts_before(numbers, first, depth)
-            at = _find(self.contexts[depth - 1][0], context)
-            at[~open_ | (context == 0)] = -1
-            kept = np.flatnonzero(at >= 0)
-            gram = (context[kept] << np.uint64(16)) | numbers[kept].astype(np.uint64)
-            next_ = _find(self.followers[depth - 1][0], gram)
-            hit = (next_ >= 0) & (numbers[kept] > 0)
-            out[kept[hit]] = back[kept[hit]] + self.followers[depth - 1][1][next_[hit]]
-            open_[kept[hit]] = False
-            back[kept[~hit]] += self.contexts[depth - 1][1][at[kept[~hit]]]
-        out[open_] += back[open_]
-        return out
+    def gains(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What contexts add to each token's score, and the tokens and keys whose values only the table can have."""
+        gain, where, open_ = np.zeros(len(tokens)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for depth in range(1, self.depth + 1):
+            context, whole = runs_before(tokens, first, depth)
+            at = np.flatnonzero(whole)
+            at = at[_passes(self.bits, _as_context(context[at]))]
+            gram = _longer(context[at], tokens[at])
+            known = _passes(self.bits, gram)
+            for place, key in ((at, _as_context(context[at])), (at[known], gram[known])):
+                found = _find(self.keys, key)
+                held = found >= 0
+                gain[place[held]] += self.values[found[held]]
+                where.append(place[~held])
+                open_.append(key[~held])
+        return gain, np.concatenate(where), np.concatenate(open_)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -121,108 +135,125 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def contexts_before(numbers: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
-    """The ``depth`` words before each token, packed; 0 where one is missing or not in the tree.
+def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words with one more word at the end; a run of one word is that word's hash."""
+    return mixed(run * np.uint64(3) + word)
+
+
+def _as_context(run: np.ndarray) -> np.ndarray:
+    """Keys of runs as contexts, apart from their keys as a context with a follower."""
+    return run ^ np.uint64(0x9E3779B97F4A7C15)
+
 
-    The word before a text's first is the end token (number 1), as if another text had ended.
+def runs_before(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``depth`` words before each token, and whether there are so many.
+
+    The word before a text's first is the end token, as if another text had ended.
     """
-    out, whole = np.zeros(len(numbers), dtype=np.uint64), np.ones(len(numbers), dtype=bool)
-    place = np.arange(len(numbers)) - np.repeat(first[:-1], np.diff(first))
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    out = np.zeros(len(tokens), dtype=np.uint64)
     for back in range(depth, 0, -1):
-        before = np.ones(len(numbers), dtype=np.int64)
-        before[back:] = numbers[:-back] if back < len(numbers) else numbers[:0]
-        before = np.where(place >= back, before, np.where(place == back - 1, 1, 0))
-        whole &= before > 0
-        out = (out << np.uint64(16)) | before.astype(np.uint64)
-    return np.where(whole, out, np.uint64(0))
+        before = np.full(len(tokens), END)
+        before[back:] = tokens[:-back]
+        before = np.where(place >= back, before, END)
+        out = before if back == depth else _longer(out, before)
+    return out, place >= depth - 1
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the first bits of every key in the column gram; its size does not depend on their number."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER}) & 63 as int))")
+    rows = keys.groupBy(F.shiftrightunsigned("gram", 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << FILTER - 6, dtype=np.uint64)
+    bits[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - FILTER)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
 
 
 def count_words(texts: DataFrame, folder: str) -> DataFrame:
     """Every word (and the end token) of the corpus with its count; written to ``folder`` once."""
-    _counted(texts, lambda t: _tokens(t)[0]).write.parquet(folder)
+    _counted(texts, lambda t: (_tokens(t)[0],) * 3).select("gram", "n").write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
+def _held(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns as arrays, ascending by the key as an unsigned number."""
+    rows = rows.select(key, value).toPandas()
+    keys = rows[key].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows[value].to_numpy()[order]
+
+
 def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: float = 0.05) -> SuffixTree:
     """Learn the tree from the corpus ``texts`` (one text column) and its word ``counts``.
 
-    A context of up to ``depth`` words is kept if it has a share of CONTEXT of all tokens and its
-    followers diverge from those of its suffix by ``divergence`` nats a token. Each depth is one
-    pass that counts only followers of contexts that are frequent themselves, which loses none.
+    A context of up to ``depth`` words is kept if its followers diverge from those of its suffix by
+    ``divergence`` nats a token; only what occurs LEAST times counts as a follower. The tree is a
+    written table that grows with the corpus. Each depth is one pass that counts only runs whose
+    parts are as frequent themselves, which loses none.
     """
+    spark = texts.sparkSession
+    folder = run_dir(spark, "suffix-tree")
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    frequent = counts.filter(F.col("n") >= max(1.0, FREQUENT * total)).toPandas().sort_values("gram")
-    hashes = frequent["gram"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, n = hashes[order], frequent["n"].to_numpy(dtype=np.int64)[order]
-    least = max(2.0, CONTEXT * total)
-    numbers = np.zeros(len(n), dtype=np.int64)
-    rank = sorted(np.flatnonzero((n >= least) | (hashes == END)), key=lambda i: (hashes[i] != END, -n[i], hashes[i]))
-    numbers[rank] = np.arange(1, len(rank) + 1)
-    tree = SuffixTree(hashes, n, numbers, total, distinct, once / (once + 2 * twice) if once and twice else 0.5, [], [])
-    by_number = np.concatenate([[0.0], tree.root_logs(n[rank])])
-    frequency = dict(enumerate(n[rank].tolist(), 1))
-    spark = texts.sparkSession
+    often = F.col("n") >= max(1.0, FREQUENT * total)
+    hashes, n = _held(counts.filter(often), "gram", "n")
+    none = np.zeros(0)
+    tree = SuffixTree(hashes, n, total, distinct, once / (once + 2 * twice) if once and twice else 0.5, depth,
+                      none, none.astype(np.uint64), none, f"{folder}/values")
+    unseen = max(tree.discount * distinct, EXTRA)
+    # Runs of one length with their count and the log10 probability of their last word after the others.
+    runs = counts.filter(F.col("n") >= LEAST).select(
+        "gram", "n", F.log10((F.col("n") - tree.discount) / (total + unseen - tree.discount * distinct)).alias("log"))
     for level in range(1, depth + 1):
-        shared = spark.sparkContext.broadcast((tree, np.array(sorted(frequency), dtype=np.uint64)))
+        shared = spark.sparkContext.broadcast(_filter(runs))
 
-        def grams(t: pa.Array, shared=shared, level=level) -> np.ndarray:
-            tree, known = shared.value
+        def grams(t: pa.Array, shared=shared, level=level) -> tuple[np.ndarray, ...]:
             tokens, first = _tokens(t)
-            at = tree.find(tokens)
-            numbers = np.where(at >= 0, tree.numbers[at] if len(tree.numbers) else 0, 0)
-            context = contexts_before(numbers, first, level)
-            use = (context > 0) & (numbers > 0) & (_find(known, context) >= 0)
-            return (context[use] << np.uint64(16)) | numbers[use].astype(np.uint64)
-
-        rows = _counted(texts, grams).filter(F.col("n") >= least).toPandas() if frequency else None
-        if rows is None or rows.empty:
-            break
-        gram = rows["gram"].to_numpy(dtype=np.int64).view(np.uint64)
-        order = np.argsort(gram)
-        gram, n = gram[order], rows["n"].to_numpy(dtype=float)[order]
-        _keep(tree, gram, n, frequency, by_number, divergence)
-        frequency = dict(zip(gram.tolist(), n.astype(int).tolist(), strict=True))
+            context, whole = runs_before(tokens, first, level)
+            suffix = _longer(runs_before(tokens, first, level - 1)[0], tokens) if level > 1 else tokens
+            use = np.flatnonzero(whole)
+            use = use[_passes(shared.value, context[use])]
+            use = use[_passes(shared.value, suffix[use])]
+            return _longer(context[use], tokens[use]), context[use], suffix[use]
+
+        _counted(texts, grams).filter(F.col("n") >= LEAST).write.parquet(f"{folder}/counted-{level}")
+        found = _judged(spark.read.parquet(f"{folder}/counted-{level}"), runs, tree.discount, divergence)
+        found.write.parquet(f"{folder}/runs-{level}")
+        runs = spark.read.parquet(f"{folder}/runs-{level}")
+        kept = runs.filter("kept")
+        contexts = kept.groupBy("context").agg(F.max("seen").alias("n"), F.max("back").alias("value"))
+        mark = int(_as_context(np.zeros(1, np.uint64)).view(np.int64)[0])
+        (contexts.select(F.col("context").bitwiseXOR(F.lit(mark)).alias("gram"), "n", "value")
+         .unionByName(kept.select("gram", "n", (F.col("log") - F.col("shorter") - F.col("back")).alias("value")))
+         .write.mode("append").parquet(tree.table))
+    values = spark.read.parquet(tree.table)
+    tree.bits = _filter(values)
+    tree.keys, tree.values = _held(values.filter(often), "gram", "value")
     return tree
 
 
-def _keep(tree: SuffixTree, gram: np.ndarray, n: np.ndarray, frequency: dict[int, int], root: np.ndarray, divergence: float) -> None:
-    """Add the contexts of one depth that pass the divergence test, with their followers."""
-    depth = len(tree.contexts) + 1
-    context, last = gram >> np.uint64(16), (gram & np.uint64(0xFFFF)).astype(np.int64)
-    keys, start = np.unique(context, return_index=True)
-    seen = np.array([frequency[int(c)] for c in keys], dtype=float).repeat(np.diff(np.append(start, len(gram))))
-    chance = (n - tree.discount) / np.maximum(seen, n)
-    shorter = np.empty(len(gram))
-    for i in range(len(gram)):  # at most 1 / CONTEXT rows
-        before = [(int(context[i]) >> 16 * k) & 0xFFFF for k in range(depth - 2, -1, -1)]
-        line = np.array([*before, last[i]], dtype=np.int64)
-        shorter[i] = _after(tree, line, root)
-    gain = np.add.reduceat(chance * (np.log(chance) - shorter * np.log(10)), start)
-    rest = 1 - np.add.reduceat(chance, start)
-    left = 1 - np.add.reduceat(10**shorter, start)
-    gain += np.maximum(rest, 1e-12) * np.log(np.maximum(rest, 1e-12) / np.maximum(left, 1e-12))
-    kept = (gain >= divergence) & (rest > 0) & (left > 0)
-    of = np.isin(context, keys[kept])
-    tree.contexts.append((keys[kept], np.log10(rest[kept] / left[kept])))
-    tree.followers.append((gram[of], np.log10(chance[of])))
-
-
-def _after(tree: SuffixTree, line: np.ndarray, root: np.ndarray) -> float:
-    """Log10 probability of the last word of ``line`` after exactly the words before it."""
-    back = 0.0
-    for depth in range(min(len(tree.contexts), len(line) - 1), 0, -1):
-        context = 0
-        for word in line[-1 - depth:-1]:
-            context = context << 16 | int(word)
-        at = _find(tree.contexts[depth - 1][0], np.array([context], dtype=np.uint64))[0]
-        if at >= 0:
-            next_ = _find(tree.followers[depth - 1][0], np.array([context << 16 | int(line[-1])], dtype=np.uint64))[0]
-            if next_ >= 0:
-                return back + tree.followers[depth - 1][1][next_]
-            back += tree.contexts[depth - 1][1][at]
-    return back + root[line[-1]]
+def _judged(counted: DataFrame, runs: DataFrame, discount: float, divergence: float) -> DataFrame:
+    """The counted runs with what their last word's probability is, and whether their context is kept.
+
+    ``runs`` are those with a word less: the contexts, and the suffixes with the probabilities that
+    hold without the context's first word.
+    """
+    each = (counted.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("seen")), "context")
+            .join(runs.select(F.col("gram").alias("suffix"), F.col("log").alias("shorter")), "suffix")
+            .withColumn("chance", (F.col("n") - discount) / F.greatest("seen", "n")))
+    judged = (each.groupBy("context").agg(
+        F.sum(F.col("chance") * (F.log("chance") - F.col("shorter") * math.log(10))).alias("gain"),
+        (1 - F.sum("chance")).alias("rest"), (1 - F.sum(F.pow(F.lit(10.0), "shorter"))).alias("left"))
+        .withColumn("gain", F.col("gain") + F.greatest("rest", F.lit(1e-12)) * F.log(F.greatest("rest", F.lit(1e-12)) / F.greatest("left", F.lit(1e-12))))
+        .select("context", ((F.col("gain") >= divergence) & (F.col("rest") > 0) & (F.col("left") > 0)).alias("kept"),
+                F.when((F.col("rest") > 0) & (F.col("left") > 0), F.log10(F.col("rest") / F.col("left"))).alias("back")))
+    return each.join(judged, "context").select(
+        "gram", "n", "context", "seen", "shorter", "kept", "back", F.when(F.col("kept"), F.log10("chance")).otherwise(F.col("shorter")).alias("log"))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,8 +261,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
 
     ``score`` is the tree's log10 probability of the text's words and its end; ``base_score`` the
     same without contexts, from counts with EXTRA added. All words that the corpus does not have
-    count as one. Frequent words are scored where the text is; the others are looked up in
-    ``counts`` by a join, so that no task holds the vocabulary.
+    count as one. Frequent words and runs are scored where the text is; the others are looked up in
+    ``counts`` and the tree's table by joins, so that no task holds the vocabulary or the tree.
 
     Null and empty texts have one token, the end. Rows that repeat a key are scored one by one.
     Other columns are ignored.
@@ -245,23 +276,23 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
         norm = tree.total + EXTRA * (tree.distinct + 1)
         base = np.log10((np.append(tree.counts, 0) + EXTRA) / norm)
         root = np.append(tree.root_logs(tree.counts), 0)  # a rare word's own share follows from the join
-        number = np.append(tree.numbers, 0)
         for rows in slices(batches):
             tokens, first = _tokens(rows.column(1))
             at = tree.find(tokens)
             known = at >= 0
-            score = tree.score(number[at], first, root[at])
+            gain, where, runs = tree.gains(tokens, first)
+            order = np.argsort(where, kind="stable")
             rare = np.flatnonzero(~known)
-            ends = np.searchsorted(rare, first).astype(np.int32)
-            sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), np.where(known, base[at], 0), score)]
+            sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), np.where(known, base[at], 0), root[at] + gain)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(np.diff(first)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))], names)
+                 *(pa.ListArray.from_arrays(pa.array(np.searchsorted(place, first).astype(np.int32)), pa.array(found.view(np.int64)))
+                   for place, found in ((rare, tokens[rare]), (where[order], runs[order])))], names)
 
-    names = ["key", "n_tokens", "n_known", "base", "score", "rare"]
+    names = ["key", "n_tokens", "n_known", "base", "score", "rare", "runs"]
     kind = dict(docs.dtypes)[key]
     (docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-     .mapInArrow(run, f"key {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>")
+     .mapInArrow(run, f"key {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>, runs array<bigint>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts"))
     parts = spark.read.parquet(f"{folder}/parts")
     n = F.coalesce("n", F.lit(0))
@@ -270,8 +301,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
     of_base = F.log10((n + EXTRA) / (tree.total + EXTRA * (tree.distinct + 1)))
     rare = (parts.select("row", F.explode("rare").alias("gram")).join(counts, "gram", "left")
             .groupBy("row").agg(F.count("n").alias("more"), F.sum(of_base).alias("more_base"), F.sum(of_root).alias("more_score")))
+    runs = (parts.select("row", F.explode("runs").alias("gram")).join(spark.read.parquet(tree.table), "gram")
+            .groupBy("row").agg(F.sum("value").alias("gain")))
     zero = F.lit(0)
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("rare", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
         (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
+        (F.col("score") + F.coalesce("more_score", zero) + F.coalesce("gain", zero)).alias("score"))

@@ -38,18 +38,18 @@ def test_what_can_follow_a_context_sums_to_one(spark):
     texts = spark.createDataFrame([(line,), (line[:900],)], "text string")
     counts = language_model.count_words(texts, tempfile.mkdtemp() + "/counts")
     tree = language_model.grow_tree(texts, counts)
-    assert len(tree.contexts) >= 2 and len(tree.contexts[1][0])
+    a_b = language_model.runs_before(np.append(words(pa.array(["a b"]))[0], language_model.END), np.array([0, 3]), 2)[0][-1:]
+    assert language_model._as_context(a_b)[0] in tree.keys
     names = words(pa.array(["a b c x y q"]))[0]
     every = np.append(names, language_model.END)
 
     def after(*context):
         logs = []
-        for word in every:
-            at = tree.find(np.array([*context, word], dtype=np.uint64))
-            logs.append(tree.score(tree.numbers[at], np.array([0, len(at)]), tree.root_logs(tree.counts[at]))[-1])
-        unknown = np.append(tree.find(np.array(context, dtype=np.uint64)), -1)
-        root = np.append(tree.root_logs(tree.counts[unknown[:-1]]), tree.root_logs(np.zeros(1)))
-        logs.append(tree.score(np.append(tree.numbers[unknown[:-1]], 0), np.array([0, len(unknown)]), root)[-1])
+        for word in [*every, np.uint64(7)]:  # the last one is unknown
+            tokens = np.array([*context, word], dtype=np.uint64)
+            gain, _, left = tree.gains(tokens, np.array([0, len(tokens)]))
+            assert not len(left)
+            logs.append(gain[-1] + tree.root_logs(np.append(tree.counts, 0)[tree.find(tokens)])[-1])
         return 10 ** np.array(logs)
 
     a, b, c, x, y, _ = names
@@ -58,6 +58,22 @@ def test_what_can_follow_a_context_sums_to_one(spark):
     assert after(c, a, b)[2] > 0.9 and after(c, x, b)[4] > 0.9
 
 
+def test_contexts_stay_known_in_a_large_corpus(spark, monkeypatch):
+    # Made-up text: "seven" follows "rare" 40 times, among a million other words.
+    texts = spark.createDataFrame([("w v " * 5000,)] * 100 + [("rare seven w seven v",)] * 40, "text string")
+    docs = spark.createDataFrame([(1, "w rare seven v"), (2, "rare w"), (3, None)], "doc_id long, text string")
+    counts = language_model.count_words(texts, tempfile.mkdtemp() + "/counts")
+    scores = []
+    for share in (language_model.FREQUENT, 0.01):  # held by the tasks, or looked up in the table
+        monkeypatch.setattr(language_model, "FREQUENT", share)
+        tree = language_model.grow_tree(texts, counts)
+        scores.append({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, tree, counts).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+    row = spark.createDataFrame([(1, "rare seven"), (2, "rare")], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(row, tree, counts).collect()}
+    assert got[1] - got[2] > -1  # without the context, "seven" alone costs more than 4
+
+
 def test_quality_of_held_out_texts(spark):
     # Made-up good and bad texts: sentences against shouting, symbols and repeated words.
     rng = random.Random(4)
