@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that one example covers; a longer conversation gives several examples.
+#: Turn numbers that one part of an example covers; a longer conversation has several parts.
 BLOCK = 256
 
 
@@ -18,9 +18,28 @@ def _segment(turn: Column, speaker: Column, system: str) -> Column:
         F.concat(turn["text"], F.lit("<|end|>\n")).alias("body"), mine.alias("train"))
 
 
-def _spans(segments: Column) -> Column:
-    """Character ranges of the trained bodies in the joined text, from the segments' lengths."""
-    empty = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"))
+def _starts(blocks: DataFrame, system: str) -> DataFrame:
+    """For every block, all speakers of the conversation and where the block starts in their dialogue.
+
+    A dialogue is as long as one without an assistant but for the role names of the speaker's turns.
+    """
+    as_user = F.transform("said", lambda t: _segment(t, F.lit(None).cast("string"), system))
+    length = F.aggregate(as_user, F.lit(0).cast("bigint"), lambda n, s: n + F.length(s["head"]) + F.length(s["body"]))
+    earlier = Window.partitionBy("conversation", "speaker").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.select("conversation", "block", length.alias("length"))
+    own = (blocks.select("conversation", "block", F.explode(F.transform("said", lambda t: t["speaker"])).alias("speaker"))
+           .filter(F.col("speaker") != system).groupBy("conversation", "block", "speaker").agg(F.count("*").alias("own")))
+    shorter = F.length(F.concat(F.lit("user name="), "speaker")) - len("assistant")
+    return (sizes.join(own.select("conversation", "speaker").distinct(), "conversation")
+            .join(own, ["conversation", "block", "speaker"], "left")
+            .withColumn("size", F.col("length") - shorter * F.coalesce("own", F.lit(0)))
+            .withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+            .groupBy("conversation", "block").agg(F.collect_list(F.struct("speaker", "start")).alias("speakers")))
+
+
+def _spans(segments: Column, start: Column) -> Column:
+    """Character ranges of the trained bodies in the dialogue, from the segments' lengths."""
+    empty = F.struct(start.alias("at"), F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"))
 
     def add(so_far: Column, s: Column) -> Column:
         start = so_far["at"] + F.length(s["head"])
@@ -33,13 +52,16 @@ def _spans(segments: Column) -> Column:
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
                         text: str = "text", system: str = "system") -> DataFrame:
-    """One row per conversation, block and speaker: the dialogue with that speaker as assistant.
+    """The whole dialogue once for each speaker, with that speaker as assistant.
+
+    Columns: conversation, block, speaker, start, text, train (character ranges, end exclusive, of
+    what the assistant says with its end mark), turns and trained_turns. The others appear as users
+    with their names; the ``system`` speaker keeps its role and gets no example. Turns come in the
+    order of turn, speaker and text.
 
-    Columns: conversation, block, speaker, text, train (character ranges, end exclusive, of what
-    the assistant says with its end mark), turns and trained_turns. The others appear as users with
-    their names; the ``system`` speaker keeps its role and gets no example. Turns come in the order
-    of turn, speaker and text. A block holds 256 turn numbers, so that a conversation of any length
-    is spread over tasks; a block in which a speaker says nothing has no example for that speaker.
+    A block holds 256 turn numbers, so that a conversation of any length is spread over tasks. Every
+    speaker has all blocks, also those without a turn of theirs; their texts in the order of block
+    make up the dialogue. ``start`` and ``train`` count characters from the dialogue's beginning.
 
     Null speakers are called "unknown", null texts are empty, null turn numbers come first in block
     0, and rows without a conversation form one. Repeated rows count once. Marks that occur inside
@@ -47,14 +69,13 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     """
     said = F.struct(F.col(turn).alias("turn"), F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
                     F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"))
-    blocks = (turns.select(F.col(conversation).alias("conversation"), said.alias("said"),
+    blocks = (turns.select(F.struct(F.col(conversation).alias("id")).alias("conversation"), said.alias("said"),
                            F.coalesce(F.expr(f"`{turn}` div {BLOCK}"), F.lit(0)).alias("block"))
               .groupBy("conversation", "block").agg(F.array_sort(F.collect_set("said")).alias("said")))
-    speakers = F.array_remove(F.array_distinct(F.transform("said", lambda t: t["speaker"])), system)
-    return (blocks.select("*", F.explode(speakers).alias("speaker"))
-            .select("conversation", "block", "speaker",
-                    F.transform("said", lambda t: _segment(t, F.col("speaker"), system)).alias("segments"))
-            .select(F.col("conversation").alias(conversation), "block", "speaker",
+    return (blocks.join(_starts(blocks, system), ["conversation", "block"]).select("*", F.explode("speakers").alias("as"))
+            .select("conversation", "block", "as.speaker", "as.start",
+                    F.transform("said", lambda t: _segment(t, F.col("as.speaker"), system)).alias("segments"))
+            .select(F.col("conversation.id").alias(conversation), "block", "speaker", "start",
                     F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"])), "").alias("text"),
-                    _spans(F.col("segments")).alias("train"), F.size("segments").alias("turns"),
+                    _spans(F.col("segments"), F.col("start")).alias("train"), F.size("segments").alias("turns"),
                     F.size(F.filter("segments", lambda s: s["train"])).alias("trained_turns")))

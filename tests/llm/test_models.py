@@ -132,3 +132,17 @@ def test_every_speaker_is_the_assistant_once(spark):
                            "<|start|>user name=unknown\n<|end|>\n<|start|>assistant\nBye<|end|>\n")
     assert [ann["text"][s["start"]:s["end"]] for s in ann["train"]] == ["Hi < |end|><|end|>\n", "Bye<|end|>\n"]
     assert (ann["turns"], ann["trained_turns"]) == (5, 2)
+
+
+def test_parts_of_a_long_conversation_join_to_the_whole(spark):
+    # Made-up turns: "cy" speaks only at the start, and the conversation has no id.
+    turns = [(None, i, "system" if i == 0 else "cy" if i == 1 else ("ann", "bob")[i % 2], f"turn {i}") for i in range(700)]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r["speaker"], r["block"]) for r in rows) == [(s, b) for s in ("ann", "bob", "cy") for b in range(3)]
+    for me in ("ann", "bob", "cy"):
+        parts = sorted((r for r in rows if r["speaker"] == me), key=lambda r: r["block"])
+        whole = "".join(r["text"] for r in parts)
+        role = {"system": "system", me: "assistant"}
+        assert whole == "".join(f"<|start|>{role.get(who, f'user name={who}')}\n{text}<|end|>\n" for _, _, who, text in turns)
+        assert [whole[r["start"]:][:len(r["text"])] for r in parts] == [r["text"] for r in parts]
+        assert [whole[s["start"]:s["end"]] for r in parts for s in r["train"]] == [f"{t}<|end|>\n" for _, _, who, t in turns if who == me]
