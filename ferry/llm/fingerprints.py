@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from ferry.llm.batches import mixed, shingles, slices, text_or_empty, words
 
 #: Bits of a fingerprint, kept as hexadecimal text.
 BITS = 128
+#: Bits within which near copies are searched. Of 15,000 edited texts that had four fifths of their
+#: five-word runs in common with the original, 99.9% were as near; half of them were 10 bits away.
+RADIUS = 23
 
 
 def simhash(texts: pa.Array, sizes: tuple[int, ...] = (1, 3)) -> np.ndarray:
@@ -60,32 +64,43 @@ def _halves(fingerprint: str) -> list[Column]:
     return [F.conv(F.substring(fingerprint, 1 + 16 * i, 16), 16, -10).cast("bigint") for i in range(2)]
 
 
-def near_fingerprints(prints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(prints: DataFrame, queries: DataFrame, radius: int = RADIUS, key: str = "doc_id") -> DataFrame:
     """For every fingerprint of ``queries``, all fingerprints of ``prints`` within ``radius`` bits.
 
-    Columns: query, fingerprint, distance and rows (of ``prints`` that have it). With the bits cut
-    into radius + 1 blocks, fingerprints within the radius agree in one block at least. One table
-    per block has that block as its key in front; a pair counts in the first table where it meets.
-    Equal fingerprints are one entry, so copies cost nothing.
+    Columns: query, fingerprint, distance, first (the smallest key of ``prints`` that has it) and
+    rows (how many have it). The bits are cut into blocks, and there is one table per block with
+    that block as its key. Of fingerprints within the radius, one block at least differs by no more
+    than its share of the radius, so each query asks for its blocks and all that are so near to
+    them. That leaves none out. A pair counts in the first table where it meets. Equal fingerprints
+    are one entry, so copies cost nothing.
     """
-    width = BITS // 4 // (radius + 1)
-    blocks = [F.substring("fingerprint", 1 + width * i, width if i < radius else BITS) for i in range(radius + 1)]
+    count = 2 if radius < 2 else 4 if radius < 4 else 8
+    width, spare = BITS // count, radius // count
+    changes = [sum(1 << bit for bit in bits) for n in range(spare + 1) for bits in combinations(range(width), n)]
+
+    def blocks(high: Column, low: Column) -> list[Column]:
+        return [half if width == 64 else F.shiftrightunsigned(half, at).bitwiseAND(F.lit((1 << width) - 1))
+                for half in (high, low) for at in range(0, 64, width)]
 
     def tables(df: DataFrame, name: str, *more: str) -> DataFrame:
         high, low = _halves("fingerprint")
-        return df.select(F.col("fingerprint").alias(name), high.alias(f"{name}_high"), low.alias(f"{name}_low"),
-                         F.array(*blocks).alias(f"{name}_blocks"), *more).select(
-            "*", F.posexplode(f"{name}_blocks").alias(f"{name}_table", f"{name}_block"))
-
-    there = tables(prints.groupBy("fingerprint").agg(F.count("*").alias("rows")), "near", "rows")
-    asked = tables(queries.select("fingerprint").distinct(), "query")
-    distance = (F.bit_count(F.col("query_high").bitwiseXOR(F.col("near_high")))
-                + F.bit_count(F.col("query_low").bitwiseXOR(F.col("near_low"))))
-    met = reduce(lambda a, b: a | b, [(F.col("query_table") > i) & (F.get("query_blocks", F.lit(i)) == F.get("near_blocks", F.lit(i)))
-                                      for i in range(radius)], F.lit(False))
-    return asked.join(there, (F.col("query_table") == F.col("near_table")) & (F.col("query_block") == F.col("near_block"))
+        return (df.select(high.alias(f"{name}_high"), low.alias(f"{name}_low"), *more)
+                .select("*", F.posexplode(F.array(*blocks(F.col(f"{name}_high"), F.col(f"{name}_low")))).alias("table", "block")))
+
+    def text(name: str) -> Column:
+        return F.lower(F.concat(*[F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in ("high", "low")]))
+
+    there = tables(prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("rows")), "near", "first", "rows")
+    asked = (tables(queries.select("fingerprint").distinct(), "query")
+             .select("query_high", "query_low", F.col("table").alias("query_table"), "block", F.explode(F.lit(changes).cast("array<bigint>")).alias("change"))
+             .select("query_high", "query_low", "query_table", F.col("block").bitwiseXOR(F.col("change")).alias("query_block")))
+    high, low = (F.col(f"query_{half}").bitwiseXOR(F.col(f"near_{half}")) for half in ("high", "low"))
+    distance = F.bit_count(high) + F.bit_count(low)
+    met = reduce(lambda a, b: a | b, [(F.col("query_table") > i) & (F.bit_count(differing) <= spare)
+                                      for i, differing in enumerate(blocks(high, low)[:-1])])
+    return asked.join(there, (F.col("query_table") == F.col("table")) & (F.col("query_block") == F.col("block"))
                       & (distance <= radius) & ~met).select(
-        "query", F.col("near").alias("fingerprint"), distance.alias("distance"), "rows")
+        text("query").alias("query"), text("near").alias("fingerprint"), distance.alias("distance"), "first", "rows")
 
 
 def edited_neighbours(docs: DataFrame, partitions: int, key: str = "doc_id", text: str = "text") -> DataFrame:

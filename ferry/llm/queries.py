@@ -56,7 +56,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, how an edit changes them, and near matches of every fiftieth key.
 
     ``near_rows`` is, for documents whose key is divisible by 50, how many other documents have a
-    fingerprint within 3 bits; it is null for the rest.
+    fingerprint within 23 bits; it is null for the rest.
     """
     prepare(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

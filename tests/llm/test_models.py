@@ -104,23 +104,36 @@ def test_fingerprints_of_edited_texts_and_neighbours(odd_docs, odd_texts):
         assert rows[i]["near_next"] == fingerprints.likeness(prints[i:i + 1], prints[after:after + 1])[0]
 
 
-def test_all_fingerprints_within_the_radius_are_found(spark):
+@pytest.mark.parametrize(("radius", "flips"), [(3, 6), (fingerprints.RADIUS, 18)])
+def test_all_fingerprints_within_the_radius_are_found(spark, radius, flips):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 256, (12, 16), dtype=np.uint8)
     near = np.repeat(base, 12, axis=0)
     for row in near:
-        for bit in rng.integers(0, 128, rng.integers(0, 6)):
+        for bit in rng.integers(0, 128, rng.integers(0, flips)):
             row[bit // 8] ^= 1 << (bit % 8)
     prints = spark.createDataFrame([(i, r.tobytes().hex()) for i, r in enumerate(near)], "doc_id long, fingerprint string")
-    got = {(r["query"], r["fingerprint"]): (r["distance"], r["rows"]) for r in fingerprints.near_fingerprints(prints, prints.filter("doc_id % 5 = 0")).collect()}
+    got = {(r["query"], r["fingerprint"]): (r["distance"], r["rows"]) for r in fingerprints.near_fingerprints(prints, prints.filter("doc_id % 5 = 0"), radius).collect()}
     wanted = {}
     for a in near[::5]:
         for b in near:
-            if (d := int(np.bitwise_count(a ^ b).sum())) <= 3:
+            if (d := int(np.bitwise_count(a ^ b).sum())) <= radius:
                 wanted[a.tobytes().hex(), b.tobytes().hex()] = (d, int((near == b).all(axis=1).sum()))
     assert got == wanted
 
 
+def test_edited_copies_are_found(spark):
+    # Made-up texts, each with a copy in which one word in fifty is another.
+    rng = random.Random(6)
+    texts = [[f"{rng.choice('abcdefgh')}{int(rng.paretovariate(0.6)) % 5000}" for _ in range(200)] for _ in range(30)]
+    copies = [[f"new{i}" if i % 50 == 7 else w for i, w in enumerate(t)] for t in texts]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + copies)], "doc_id long, text string")
+    prints = fingerprints.fingerprint(docs)
+    found = fingerprints.near_fingerprints(prints, prints.filter("doc_id < 30")).withColumnRenamed("first", "other")
+    pairs = {(r["doc_id"], r["other"]) for r in found.join(prints, found["query"] == prints["fingerprint"]).collect()}
+    assert {(i, i + 30) for i in range(30)} <= pairs
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three speakers, with a null name, a null text and a repeated row.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, None, None), (1, 4, "ann", "Bye"), (2, 0, "system", "x")]
