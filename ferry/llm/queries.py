@@ -55,8 +55,10 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, how an edit changes them, and near matches of every fiftieth key.
 
-    ``near_rows`` is, for documents whose key is divisible by 50, how many other documents have a
-    fingerprint within 23 bits; it is null for the rest.
+    For documents whose key is divisible by 50, ``near_rows`` is how many other documents have a
+    fingerprint within 23 bits, and ``near`` lists these fingerprints, nearest first, each with its
+    distance, smallest doc_id and number of documents. The document's own fingerprint is listed if
+    others have it too. Both columns are null for the rest.
     """
     prepare(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -64,11 +66,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     fingerprints.edited_neighbours(read_documents(spark, data_dir), partitions).write.parquet(folder)
     prints = spark.read.parquet(folder)
     asked = F.col("doc_id") % ASKED == 0
-    near = (fingerprints.near_fingerprints(prints, prints.filter(asked)).groupBy(F.col("query").alias("fingerprint"))
-            .agg((F.sum("rows") - 1).alias("near_rows")))
-    return (prints.join(near, "fingerprint", "left")
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
-                    F.when(asked, F.col("near_rows")).alias("near_rows")))
+    near = (fingerprints.near_fingerprints(prints, prints.filter(asked)).groupBy("query")
+            .agg((F.sum("rows") - 1).alias("near_rows"),
+                 F.array_sort(F.collect_list(F.when((F.col("distance") > 0) | (F.col("rows") > 1), F.struct(
+                     "distance", F.col("first").alias("doc_id"), "fingerprint", "rows")))).alias("near")))
+    return (prints.join(near, prints["fingerprint"] == near["query"], "left")
+            .select("doc_id", "n_chars", "edited_sha256", prints["fingerprint"], "edited_fingerprint", "near_edited", "near_next",
+                    F.when(asked, F.col("near_rows")).alias("near_rows"), F.when(asked, F.col("near")).alias("near")))
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

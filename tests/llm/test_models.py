@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ferry.llm import fingerprints, language_model, perspectives, quality
+from ferry.llm import fingerprints, language_model, perspectives, quality, queries
 from ferry.llm.batches import words
 
 
@@ -134,6 +134,18 @@ def test_edited_copies_are_found(spark):
     assert {(i, i + 30) for i in range(30)} <= pairs
 
 
+def test_near_documents_are_named(spark, scratch):
+    # Made-up texts: 7 and 9 are copies, 50 is theirs with one word changed, 100 is unlike all.
+    base = [f"w{i * i % 97}" for i in range(150)]
+    texts = {7: base, 9: base, 50: ["other", *base[1:]], 100: [f"z{i}" for i in range(90)], 0: base}
+    spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: r for r in queries.document_fingerprints(spark, scratch).collect()}
+    assert {i: r["near"] and [(m["doc_id"], m["fingerprint"], m["rows"]) for m in r["near"]] for i, r in rows.items()} == {
+        0: [(0, rows[7]["fingerprint"], 3), (50, rows[50]["fingerprint"], 1)], 7: None, 9: None,
+        50: [(0, rows[7]["fingerprint"], 3)], 100: []}
+    assert {i: r["near_rows"] for i, r in rows.items()} == {0: 3, 7: None, 9: None, 50: 3, 100: 0}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three speakers, with a null name, a null text and a repeated row.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, None, None), (1, 4, "ann", "Bye"), (2, 0, "system", "x")]
