@@ -1,7 +1,11 @@
 """Near-duplicate lines by a deletion-neighbourhood join, with built-in functions only.
 
-Two lines are near duplicates when at most one word has to be replaced, inserted or deleted. Such
-lines have a common variant among the lines themselves and the lines with one word left out.
+Two lines are near duplicates when few words have to be replaced, inserted or deleted: none if the
+shorter one has less than three words, one below 40 words, and from there on one in 20 words.
+
+Lines that are one word apart have a common variant among the lines themselves and the lines with
+one word left out. Long lines have too many variants. They are compared with the lines that share
+one of their first runs of words in an order that is the same for all lines.
 """
 
 from __future__ import annotations
@@ -12,6 +16,11 @@ from pyspark.sql import functions as F
 from ferry.llm.batches import text_or_empty
 from ferry.session import run_dir
 
+#: Words from which a line may differ in one word, and from which it may differ in one of every STEP.
+SOME, LONG, STEP = 3, 40, 20
+#: Words in a run. An edit changes no more runs than that.
+RUN = 6
+
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Key, line number and word hashes of every line that has words."""
@@ -49,25 +58,65 @@ def _variants(words: str) -> Column:
     return F.concat(whole, F.transform(F.sequence(F.lit(1), F.size(words)), without))
 
 
+def _first_runs(words: str) -> Column:
+    """Hashes of the runs of a long line that come first by hash: one more than its edits can change."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - RUN + 1), lambda i: F.xxhash64(F.slice(words, i, RUN)))
+    return F.slice(F.array_sort(F.array_distinct(runs)), F.lit(1), F.expr(f"cast({RUN} * (size({words}) div {STEP}) + 1 as int)"))
+
+
+def _parity(words: str) -> list[Column]:
+    """128 bits, each telling whether an odd number of words has that hash: an edit changes two at most."""
+    return [F.aggregate(F.filter(words, lambda w, half=half: w.bitwiseAND(F.lit(64)) == half), F.lit(0).cast("bigint"),
+                        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
+            for half in (0, 64)]
+
+
+def _long_pairs(distinct: DataFrame) -> DataFrame:
+    """Places (at, before) of long lines that may be near duplicates; no near duplicates are left out."""
+    runs = distinct.select("first", "n", "odd", F.explode("runs").alias("run"))
+    x, y = (runs.select("run", *[F.col(c).alias(f"{side}_{c}") for c in ("first", "n", "odd")]) for side in "xy")
+    edits = F.expr(f"least(x_n, y_n) div {STEP}")
+    apart = sum((F.bit_count(F.col("x_odd")[i].bitwiseXOR(F.col("y_odd")[i])) for i in range(2)), F.lit(0))
+    near = (F.col("y_first") < F.col("x_first")) & (F.abs(F.col("x_n") - F.col("y_n")) <= edits) & (apart <= 2 * edits)
+    return (x.join(y, (x["run"] == y["run"]) & near)
+            .select(F.col("x_first").alias("at"), F.col("y_first").alias("before")).distinct())
+
+
+def _edits(one: str, other: str) -> Column:
+    """Edit distance in words: each different word of the two lines becomes a character."""
+    def text(words: str, known: Column) -> Column:
+        codes = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+    # Inside a lambda, the list of different words is made once for a pair and not for each word.
+    different = F.array(F.array_distinct(F.concat(one, other)))
+    return F.transform(different, lambda known: F.levenshtein(text(one, known), text(other, known)))[0]
+
+
 def earlier_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that has an equal or near-equal line before it, by key and line number.
 
-    Columns: doc, line, first_doc, first_line (the earliest such line) and edits (0 or 1). Lines are
-    judged on the input, not on what is left after earlier decisions. A short line and a long one
-    are compared alike; lines without words are never listed. Null texts have no lines.
+    Columns: doc, line, first_doc, first_line (the earliest such line) and edits (words to change). Lines
+    are judged on the input, not on what is left after earlier decisions. Lines without words are
+    never listed. Null texts have no lines.
 
     Equal lines are one entry, however many there are. Only lines that share a half with another
     line emit their variants, and joins carry hashes, never texts.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "line-dedup")
-    (_lines(docs, key, text).select("doc", "line", *_identity("words"), _halves("words").alias("halves"))
-     .groupBy("a", "b").agg(F.min(F.struct("doc", "line")).alias("first"), F.min("halves").alias("halves"))
+    n = F.size("words")
+    (_lines(docs, key, text).select("doc", "line", *_identity("words"), n.alias("n"), F.when(n.between(SOME, LONG), _halves("words")).alias("halves"),
+                                    F.when(n >= LONG, F.array(*_parity("words"))).alias("odd"), F.when(n >= LONG, _first_runs("words")).alias("runs"))
+     .groupBy("a", "b").agg(F.min(F.struct("doc", "line")).alias("first"), *[F.min(c).alias(c) for c in ("n", "halves", "odd", "runs")])
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
+    _long_pairs(distinct).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
     halves = distinct.select("a", "b", "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low <> high")
     places = halves.join(shared, "half", "left_semi").groupBy("a", "b").agg(F.min("first").alias("first"))
+    places = places.select("first").unionByName(pairs.select(F.explode(F.array("at", "before")).alias("first")))
     places.select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line")).groupBy("doc").agg(
         F.collect_set("line").alias("lines")).write.parquet(f"{folder}/candidates")
     wanted = spark.read.parquet(f"{folder}/candidates")
@@ -76,10 +125,12 @@ def earlier_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     chosen = (rows.join(wanted, "doc").select(F.col("doc"), "lines", "text"))
     line = F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "content")
     words = F.filter(F.split("content", r"[ \t\x0B\f\r]+"), lambda w: w != "")
-    variants = (chosen.select("doc", "lines", line).filter(F.array_contains("lines", F.col("line")))
-                .select(F.struct("doc", "line").alias("at"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-                .filter(F.size("words") > 0)
-                .select("at", F.size("words").alias("n"), *_identity("words"), F.explode(_variants("words")).alias("variant"))
+    (chosen.select("doc", "lines", line).filter(F.array_contains("lines", F.col("line")))
+     .select(F.struct("doc", "line").alias("at"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+     .filter(n > 0).write.parquet(f"{folder}/lines"))
+    lines = spark.read.parquet(f"{folder}/lines")
+    variants = (lines.filter(n.between(SOME, LONG))
+                .select("at", n.alias("n"), *_identity("words"), F.explode(_variants("words")).alias("variant"))
                 .select("at", "n", "a", "b", "variant.place", "variant.hash"))
     variants.write.parquet(f"{folder}/variants")
     variants = spark.read.parquet(f"{folder}/variants")
@@ -91,13 +142,17 @@ def earlier_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     found = (variants.filter("place > 0").join(replaced, ["place", "hash", "n"]).select("a", "b", "earliest")
              .unionByName(variants.filter("place = 0").join(longer, ["hash", "n"]).select("a", "b", "earliest"))
              .unionByName(variants.filter("place > 0").join(whole, ["hash", "n"]).select("a", "b", "earliest")))
-    near = found.groupBy("a", "b").agg(F.min("earliest").alias("near"))
+    long = (pairs.join(lines, "at").join(lines.select(F.col("at").alias("before"), F.col("words").alias("others")), "before")
+            .select(*_identity("words"), F.col("before").alias("earliest"), _edits("words", "others").alias("edits"),
+                    F.expr(f"least(size(words), size(others)) div {STEP}").alias("most")).filter("edits <= most").drop("most"))
+    near = (found.withColumn("edits", F.lit(1)).unionByName(long).groupBy("a", "b")
+            .agg(F.min(F.struct("earliest", "edits")).alias("near")))
     entries = (distinct.select("a", "b", "first").join(near, ["a", "b"], "left")
-               .select("a", "b", "first", F.least("first", F.coalesce("near", "first")).alias("earliest")))
+               .select("a", "b", "first", F.least("first", F.coalesce("near.earliest", "first")).alias("earliest"), "near.edits"))
     return (_lines(docs, key, text).select("doc", "line", *_identity("words")).join(entries, ["a", "b"])
             .filter(F.struct("doc", "line") > F.col("earliest"))
             .select("doc", "line", F.col("earliest.doc").alias("first_doc"), F.col("earliest.line").alias("first_line"),
-                    F.when(F.col("earliest") == F.col("first"), 0).otherwise(1).alias("edits")))
+                    F.when(F.col("earliest") == F.col("first"), 0).otherwise(F.col("edits")).alias("edits")))
 
 
 def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -82,7 +82,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its number of lines and those that repeat an earlier line to within a word."""
+    """Every document with its number of lines and those that repeat or nearly repeat an earlier line."""
     docs = read_documents(prepare(spark), data_dir)
     dropped = line_dedup.earlier_lines(docs).groupBy("doc").agg(
         F.array_sort(F.collect_list(F.struct("line", "first_doc", "first_line", "edits"))).alias("dropped"))

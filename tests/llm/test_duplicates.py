@@ -80,7 +80,9 @@ def test_passages_of_earlier_documents_are_removed(odd_docs, odd_texts, chunk, m
 
 
 def _near(a, b):
-    """At most one word replaced, inserted or deleted."""
+    """At most one word replaced, inserted or deleted; none if a line has less than three."""
+    if min(len(a), len(b)) < 3:
+        return a == b
     if abs(len(a) - len(b)) > 1:
         return False
     k = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
@@ -107,3 +109,15 @@ def test_lines_that_repeat_an_earlier_line(spark):
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs, line_dedup.earlier_lines(docs)).collect()}
     assert left == {i: t if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in wanted) for i, t in enumerate(texts)}
     assert line_dedup.earlier_lines(docs.limit(0)).collect() == []
+
+
+def test_allowed_edits_follow_the_length_of_the_line(spark):
+    # Made-up lines: short ones that differ in a word, and long ones with changed, left out and added words.
+    forty, hundred = ([f"{c}{i}" for i in range(n)] for c, n in (("p", 40), ("q", 100)))
+    same = ["la"] * 45
+    lines = [["yes"], ["no"], ["no"], ["oh", "yes"], ["oh", "no"], ["oh", "oh", "no"], forty, ["x", *forty[1:20], "y", *forty[21:]],
+             ["x", "z", *forty[2:20], "y", *forty[21:]], ["u", "v", "w", *forty[3:]], hundred, [*hundred[2:50], "new", *hundred[50:99]],
+             hundred[5:99], same, [*same[:20], "lo", *same[:23], "li"], forty[:39], forty[1:39]]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r["doc"]: (r["first_doc"], r["edits"]) for r in line_dedup.earlier_lines(docs).collect()}
+    assert got == {2: (1, 0), 7: (6, 2), 8: (7, 1), 11: (10, 4), 12: (11, 4), 14: (13, 2), 15: (6, 1), 16: (15, 1)}
