@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, suffix_dedup
+from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, suffix_dedup, token_counts
 from ferry.llm.batches import read_documents, text_or_empty
 from ferry.session import prepare, run_dir
 
@@ -15,6 +15,8 @@ from ferry.session import prepare, run_dir
 ASKED = 50
 #: Quality scores from which a document counts as good.
 GOOD = 0.3
+#: Tokens from which a document no longer fits a training context.
+CONTEXT = 4096
 
 
 def _file(name: str, folder: str | None) -> str:
@@ -117,3 +119,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing 85 in 100 of their runs of four words."""
     return jaccard_join.similar_documents(read_documents(prepare(spark), data_dir), size=4, percent=85)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4096 tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        scores = token_counts.read_vocabulary(f.read())
+    counts = token_counts.count_tokens(read_documents(prepare(spark), data_dir), scores)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
