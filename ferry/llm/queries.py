@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, suffix_dedup, token_counts
+from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, suffix_dedup, token_counts, whitening
 from ferry.llm.batches import read_documents, text_or_empty
 from ferry.session import prepare, run_dir
 
@@ -127,3 +127,9 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         scores = token_counts.read_vocabulary(f.read())
     counts = token_counts.count_tokens(read_documents(prepare(spark), data_dir), scores)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four largest whitened components of every embedding; a deviation too large for a long is null."""
+    table = prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return whitening.whiten(table).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
