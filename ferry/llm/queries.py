@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, suffix_dedup, token_counts, whitening
+from ferry.llm import bpe, exact_dedup, fingerprints, jaccard_join, language_model, line_dedup, packing, perspectives, quality, source_terms, suffix_dedup, token_counts, whitening
 from ferry.llm.batches import read_documents, text_or_empty
 from ferry.session import prepare, run_dir
 
@@ -133,3 +133,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four largest whitened components of every embedding; a deviation too large for a long is null."""
     table = prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     return whitening.whiten(table).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return source_terms.source_divergence(read_documents(prepare(spark), data_dir))
