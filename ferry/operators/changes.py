@@ -24,10 +24,7 @@ IMAGE_COLS = image_columns()
 _IMAGE_TEXT = "struct<" + ", ".join(f"`{c.name}`: string" for c in IMAGE_COLS) + ">"
 # The envelope as text fields: any JSON value converts to text, so parsing never fails on a
 # value of an unexpected type; nested objects that are not objects leave the image null.
-ENVELOPE_SCHEMA = (
-    f"op string, before {_IMAGE_TEXT}, after {_IMAGE_TEXT}, source struct<ts_ms: string>, "
-    "_corrupt string"
-)
+ENVELOPE_SCHEMA = f"op string, before {_IMAGE_TEXT}, after {_IMAGE_TEXT}, source struct<ts_ms: string>"
 POSITION = ["topic", "partition", "offset"]
 UPSERT_OPS = ("c", "u", "r")
 OPS = UPSERT_OPS + ("d",)
@@ -101,7 +98,10 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
     of null_value, bad_json, unknown_op, missing_image, bad_value) and the raw ``text``.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    # The parser stops after the first value, whatever follows. As the first of two elements, the
+    # second a null, a record is whole only if the parser finds exactly those.
+    env = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{ENVELOPE_SCHEMA}>>",
+                      {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parse sits inside a one-element explode: a Generate node is a barrier for predicate
     # push-down, so a later filter on the derived columns (usable or not) is evaluated on the parsed
     # envelope instead of being pushed below it, where it would re-run the JSON parser once for
@@ -112,19 +112,15 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
         "offset",
         "timestamp",
         "table_name",
-        F.inline(F.array(F.struct(text.alias("text"), env.alias("env")))),
-    )
+        F.inline(F.array(F.struct(text.alias("text"), env.alias("elements")))),
+    ).withColumn("env", F.get("elements", F.lit(0)))
     op = F.col("env.op")
     is_upsert = op.isin(*UPSERT_OPS)
     raw_img = F.when(is_upsert, F.col("env.after")).when(op == "d", F.col("env.before"))
-    # The parser stops after the first value, so text after it shows only when the values are counted.
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))), F.lit(0)) == 1
-    not_object = ~one_value | F.when(
-        F.col("env._corrupt").isNotNull(), F.json_object_keys("text").isNull() | F.try_parse_json("text").isNull()
-    ).otherwise(F.lit(False))
+    whole = F.col("env").isNotNull() & (F.size("elements") == 2) & F.get("elements", F.lit(1)).isNull() & F.col("text").rlike(r"\}\s*$")
     reason = (
         F.when(F.col("text").isNull(), F.lit("null_value"))
-        .when(not_object, F.lit("bad_json"))
+        .when(~F.coalesce(whole, F.lit(False)), F.lit("bad_json"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown_op"))
         .when(raw_img.isNull() | raw_img["id"].try_cast("bigint").isNull(), F.lit("missing_image"))
         .when(_bad_value(raw_img), F.lit("bad_value"))

@@ -17,6 +17,13 @@ CASES = [
     ('{"op":"c","after":{"id":1}}', None),
     ('{"op":"c","after":{"id":1}} trailing', "bad_json"),
     ('{"op":"c","after":{"id":1}},{"op":"c"}', "bad_json"),
+    ('{"op":"c","after":{"id":1}}]', "bad_json"),
+    ('{"op":"c","after":{"id":1}}] trailing', "bad_json"),
+    ('{"op":"c","after":{"id":1}},null]', "bad_json"),
+    ('{"op":"c","after":{"id":1}}],[null', "bad_json"),
+    ('{"op":"c","after":{"id":NaN}}', "bad_json"),
+    (' {"op":"c","after":{"id":1}} \n', None),
+    ("null", "bad_json"),
     ("{'op':'c','after':{'id':1}}", "bad_json"),
     ("", "bad_json"),
     ("5", "bad_json"),
