@@ -5,7 +5,6 @@ from ferry.functions.values import (
     is_decimal_text,
     is_integer_text,
     is_iso_instant,
-    normalize_text,
     parse_instant,
     parse_money,
     parse_time_value,
@@ -17,7 +16,6 @@ __all__ = [
     "is_decimal_text",
     "is_integer_text",
     "is_iso_instant",
-    "normalize_text",
     "parse_instant",
     "parse_money",
     "parse_time_value",

@@ -71,14 +71,3 @@ def sample_hash(key: Column | str, seed: int = 42) -> Column:
     """
     text = F.concat(F.lit(f"{seed}:"), _c(key).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
-
-
-def normalize_text(value: Column | str) -> Column:
-    """Canonical text of a timestamp-like value (space -> 'T', '+00:00' -> 'Z'); others unchanged.
-
-    A value looks like a timestamp when it is at least 10 characters long, has '-' in its first
-    ten and ':' anywhere.
-    """
-    v = _c(value).cast("string")
-    looks = (F.length(v) >= 10) & F.substring(v, 1, 10).contains("-") & v.contains(":")
-    return F.when(looks, F.replace(F.replace(v, F.lit(" "), F.lit("T")), F.lit("+00:00"), F.lit("Z"))).otherwise(v)

@@ -39,16 +39,9 @@ def write_replicas(spark: SparkSession, state_path: str, out_dir: str) -> None:
 
     ``out_dir/table_name=<t>`` holds table ``t``'s present rows with typed columns (every table's
     columns are stored; those of other tables are all null and cost almost nothing in Parquet).
-    ``read_replica`` returns one table with exactly its own columns.
     """
     state = read_state(spark, state_path).filter(F.col("winner").isNotNull())
     cols = [F.col(f"winner.payload.{c.name}").alias(c.name) for c in image_columns() if c.name != "id"]
     (state.select("table_name", "id", *cols, F.col("winner.version").alias("version"),
                   F.when(F.col("winner.pos") >= 0, F.col("winner.pos")).alias("offset"))
      .write.mode("overwrite").partitionBy("table_name").parquet(out_dir))
-
-
-def read_replica(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """One replica table written by ``write_replicas``, with the table's own columns."""
-    spec = TABLES[table]
-    return spark.read.parquet(f"{out_dir}/table_name={table}").select(*spec.column_names, "version", "offset")

@@ -4,20 +4,27 @@ Keys are sparse, so ranges are derived from the data (only ranges that hold keys
 enumerated from 0 to the largest key. The ledger is an append-only table with one row per finished
 range; a range is finished if any run completed it, so a resume never depends on the highest
 finished range (ranges finish out of order).
+
+A table is copied in steps of many ranges. Each step writes its documents and then records its
+ranges, so a stop loses one step at most, and what it left unrecorded is never counted.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.operators.documents import table_documents, write_documents
 from ferry.sources import COPY_LEDGER_SCHEMA
+from ferry.sources.ranges import Database, Extracts, occupied_ranges, range_of
 from ferry.spec import AS_OF
 
 RANGE_WIDTH = 10000
+#: Ranges that one step of a copy writes and records together.
+STEP_RANGES = 10_000
 RANGE_KEYS = ["table_name", "range_lo", "range_hi"]
 
 
@@ -35,17 +42,10 @@ def key_bounds(src: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def range_of(key, width: int = RANGE_WIDTH):
-    return (key - F.pmod(key, F.lit(width))).cast("bigint")
-
-
 def key_ranges(src: dict[str, DataFrame], width: int = RANGE_WIDTH) -> DataFrame:
     """Occupied ``width``-key ranges per table, aligned to multiples of ``width``, with their rows."""
-    return _union([
-        df.groupBy(range_of(F.col("id"), width).alias("range_lo")).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(t).alias("table_name"), "range_lo", (F.col("range_lo") + width).alias("range_hi"), "rows")
-        for t, df in src.items()
-    ])
+    return _union([occupied_ranges(df, width).select(F.lit(t).alias("table_name"), "range_lo", "range_hi", "rows")
+                   for t, df in src.items()])
 
 
 def completed_ranges(ledger: DataFrame) -> DataFrame:
@@ -131,10 +131,6 @@ def copy_summary(ledger: DataFrame, src: dict[str, DataFrame], width: int = RANG
     )
 
 
-def spark_table(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("source_rows")).select(F.lit(name).alias("table_name"), "source_rows")
-
-
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger at ``path``; an empty one before the first append."""
     from ferry.session import path_exists
@@ -144,50 +140,50 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COPY_LEDGER_SCHEMA).parquet(path)
 
 
-def copy_table(spark: SparkSession, name: str, df: DataFrame, target: str, ledger_path: str, run_id: str,
-               width: int = RANGE_WIDTH, as_of=AS_OF) -> int:
-    """Copy the ranges of one table that no run finished, then append their ledger rows.
+def record_ranges(ranges: DataFrame, run_id: str, ledger_path: str) -> None:
+    """Append complete ledger rows for ranges (table_name, range_lo, range_hi, rows_copied)."""
+    ranges.select(
+        F.lit(run_id).alias("run_id"), *RANGE_KEYS, F.col("rows_copied").cast("bigint").alias("rows_copied"),
+        F.lit("complete").alias("status"), F.current_timestamp().alias("finished_at"),
+    ).write.mode("append").parquet(ledger_path)
+
+
+def copy_table(spark: SparkSession, name: str, source: Extracts | Database, target: str, ledger_path: str, run_id: str,
+               width: int = RANGE_WIDTH, as_of=AS_OF, step_ranges: int = STEP_RANGES) -> int:
+    """Copy the ranges of one table that no run finished; returns how many they were.
 
-    Three jobs: one small aggregate decides what is pending, one writes the documents, one appends
-    the ledger. Documents of one run land in their own ``run_id=`` partition and count only once
-    the run's ledger rows exist, so a run that dies between the data write and the ledger append
-    leaves no visible duplicates and is simply redone. An empty table gets one empty complete
-    range, so later runs skip it. Returns the number of ranges copied.
+    Each step of about ``step_ranges`` ranges writes its documents to a ``run_id=`` partition of its
+    own and then appends its ledger rows, with the rows that were written. Documents count only
+    once their step is recorded, so a stop between the two leaves no visible repeats and the step
+    is simply redone. An empty table gets one empty complete range, so later runs skip it.
     """
+    from ferry.session import reuse
+
     ledger = read_ledger(spark, ledger_path).filter(F.col("table_name") == name)
-    ranges = key_ranges({name: df}, width)
     done = completed_ranges(ledger).withColumn("_done", F.lit(True))
-    plan = ranges.join(done, RANGE_KEYS, "left")
+    plan = reuse(source.ranges(name, width).withColumn("table_name", F.lit(name)).join(done, RANGE_KEYS, "left"))
+    pending = plan.filter(F.col("_done").isNull()).select(*RANGE_KEYS)
     counts = plan.agg(F.count(F.lit(1)).alias("ranges"), F.count_if(F.col("_done").isNull()).alias("pending")).first()
-    empty_done = ledger.filter((F.col("status") == "complete") & (F.col("range_hi") == F.col("range_lo")))
-    if counts["ranges"] == 0:
-        if empty_done.limit(1).count():
-            return 0
-        done_rows = spark.createDataFrame(
-            [(run_id, name, 0, 0, 0, "complete")],
-            "run_id string, table_name string, range_lo bigint, range_hi bigint, rows_copied bigint, status string",
-        ).withColumn("finished_at", F.current_timestamp())
-        done_rows.write.mode("append").parquet(ledger_path)
-        return 0
+    if counts["ranges"] == 0 and ledger.filter("status = 'complete' and range_lo = range_hi").isEmpty():
+        record_ranges(spark.createDataFrame([(name, 0, 0, 0)], "table_name string, range_lo bigint, range_hi bigint, rows_copied bigint"),
+                      run_id, ledger_path)
     if counts["pending"] == 0:
-        return 0  # every range complete: skip the table
-    pending = plan.filter(F.col("_done").isNull()).drop("_done")
-    rows = df
-    if counts["pending"] < counts["ranges"]:
-        # Only some ranges are missing: keep the rows of those (the pending list is small).
-        rows = df.join(pending.select(F.col("range_lo").alias("_lo")),
-                       range_of(F.col("id"), width) == F.col("_lo"), "left_semi")
-    docs = table_documents(name, rows, as_of).withColumn("run_id", F.lit(run_id))
-    write_documents(docs, f"{target}/{name}", ["run_id"])
-    pending.select(
-        F.lit(run_id).alias("run_id"), "table_name", "range_lo", "range_hi", F.col("rows").alias("rows_copied"),
-        F.lit("complete").alias("status"), F.current_timestamp().alias("finished_at"),
-    ).write.mode("append").parquet(ledger_path)
+        return 0
+    steps = -(-counts["pending"] // step_ranges)
+    cuts = pending.agg(F.percentile_approx("range_hi", [k / steps for k in range(1, steps + 1)], 10 * steps)).first()[0]
+    for number, (low, high) in enumerate(zip([None, *sorted(set(cuts))], sorted(set(cuts)))):
+        within = F.col("range_hi") <= high if low is None else (F.col("range_hi") > low) & (F.col("range_hi") <= high)
+        part, step_id = pending.filter(within), f"{run_id}-{number}-{uuid.uuid4().hex[:8]}"
+        docs = table_documents(name, source.rows(name, part), as_of).withColumn("run_id", F.lit(step_id))
+        write_documents(docs, f"{target}/{name}", ["run_id"])
+        written = occupied_ranges(spark.read.parquet(f"{target}/{name}").filter(F.col("run_id") == step_id), width)
+        record_ranges(part.join(written, ["range_lo", "range_hi"], "left").withColumn("rows_copied", F.coalesce("rows", F.lit(0))),
+                      step_id, ledger_path)
     return int(counts["pending"])
 
 
 def read_target(spark: SparkSession, target: str, ledger_path: str, name: str) -> DataFrame:
-    """The documents of one table written by runs that recorded their ranges in the ledger."""
+    """The documents of one table whose steps are recorded in the ledger."""
     from ferry.session import path_exists
 
     if not path_exists(spark, f"{target}/{name}"):
@@ -195,3 +191,21 @@ def read_target(spark: SparkSession, target: str, ledger_path: str, name: str) -
     runs = read_ledger(spark, ledger_path).filter(F.col("table_name") == name).select("run_id").distinct()
     docs = spark.read.parquet(f"{target}/{name}")
     return docs.join(runs, "run_id", "left_semi").drop("run_id")
+
+
+def copied_ranges(docs: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+    """Progress by range of a finished copy: documents, the largest key, and documents up to here in the table.
+
+    The running count adds up blocks of ranges first and then the ranges of each block, so no task
+    sorts all ranges of a table.
+    """
+    ranges = (docs.groupBy("table_name", range_of(F.col("id"), width).alias("range_lo"))
+              .agg(F.count(F.lit(1)).alias("rows_copied"), F.max("id").alias("last_processed_id"))
+              .withColumn("_block", range_of(F.col("range_lo"), 100_000 * width)))
+    blocks = ranges.groupBy("table_name", "_block").agg(F.sum("rows_copied").alias("_rows"))
+    earlier = Window.partitionBy("table_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    upto = Window.partitionBy("table_name", "_block").orderBy("range_lo").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(blocks, ["table_name", "_block"]).select(
+        "table_name", "range_lo", (F.col("range_lo") + width).alias("range_hi"), "rows_copied", "last_processed_id",
+        (F.col("_before") + F.sum("rows_copied").over(upto)).alias("records_processed"))

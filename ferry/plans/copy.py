@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from ferry.operators.documents import to_documents
 from ferry.plans.common import extracts, setup
 from ferry.session import run_dir
 from ferry.sources import read_copy_ledger
+from ferry.sources.ranges import Database, Extracts
 from ferry.spec import TABLES
 
 
@@ -40,7 +40,7 @@ def resume_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger.write.parquet(f"{target}/_ledger")
     unfinished = S.resume_ranges(src, spark.read.parquet(f"{target}/_ledger"))
     unfinished.write.parquet(f"{target}/_unfinished")
-    copy_tables(spark, src, target, "resume-1")
+    copy_tables(spark, Extracts(src), target, "resume-1")
     return spark.read.parquet(f"{target}/_unfinished")
 
 
@@ -59,19 +59,20 @@ def orders_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_documents(extracts(spark, data_dir, ["orders"])["orders"], TABLES["orders"])
 
 
-def copy_tables(spark: SparkSession, src: dict[str, DataFrame], target: str, run_id: str) -> str:
-    """Copy every table, parents first, recording finished ranges in ``target``/_ledger.
-
-    Every call is a run of its own, named after ``run_id``: what a stopped run wrote without
-    recording it is never counted, even if the copy is started again under the same name.
-    """
-    ledger, run_id = f"{target}/_ledger", f"{run_id}-{uuid.uuid4().hex[:8]}"
+def copy_tables(spark: SparkSession, source: Extracts | Database, target: str, run_id: str, step_ranges: int = S.STEP_RANGES) -> str:
+    """Copy every table, parents first, recording finished ranges in ``target``/_ledger."""
+    ledger = f"{target}/_ledger"
     for name in TABLES:
-        if name in src:
-            S.copy_table(spark, name, src[name], target, ledger, run_id)
+        if name in source.tables:
+            S.copy_table(spark, name, source, target, ledger, run_id, step_ranges=step_ranges)
     return ledger
 
 
+def read_copy(spark: SparkSession, target: str) -> DataFrame:
+    """The recorded documents of all tables under ``target``."""
+    return reduce(DataFrame.unionByName, [S.read_target(spark, target, f"{target}/_ledger", name) for name in TABLES])
+
+
 def snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all extracts into an empty document target, one versioned document per row.
 
@@ -81,7 +82,21 @@ def snapshot_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     setup(spark)
     target = run_dir(spark, "snapshot")
-    src = extracts(spark, data_dir)
-    ledger = copy_tables(spark, src, target, "run-1")
-    return reduce(lambda a, b: a.unionByName(b),
-                  [S.read_target(spark, target, ledger, name) for name in TABLES])
+    copy_tables(spark, Extracts(extracts(spark, data_dir)), target, "run-1")
+    return read_copy(spark, target)
+
+
+def copy_from_database(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None,
+                       target: str | None = None, step_ranges: int = 64) -> DataFrame:
+    """Copy the source tables out of a relational database by key range, and report every range.
+
+    ``url`` and ``properties`` are those of Spark's JDBC source; without them the extracts stand in
+    for the database. Progress is saved every ``step_ranges`` ranges. A copy that stopped goes on if
+    it is given the same ``target``: recorded ranges are not read again, unrecorded documents are not
+    counted. Returns each range with its documents, its largest key and the table's documents so far.
+    """
+    setup(spark)
+    target = target or run_dir(spark, "database-copy")
+    source = Database(spark, url, properties) if url else Extracts(extracts(spark, data_dir))
+    copy_tables(spark, source, target, "copy", step_ranges)
+    return S.copied_ranges(read_copy(spark, target))

@@ -121,22 +121,18 @@ def resume_replica(spark: SparkSession, data_dir: str, root: str) -> str:
     """Steps 1-3 of the migration under ``root``: resume the copy from the ledger, seed the
     replica from the target export and the copied rows, catch up from the committed offsets and
     drain. Returns the replica's folder."""
-    from functools import reduce
-
     from ferry.operators.documents import document_image, versioned_docs, with_variant
     from ferry.operators.fold import events
-    from ferry.operators.snapshot import read_target
     from ferry.plans.common import committed_positions
-    from ferry.plans.copy import copy_tables
+    from ferry.plans.copy import copy_tables, read_copy
     from ferry.sources import read_copy_ledger, read_replica_docs
-    from ferry.spec import TABLES
+    from ferry.sources.ranges import Extracts
 
-    src = extracts(spark, data_dir)
     # 1. Resume the ranged copy from the ledger.
     snapshot = f"{root}/snapshot"
     read_copy_ledger(spark, data_dir).write.parquet(f"{snapshot}/_ledger")
-    copy_tables(spark, src, snapshot, "migrate-1")
-    copied = reduce(lambda a, b: a.unionByName(b), [read_target(spark, snapshot, f"{snapshot}/_ledger", t) for t in TABLES])
+    copy_tables(spark, Extracts(extracts(spark, data_dir)), snapshot, "migrate-1")
+    copied = read_copy(spark, snapshot)
     # 2. Seed the replica: stored documents at -2, copied rows at -1 (they win ties).
     key = [F.col("table_name"), F.col("id")]
     stored = with_variant(versioned_docs(read_replica_docs(spark, data_dir))).select(*events(

@@ -3,13 +3,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+import duckdb
 from pyspark.sql import functions as F
 
-from ferry.functions import iso_text, normalize_text, parse_instant, parse_time_value
+from ferry.functions import iso_text, parse_instant, parse_time_value
 from ferry.operators.changes import classify_records, route_changes
 from ferry.operators.constraints import restricted_deletes, upsert_rows
 from ferry.sources import CHANGE_RECORDS_SCHEMA
-from ferry.sources.ranges import jdbc_range_scan, range_scan
+from ferry.sources.ranges import range_predicates, range_scan, ranges_query
 
 T = datetime(2026, 9, 22, 8, 0, 0)
 
@@ -25,11 +26,6 @@ def test_instants_and_iso_text(spark):
     assert txt[0][0] == "2026-09-22T08:00:07+00:00" and txt[1][0] == "2026-09-22T08:00:07.500000+00:00"
 
 
-def test_normalize_text(spark):
-    df = spark.createDataFrame([("2026-09-22 08:00:07+00:00",), ("555.1234",), ("a-b",)], "v string")
-    assert [r[0] for r in df.select(normalize_text("v")).collect()] == ["2026-09-22T08:00:07Z", "555.1234", "a-b"]
-
-
 def _records(spark, rows):
     return spark.createDataFrame(
         [(t, 0, i, b'{"id": 1}', v if v is None else v.encode(), T) for i, (t, v) in enumerate(rows)],
@@ -81,14 +77,15 @@ def test_range_scan_matches_a_filter(spark):
     assert got == want
 
 
-def test_jdbc_range_scan_with_embedded_database(spark):
-    url = "jdbc:derby:memory:ferrytest;create=true"
-    spark.range(0, 30000).select(F.col("id"), (F.col("id") * 2).alias("v")).write.mode("overwrite").jdbc(
-        url, "ITEMS", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    df = jdbc_range_scan(spark, url, "ITEMS", [(0, 10000), (20000, 25000)],
-                         {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, key='"id"')
-    assert df.rdd.getNumPartitions() == 2
-    assert df.count() == 15000
+def test_a_database_is_asked_for_stretches_of_ranges():
+    ranges = [(-10000, 0), (0, 10000), (10000, 20000), (50000, 60000)]
+    assert range_predicates(ranges, most=2) == ["id >= -10000 AND id < 10000", "id >= 10000 AND id < 20000", "id >= 50000 AND id < 60000"]
+
+
+def test_the_ranges_query_finds_the_aligned_ranges_with_keys():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE items AS SELECT unnest([-1, -10000, -10001, 0, 9999, 10000, 12345]) AS id")
+    assert sorted(con.execute(ranges_query("items", "id", 10000)).fetchall()) == [(-20000, 1), (-10000, 2), (0, 2), (10000, 2)]
 
 
 def test_upsert_rows_updates_named_columns_and_inserts(spark):

@@ -1,18 +1,21 @@
 """The ranged copy: resumes from the ledger, copies each row once, skips finished tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators import snapshot as S
 from ferry.plans.common import extracts
-from ferry.plans.copy import copy_tables
+from ferry.plans.copy import copy_from_database, copy_tables
+from ferry.sources.ranges import Extracts
 from ferry.spec import TABLES
 
 
 def test_copy_twice_copies_nothing_the_second_time(spark, sf001, scratch):
     src = extracts(spark, sf001)
     target = f"{scratch}/t"
-    ledger = copy_tables(spark, src, target, "run-1")
-    assert all(S.copy_table(spark, n, src[n], target, ledger, "run-2") == 0 for n in TABLES)
+    source = Extracts(src)
+    ledger = copy_tables(spark, source, target, "run-1")
+    assert all(S.copy_table(spark, n, source, target, ledger, "run-2") == 0 for n in TABLES)
     for name, df in src.items():
         docs = S.read_target(spark, target, ledger, name)
         assert docs.count() == df.count()
@@ -33,8 +36,8 @@ def test_a_stopped_copy_resumes_from_the_ledger(spark, scratch):
     ).withColumn("finished_at", F.current_timestamp()).write.parquet(ledger)
     pending = S.resume_ranges({"customers": df}, S.read_ledger(spark, ledger)).collect()
     assert sorted(r["range_lo"] for r in pending) == [10000, 20000, 1_010_000]
-    assert S.copy_table(spark, "customers", df, target, ledger, "run-1") == 3
-    copied = spark.read.parquet(f"{target}/customers").filter(F.col("run_id") == "run-1")
+    assert S.copy_table(spark, "customers", Extracts({"customers": df}), target, ledger, "run-1") == 3
+    copied = spark.read.parquet(f"{target}/customers").filter(F.col("run_id").startswith("run-1"))
     assert copied.count() == 10000 + 5000 + 2000
     summary = S.copy_summary(S.read_ledger(spark, ledger), {"customers": df}).filter("table_name = 'customers'").first()
     assert summary["status"] == "COMPLETE" and summary["rows"] == 37000 and summary["done"] == 5
@@ -43,8 +46,34 @@ def test_a_stopped_copy_resumes_from_the_ledger(spark, scratch):
 def test_an_empty_table_is_marked_complete(spark, scratch):
     df = spark.createDataFrame([], TABLES["products"].ddl)
     target, ledger = f"{scratch}/t", f"{scratch}/t/_ledger"
-    S.copy_table(spark, "products", df, target, ledger, "run-1")
+    S.copy_table(spark, "products", Extracts({"products": df}), target, ledger, "run-1")
     rows = S.read_ledger(spark, ledger).collect()
     assert [(r["status"], r["range_lo"], r["range_hi"]) for r in rows] == [("complete", 0, 0)]
-    S.copy_table(spark, "products", df, target, ledger, "run-2")
+    S.copy_table(spark, "products", Extracts({"products": df}), target, ledger, "run-2")
     assert S.read_ledger(spark, ledger).count() == 1
+
+
+@pytest.mark.parametrize("moment", ["record_ranges", "write_documents"])
+def test_a_copy_stopped_within_a_table_goes_on_from_its_last_step(spark, sf001, scratch, monkeypatch, moment):
+    want = sorted(copy_from_database(spark, sf001).collect())
+    real, calls = getattr(S, moment), []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise KeyboardInterrupt
+        return real(*args)
+
+    monkeypatch.setattr(S, moment, stops)
+    with pytest.raises(KeyboardInterrupt):
+        copy_from_database(spark, sf001, target=scratch, step_ranges=2)
+    monkeypatch.setattr(S, moment, real)
+    recorded = {tuple(r) for r in S.read_ledger(spark, f"{scratch}/_ledger").collect()}
+    assert 0 < len(recorded) < len(want)
+    asked, rows = [], Extracts.rows
+    monkeypatch.setattr(Extracts, "rows", lambda self, table, ranges: asked.extend(tuple(r) for r in ranges.collect()) or rows(self, table, ranges))
+    assert sorted(copy_from_database(spark, sf001, target=scratch, step_ranges=2).collect()) == want
+    ledger = [tuple(r) for r in S.read_ledger(spark, f"{scratch}/_ledger").collect()]
+    assert recorded <= set(ledger) and len({r[1:4] for r in ledger}) == len(ledger) == len(want)
+    assert not {r[1:4] for r in recorded} & set(asked)
+    assert {(r[1], r[2], r[4]) for r in ledger} == {(r["table_name"], r["range_lo"], r["rows_copied"]) for r in want}
