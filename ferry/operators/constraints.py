@@ -167,3 +167,14 @@ def restricted_deletes(src: dict[str, DataFrame], table: str, deleted: DataFrame
         return deleted.sparkSession.createDataFrame(
             [], "table_name string, id bigint, child_table string, references bigint")
     return _union(out)
+
+
+def delete_outcomes(src: dict[str, DataFrame], table: str, deleted: DataFrame) -> DataFrame:
+    """What becomes of each asked deletion: (id, outcome, references), 'refused' if rows still reference it.
+
+    Every deletion is judged on its own; one refusal stops no other.
+    """
+    refused = restricted_deletes(src, table, deleted).groupBy("id").agg(F.sum("references").alias("references"))
+    return deleted.select("id").join(refused, "id", "left").select(
+        "id", F.when(F.col("references") > 0, F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome"),
+        F.coalesce("references", F.lit(0)).cast("bigint").alias("references"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ferry.operators import changes as C
 from ferry.operators import progress as P
-from ferry.operators.fold import extract_events, events
+from ferry.operators.fold import events, extract_events
+from ferry.operators.history import compact_changes as compact
+from ferry.operators.history import row_versions
 from ferry.operators.outcomes import change_outcomes as classify_outcomes
 from ferry.plans.common import committed_positions, extracts, setup, table_records
 from ferry.session import run_dir
 from ferry.sources import read_change_records, read_replica_docs
-from ferry.spec import TABLES
+from ferry.spec import TABLES, image_columns
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,44 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_outcomes(log.unionByName(start), once_per=["topic", "partition"])
 
 
+def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that every source row had: how long it held and what it changed.
+
+    A version begins with an extract row or an accepted insert or update and ends with the row's next
+    accepted change. The history tables, with each version's typed columns, are written to a folder
+    per source table. Rows without ``to_offset`` are the present replica.
+    """
+    setup(spark)
+    out = run_dir(spark, "history")
+    ch = C.usable_changes(table_records(spark, data_dir, list(TABLES)))
+    log = ch.select(*events([F.col("table_name"), F.col("id")], F.col("offset"), F.col("op") == "d", F.col("version"), F.col("image")),
+                    "topic", "partition", "commit_ts").withColumnRenamed("_payload", "image")
+    start = extract_events(extracts(spark, data_dir)).withColumnRenamed("_payload", "image")
+    outcomes = classify_outcomes(log.unionByName(start, allowMissingColumns=True), once_per=["topic", "partition"])
+    columns = ["table_name", "id", "_pos", "_ver", "outcome", "commit_ts", "image"]
+    (outcomes.filter(F.col("outcome").isin("inserted", "updated", "deleted")).select(*columns)
+     .unionByName(start.withColumns({"outcome": F.lit("start"), "commit_ts": F.lit(None).cast("timestamp")}).select(*columns))
+     .write.parquet(f"{out}/accepted"))
+    versions = row_versions(spark.read.parquet(f"{out}/accepted"))
+    typed = [F.col(f"image.{c.name}").alias(c.name) for c in image_columns() if c.name != "id"]
+    history = ["table_name", "id", "from_offset", "to_offset", "valid_from", "valid_to", "changed"]
+    versions.select(*history, *typed).write.partitionBy("table_name").parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history").select(*history)
+
+
+def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a change log of only the records that a rebuilt replica still needs, and return it.
+
+    Replaying the compacted log over any extracts gives the same replica as replaying the whole one.
+    """
+    setup(spark)
+    out = run_dir(spark, "compact")
+    records = read_change_records(spark, data_dir)
+    C.usable_changes(records).drop("image").write.parquet(f"{out}/changes")
+    compact(records, spark.read.parquet(f"{out}/changes")).write.parquet(f"{out}/log")
+    return spark.read.parquet(f"{out}/log")
+
+
 def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replaying each usable change does: inserted, updated, stale, deleted or delete_noop."""
     setup(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import constraints as K
 from ferry.plans.common import extracts, setup
+from ferry.session import run_dir
 from ferry.spec import AS_OF
 
 
@@ -30,6 +31,21 @@ def cascade_deletes(spark: SparkSession, data_dir: str, modulus: int = 1000, rem
     return K.cascade_deletes(src, "customers", deleted)
 
 
+def restricted_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask to delete every product; those that order items still reference are refused, row by row.
+
+    The products that remain are written to a folder of their own. Returns each product's outcome and
+    how many order items reference it.
+    """
+    setup(spark)
+    out = run_dir(spark, "restricted-deletes")
+    src = extracts(spark, data_dir, ["products", "order_items"])
+    K.delete_outcomes(src, "products", src["products"].select("id")).write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    src["products"].join(outcomes.filter("outcome = 'deleted'"), "id", "left_anti").write.parquet(f"{out}/products")
+    return outcomes
+
+
 def upsert_marker_order(spark: SparkSession, data_dir: str, key: int = 999999) -> DataFrame:
     """Insert or update the sentinel order: status PAID and a fresh updated_at, as the source writes."""
     setup(spark)
@@ -43,7 +59,6 @@ def generate_source_tables(spark: SparkSession, data_dir: str, seed: int = 42) -
     """Generate the five source tables at the size of the given extracts, write them, and check
     them against the source schema's constraints (every count should be zero)."""
     from ferry.operators.generate import generate_tables
-    from ferry.session import run_dir
     from ferry.sources import read_extract
     from ferry.spec import TABLES
 
