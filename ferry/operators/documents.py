@@ -161,6 +161,16 @@ def document_json(spec: TableSpec, as_of=AS_OF) -> Column:
     return F.to_json(F.struct(*to_document_columns(spec, as_of)), {"ignoreNullFields": "false"})
 
 
+def image_json(table: Column, image: Column, version: Column) -> Column:
+    """A typed image of any table (``table`` is its name) as that table's JSON document; else null."""
+    out = F.lit(None).cast("string")
+    for name, spec in TABLES.items():
+        fields = [(image[c.name].cast("double") if c.kind == "money" else iso_text(image[c.name]) if c.kind == "time" else image[c.name])
+                  .alias("_id" if c.name == spec.key else c.name) for c in spec.columns]
+        out = F.when(table == name, F.to_json(F.struct(*fields, iso_text(version).alias("_source_ts")), {"ignoreNullFields": "false"})).otherwise(out)
+    return out
+
+
 def table_documents(name: str, df: DataFrame, as_of=AS_OF) -> DataFrame:
     spec = TABLES[name]
     return df.select(

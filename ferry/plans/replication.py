@@ -59,11 +59,32 @@ def state_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     a partition without a commit contributes nothing.
     """
     setup(spark)
+    return present_rows(committed_state(spark, data_dir))
+
+
+def committed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold state of the extracts and every change below the committed offsets."""
     pos = committed_positions(spark, data_dir)
     ch = changes(spark, data_dir).join(pos, ["topic", "partition"]).filter(
         F.col("offset") < F.col("committed_offset")
     ).drop("committed_offset")
-    return present_rows(fold_log_into_extracts(spark, data_dir, records=ch))
+    return fold_log_into_extracts(spark, data_dir, records=ch)
+
+
+def repair_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the target export in line with what it should hold at the consumer's stop.
+
+    Only documents that are missing, wrong or left over are written, and of a wrong document only its
+    wrong fields change. The writes, with the new bodies, go to a fresh folder; returned is one row per
+    write. Run on the repaired target, the job finds nothing to do.
+    """
+    from ferry.operators.repair import target_repairs
+    from ferry.sources import read_replica_docs
+
+    setup(spark)
+    out = run_dir(spark, "repair")
+    target_repairs(committed_state(spark, data_dir), read_replica_docs(spark, data_dir)).write.partitionBy("action").parquet(out)
+    return spark.read.parquet(out).select("table_name", "id", "action", "fields", "version")
 
 
 def _doc_events(spark: SparkSession, data_dir: str):
