@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.operators.changes import classify_records
-from ferry.operators.fold import change_events, extract_events, fold, present_rows
+from ferry.operators.changes import POSITION, classify_records
+from ferry.operators.fold import change_events, extract_events, fold, present_rows, state_events
 from ferry.operators.replica import read_state, replica_table, write_replicas, write_state
 from ferry.plans.common import changes, committed_positions, extracts, setup, table_records
-from ferry.session import reuse, run_dir
+from ferry.session import path_exists, reuse, run_dir
 from ferry.spec import TABLES
 
 
@@ -99,53 +102,94 @@ def _doc_events(spark: SparkSession, data_dir: str):
 
 
 def _log_as_documents(ch: DataFrame) -> DataFrame:
-    """Change rows as events whose payload is the document the change writes."""
-    from ferry.operators.fold import change_events
+    """Change rows (with their ``text``) as events whose payload is the document the change writes.
 
-    body = F.lit(None).cast("string")
-    for name, spec in TABLES.items():
-        cols = {c: F.col(f"image.{c}") for c in spec.column_names}
-        js = F.to_json(
-            F.struct(*[
-                (cols[c.name].cast("double") if c.kind == "money" else
-                 _iso(cols[c.name]) if c.kind == "time" else cols[c.name]).alias("_id" if c.name == spec.key else c.name)
-                for c in spec.columns
-            ] + [_iso(F.col("version")).alias("_source_ts")]),
-            {"ignoreNullFields": "false"})
-        body = F.when(F.col("table_name") == name, js).otherwise(body)
-    return change_events(ch, body)
-
-
-def _iso(c):
+    A row of a table without a declared schema keeps its fields as the log has them.
+    """
+    from ferry.operators.documents import image_json
+    from ferry.operators.fold import change_events
     from ferry.functions import iso_text
-    return iso_text(c)
+
+    fields = "map<string,variant>"
+    own = F.to_json(F.struct(F.col("id").alias("_id"), iso_text("version").alias("_source_ts")))
+    other = F.to_json(F.map_concat(
+        F.call_function("try_variant_get", F.call_function("parse_json", own), F.lit("$"), F.lit(fields)),
+        F.map_filter(F.call_function("try_variant_get", F.try_parse_json("text"), F.lit("$.after"), F.lit(fields)),
+                     lambda k, _: ~k.isin("id", "_id", "_source_ts"))))
+    known = image_json(F.col("table_name"), F.col("image"), F.col("version"))
+    return change_events(ch, F.when(F.col("table_name").isin(*TABLES), known).otherwise(other))
+
+
+def _usable(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull())
 
 
-def resume_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_replication(spark: SparkSession, data_dir: str, target: str | None = None, group: str = "replicator-main") -> DataFrame:
     """Restart replication after a stop: apply to the target export every change at or after the
     consumer group's committed offsets (all changes of a partition it never committed).
 
-    Writes the resulting documents (and delete positions) to a fresh folder, then records the new
-    positions — the end of each partition's log — only after that write has succeeded.
+    The resulting documents (and delete positions) are written first; then the new positions, which come
+    from the very records that were applied, are appended to ``target``/positions. A later run given the
+    same ``target`` goes on from the documents and positions of the last one; what a stopped run wrote
+    without committing is ignored.
     """
+    from ferry.operators.positions import advance, records_from
+
     setup(spark)
-    out = run_dir(spark, "resume")
-    pos = committed_positions(spark, data_dir)
-    ch = changes(spark, data_dir).join(pos, ["topic", "partition"], "left").filter(
-        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    state = fold(_doc_events(spark, data_dir).unionByName(_log_as_documents(ch)))
-    write_state(state, f"{out}/state")
-    (table_records(spark, data_dir).groupBy("topic", "partition")
-     .agg((F.max("offset") + 1).alias("committed_offset"))
-     .withColumn("committed_at", F.current_timestamp())
-     .write.parquet(f"{out}/positions"))
-    return present_rows(read_state(spark, f"{out}/state"))
+    target = target or run_dir(spark, "resume")
+    attempt = uuid.uuid4().hex
+    last = None
+    if path_exists(spark, f"{target}/positions"):
+        commits = spark.read.parquet(f"{target}/positions")
+        last = commits.orderBy(F.desc("committed_at")).select("attempt").first()["attempt"]
+    pos = committed_positions(spark, data_dir, group) if last is None else commits.filter(F.col("attempt") == last)
+    start = _doc_events(spark, data_dir) if last is None else state_events(read_state(spark, f"{target}/state-{last}"))
+    classify_records(records_from(table_records(spark, data_dir), pos)).write.parquet(f"{target}/log-{attempt}")
+    log = spark.read.parquet(f"{target}/log-{attempt}")
+    write_state(fold(start.unionByName(_log_as_documents(_usable(log)))), f"{target}/state-{attempt}")
+    advance(pos, log, group).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{target}/positions")
+    return present_rows(read_state(spark, f"{target}/state-{attempt}"))
+
+
+def cutover(spark: SparkSession, data_dir: str, group: str = "replicator-main") -> DataFrame:
+    """Switch to the new store without losing a late change, in three phases.
+
+    ``copy`` loads the extracts. ``catch_up`` applies the log up to the positions the consumer group had
+    committed while the source still took writes. Then writes stop, and ``final_drain`` applies the rest
+    from where catch-up stopped, partitions without a commit included. Each phase starts from the last
+    one's state, delete positions included, and writes its state, one replica table per source table and
+    then its positions. Returns per phase and table the records applied, those remaining, and the rows.
+    """
+    from ferry.operators.positions import advance, records_before, records_from
+
+    setup(spark)
+    out = run_dir(spark, "cutover")
+    committed = committed_positions(spark, data_dir, group)
+    records = table_records(spark, data_dir, list(TABLES))
+    phases = {"copy": lambda reached: records.limit(0), "catch_up": lambda reached: records_before(records, committed),
+              "final_drain": lambda reached: records_from(records, reached)}
+    start, reached, figures = extract_events(extracts(spark, data_dir)), committed.limit(0), []
+    for number, (phase, due) in enumerate(phases.items()):
+        folder = f"{out}/{phase}"
+        classify_records(due(reached)).drop("text").write.parquet(f"{folder}/log")
+        log = spark.read.parquet(f"{folder}/log")
+        write_state(fold(start.unionByName(change_events(_usable(log)))), f"{folder}/state")
+        write_replicas(spark, f"{folder}/state", f"{folder}/replica")
+        advance(reached, log, group).write.parquet(f"{folder}/positions")
+        start, reached = state_events(read_state(spark, f"{folder}/state")), spark.read.parquet(f"{folder}/positions")
+        applied = _usable(log).select("table_name", *POSITION).distinct().groupBy("table_name").agg(F.count("*").alias("applied"))
+        rows = present_rows(read_state(spark, f"{folder}/state")).groupBy("table_name").agg(F.count("*").alias("rows"))
+        figures.append(spark.createDataFrame([(number, phase, t) for t in TABLES], "number int, phase string, table_name string")
+                       .join(applied, "table_name", "left").join(rows, "table_name", "left").na.fill(0))
+    later = Window.partitionBy("table_name").orderBy("number").rowsBetween(1, Window.unboundedFollowing)
+    return reduce(DataFrame.unionByName, figures).select(
+        "phase", "table_name", "applied", F.coalesce(F.sum("applied").over(later), F.lit(0)).alias("remaining"), "rows")
 
 
 def guarded_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log's inserts and updates (not its deletes) to the target export with the guard."""
     setup(spark)
-    ch = changes(spark, data_dir).filter(F.col("op") != "d")
+    ch = _usable(classify_records(table_records(spark, data_dir))).filter(F.col("op") != "d")
     return present_rows(fold(_doc_events(spark, data_dir).unionByName(_log_as_documents(ch))))
 
 
@@ -212,8 +256,6 @@ def converge(spark: SparkSession, data_dir: str) -> DataFrame:
     to a newer change, so the result equals folding both at once. Returns one row per present key
     with its version and winning offset.
     """
-    from ferry.operators.fold import state_events
-
     setup(spark)
     out = run_dir(spark, "converge")
     log_first = fold(change_events(changes(spark, data_dir)))

@@ -1,11 +1,13 @@
 """The resumed migration's streamed replica equals a batch fold of the same inputs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators.changes import usable_changes
 from ferry.operators.documents import document_image, versioned_docs, with_variant
 from ferry.operators.fold import change_events, events, fold, present_rows
 from ferry.operators.snapshot import read_target
+from ferry.plans import replication
 from ferry.plans.common import committed_positions
 from ferry.plans.streams import resume_replica
 from ferry.sources import read_change_records, read_replica_docs
@@ -32,3 +34,28 @@ def test_resumed_replica_equals_batch_fold(spark, sf001, scratch):
         F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     want = sorted(tuple(r) for r in present_rows(fold(stored.unionByName(fresh).unionByName(change_events(log)))).collect())
     assert got == want
+
+
+def test_a_second_resume_applies_only_what_arrived_since(spark, sf001, scratch, monkeypatch):
+    folder, target = f"{scratch}/data", f"{scratch}/target"
+    whole = read_change_records(spark, sf001)
+    for name in ("replica_docs", "committed_offsets"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    upto = whole.groupBy("topic", "partition").agg((F.max("offset") * 0.8).alias("split"))
+    split = whole.join(upto, ["topic", "partition"])
+    columns = whole.columns
+    split.filter("offset <= split").select(columns).write.parquet(f"{folder}/change_records.parquet")
+    replication.resume_replication(spark, folder, target)
+    with monkeypatch.context() as m:  # a run that stops before it commits leaves nothing behind that counts
+        m.setattr(replication, "write_state", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replication.resume_replication(spark, folder, target)
+    split.filter("offset > split").select(columns).write.mode("append").parquet(f"{folder}/change_records.parquet")
+    got = sorted(tuple(r) for r in replication.resume_replication(spark, folder, target).collect())
+    assert got == sorted(tuple(r) for r in replication.resume_replication(spark, sf001).collect())
+    commits = spark.read.parquet(f"{target}/positions")
+    last = commits.orderBy(F.desc("committed_at")).first()["attempt"]
+    logs = spark.read.parquet(f"{target}/log-{last}")
+    assert logs.join(split.filter("offset <= split"), ["topic", "partition", "offset"]).count() == 0 < logs.count()
+    state = spark.read.parquet(f"{target}/state-{last}").filter("winner is not null")
+    assert state.filter("winner.payload is null").count() == 0 < state.filter("table_name = 'widgets'").count()
