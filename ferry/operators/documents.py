@@ -51,6 +51,15 @@ def with_variant(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("doc", F.expr(f"try_parse_json({body})"))
 
 
+def distinct_fields(docs: DataFrame, **fields: Column) -> DataFrame:
+    """The key and only the given fields (read from ``doc``) of each document, once per document.
+
+    Fields are taken out before repeats are removed, so bodies are not shuffled.
+    """
+    read = with_variant(docs).select(*DOC_KEY, *[value.alias(name) for name, value in fields.items()])
+    return read if is_unique(docs) else read.dropDuplicates(DOC_KEY)
+
+
 def field(name: str, doc: str = "doc") -> Column:
     """The field as a VARIANT: SQL NULL when absent, a VARIANT null when JSON null."""
     return F.expr(f"variant_get({doc}, '$.{name}')")

@@ -20,6 +20,7 @@ from ferry.operators.changes import classify_records
 from ferry.operators.documents import distinct_docs, doc_version, with_variant
 from ferry.operators.fold import events
 from ferry.operators.outcomes import change_outcomes
+from ferry.session import reuse
 from ferry.spec import image_columns
 
 KEYS = ["table_name", "id"]
@@ -50,11 +51,15 @@ def _document_value(name: Column, value: Column) -> Column:
 
 
 def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
-    """The documents after the change log is merged field by field: (table_name, id, body)."""
-    d = with_variant(distinct_docs(docs)).select(
-        F.col("collection").alias("table_name"), F.col("doc_id").alias("id"), "doc",
-        F.coalesce(doc_version(), F.lit(UNVERSIONED)).alias("_dver"))
-    ch = classify_records(records).filter(F.col("reason").isNull())
+    """The documents after the change log is merged field by field: (table_name, id, body).
+
+    Only documents with changes in the log are taken apart; all others pass through as they are.
+    """
+    ch = reuse(classify_records(records).filter(F.col("reason").isNull())
+               .select(*KEYS, "topic", "partition", "offset", "op", "version", "text"))
+    touched = ch.select(*KEYS).distinct().withColumn("_touched", F.lit(True))
+    stored = reuse(distinct_docs(docs).withColumnsRenamed({"collection": "table_name", "doc_id": "id"}).join(touched, KEYS, "left"))
+    d = with_variant(stored.filter("_touched")).select(*KEYS, "doc", F.coalesce(doc_version(), F.lit(UNVERSIONED)).alias("_dver"))
     log = ch.select(
         *events([F.col("table_name"), F.col("id")], F.col("offset"), F.col("op") == "d", F.col("version"),
                 F.lit(None).cast("string")),
@@ -81,6 +86,7 @@ def merge_documents(docs: DataFrame, records: DataFrame) -> DataFrame:
             .select(*KEYS, "_pos", "name", F.to_json("value").alias("json")))
     fields = (changed.unionByName(stamps).unionByName(kept)
               .groupBy(*KEYS, "name").agg(F.max_by("json", "_pos").alias("json")))
-    return (fields.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("name", "json"))).alias("fs"))
+    merged = (fields.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("name", "json"))).alias("fs"))
             .select(*KEYS, F.concat(F.lit("{"), F.array_join(F.transform("fs", lambda f: F.concat(
                 _json_string(f["name"]), F.lit(":"), f["json"])), ","), F.lit("}")).alias("body")))
+    return stored.filter("_touched is null").select(*KEYS, "body").unionByName(merged)

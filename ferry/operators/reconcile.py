@@ -177,7 +177,7 @@ def sample_check(src: dict[str, DataFrame], docs: DataFrame, n: int = 100, seed:
     else:
         sample = sample.filter(F.col("sample_rank") <= n).select(*KEYS)
     rows = source_rows(src).join(F.broadcast(sample), KEYS, "left_semi")
-    tdocs = _docs_for_compare(docs).join(F.broadcast(sample), KEYS, "left_semi")
+    tdocs = _docs_for_compare(docs.join(F.broadcast(sample.toDF(*D.DOC_KEY)), D.DOC_KEY, "left_semi"))
     joined = _compared(rows.join(tdocs, KEYS, "left"), tol)
     match = F.col("doc").isNotNull() & (F.size("_diffs") == 0)
     return (
@@ -234,7 +234,7 @@ def row_hash_check(src: dict[str, DataFrame], docs: DataFrame) -> DataFrame:
     carries a key and 16 bytes per row whatever the row width.
     """
     s = source_rows(src).select(*KEYS, _row_hash(F.col("table_name"), _enc_source).alias("sh"))
-    t = _docs_for_compare(docs).select(*KEYS, _row_hash(F.col("table_name"), _enc_target).alias("th"))
+    t = D.distinct_fields(docs, th=_row_hash(F.col("collection"), _enc_target)).toDF(*KEYS, "th")
     s = s.withColumn("_s", F.lit(True))
     t = t.withColumn("_t", F.lit(True))
     j = s.join(t, KEYS, "full_outer").fillna(False, ["_s", "_t"])
@@ -296,8 +296,8 @@ def sum_check(src: dict[str, DataFrame], docs: DataFrame, checks=SUM_CHECKS, tol
     amount = F.lit(None).cast("decimal(38,2)")
     for _, table, col in checks:
         amount = F.when(F.col("collection") == table, D.field_number(col, "decimal(38,2)")).otherwise(amount)
-    t = (D.with_variant(D.distinct_docs(docs.filter(F.col("collection").isin(*[t for _, t, _ in checks]))))
-         .groupBy("collection").agg(F.sum(amount).alias("target_total")))
+    t = (D.distinct_fields(docs.filter(F.col("collection").isin(*[t for _, t, _ in checks])), amount=amount)
+         .groupBy("collection").agg(F.sum("amount").alias("target_total")))
     out = names.join(s, "check_name").join(t, "collection", "left").select(
         "check_name", "source_total", F.coalesce("target_total", z).cast("decimal(38,2)").alias("target_total"))
     return out.withColumn(
@@ -307,8 +307,8 @@ def sum_check(src: dict[str, DataFrame], docs: DataFrame, checks=SUM_CHECKS, tol
 def group_count_check(src: dict[str, DataFrame], docs: DataFrame, table: str = "orders", by: str = "status") -> DataFrame:
     """Per-group counts on both sides, including the null group and groups seen on one side."""
     s = src[table].groupBy(F.col(by).alias("g")).agg(F.count(F.lit(1)).alias("source_count"))
-    t = (D.with_variant(D.distinct_docs(docs.filter(F.col("collection") == table)))
-         .groupBy(D.field_text(by).alias("g")).agg(F.count(F.lit(1)).alias("target_count")))
+    t = (D.distinct_fields(docs.filter(F.col("collection") == table), g=D.field_text(by))
+         .groupBy("g").agg(F.count(F.lit(1)).alias("target_count")))
     j = s.join(t, s["g"].eqNullSafe(t["g"]), "full_outer")
     return j.select(
         F.coalesce(s["g"], t["g"]).alias(by),

@@ -215,10 +215,10 @@ def guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("version").isNotNull() & (F.col("version") <= F.col("source_ts")), F.lit("overwritten"))
                .otherwise(F.lit("kept")))
     res = j.withColumn("outcome", F.when(F.col("document").isNotNull(), outcome))
-    (res.select("table_name", F.col("id").alias("doc_id"),
+    (res.select("table_name", F.col("id").alias("doc_id"), "outcome",
                 F.when(F.col("outcome").isin("inserted", "overwritten"), F.col("document")).otherwise(F.col("body")).alias("body"))
      .write.partitionBy("table_name").parquet(f"{out}/target"))
-    return res.filter(F.col("outcome").isNotNull()).select("table_name", "id", "outcome")
+    return spark.read.parquet(f"{out}/target").filter(F.col("outcome").isNotNull()).select("table_name", F.col("doc_id").alias("id"), "outcome")
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,13 +235,13 @@ def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the target export disagrees with what it should hold at the consumer's stop."""
-    from ferry.operators.documents import versioned_docs
+    from ferry.operators.documents import distinct_fields, doc_version
     from ferry.sources import read_replica_docs
 
     expected = state_at_commit(spark, data_dir).select("table_name", "id", F.col("version").alias("ev"),
                                                        F.lit(True).alias("_e"))
-    actual = versioned_docs(read_replica_docs(spark, data_dir)).select(
-        "table_name", "id", F.col("version").alias("av"), F.lit(True).alias("_a"))
+    actual = distinct_fields(read_replica_docs(spark, data_dir), av=doc_version(), _a=F.lit(True)).withColumnsRenamed(
+        {"collection": "table_name", "doc_id": "id"})
     j = expected.join(actual, ["table_name", "id"], "full_outer")
     kind = (F.when(F.col("_a").isNull(), F.lit("missing")).when(F.col("_e").isNull(), F.lit("extra"))
             .when(F.col("av").isNull() | (F.col("av") != F.col("ev")), F.lit("version_differs")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +104,8 @@ def validation_checks(src, docs) -> tuple[DataFrame, dict[str, DataFrame]]:
     per_table("sample_comparison", V.sample_check(src, docs, sample=sample))
     ranges = V.range_checksum(src, docs)
     per_table("range_checksum", ranges.groupBy("table_name").agg(F.bool_and("passed").alias("passed")))
-    missing = V.missing_keys(src, docs)
-    extra = V.extra_keys(src, docs)
+    missing = reuse(V.missing_keys(src, docs))
+    extra = reuse(V.extra_keys(src, docs))
     names = docs.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
     collections = names.unionByName(docs.select(F.col("collection").alias("table_name"))).distinct()
     for name, keys, over in (("missing", missing, names), ("extra", extra, collections)):
@@ -117,9 +118,7 @@ def validation_checks(src, docs) -> tuple[DataFrame, dict[str, DataFrame]]:
               .select(F.lit("orders_status").alias("table_name"), "passed"))
     rows.append(V.marker_check(docs).select(F.lit("demo_marker").alias("check_name"), F.lit("orders").alias("table_name"),
                                             "passed", F.lit(True).alias("advisory")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    out = reuse(reduce(DataFrame.unionByName, rows))  # the verdict reads the results, not the checks again
     overall = out.filter(~F.col("advisory")).agg(F.coalesce(F.bool_and("passed"), F.lit(True)).alias("passed")).select(
         F.lit("overall").alias("check_name"), F.lit(None).cast("string").alias("table_name"), "passed",
         F.lit(False).alias("advisory"))

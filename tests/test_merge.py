@@ -48,3 +48,11 @@ def test_set_semantics(spark):
                       "_source_ts": "2026-09-22T07:00:00+00:00"}
     assert got[3] == {"_id": 3, "status": "PENDING"}
     assert got[5]["created_at"] == "2026-09-22T08:00:00+00:00" and got[5]["status"] == "PENDING"
+
+
+def test_documents_without_changes_keep_their_very_text(spark):
+    body = '{ "status" : "PENDING",  "total_amount":10.50, "_id":7 }'
+    docs = spark.createDataFrame([("orders", 7, body), ("orders", 7, body), ("orders", 8, "not json")], REPLICA_DOCS_SCHEMA)
+    records = spark.createDataFrame([change(1, "c", {"id": 9, "status": "NEW", "updated_at": "2026-09-22T09:00:00Z"})], CHANGE_RECORDS_SCHEMA)
+    got = {r["id"]: r["body"] for r in merge_documents(docs, records).collect()}
+    assert got.keys() == {7, 8, 9} and (got[7], got[8]) == (body, "not json")

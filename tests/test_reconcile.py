@@ -102,3 +102,33 @@ def test_exported_duplicates_do_not_count_twice(src, clean):
     assert all_pass(V.row_count_check(src, docs))
     assert V.row_hash_check(src, docs).count() == 0
     assert all_pass(V.sum_check(src, docs))
+
+
+def test_the_report_names_planted_faults(spark, sf001):
+    """A clean copy with one made-up fault per table; every row of the report is fixed."""
+    from ferry.operators.documents import table_documents
+    from ferry.plans.common import extracts
+    from ferry.plans.validation import validation_checks
+
+    src = extracts(spark, sf001)
+    clean = {t: table_documents(t, df).select(F.col("table_name").alias("collection"), F.col("id").alias("doc_id"), F.col("document").alias("body"))
+             for t, df in src.items()}
+    last = {t: df.agg(F.max("id")).first()[0] for t, df in src.items()}
+
+    def report(docs):
+        rows = validation_checks(src, reduce(lambda a, b: a.unionByName(b), docs.values()))[0].collect()
+        assert len(rows) == 6 * len(src) + 5
+        return {(r["check_name"], r["table_name"]): r["passed"] for r in rows}
+
+    marked = report(clean)[("demo_marker", "orders")]
+    assert {k for k, passed in report(clean).items() if not passed} <= {("demo_marker", "orders")}
+    faulty = dict(clean)
+    faulty["customers"] = clean["customers"].filter(F.col("doc_id") != last["customers"])
+    faulty["payments"] = clean["payments"].unionByName(clean["payments"].limit(1).withColumn("doc_id", F.lit(last["payments"] + 1)))
+    faulty["orders"] = clean["orders"].withColumn("body", F.regexp_replace("body", '"status":"SHIPPED"', '"status":"DRIFT"'))
+    failed = {k for k, passed in report(faulty).items() if not passed} - {("pk_existence", "customers"), ("sample_comparison", "customers")}
+    assert failed - {("demo_marker", "orders")} == {
+        ("row_count", "customers"), ("range_checksum", "customers"), ("missing", "customers"), ("row_count", "payments"),
+        ("range_checksum", "payments"), ("extra", "payments"), ("aggregates", "payments_sum"), ("aggregates", "orders_status"),
+        ("sample_comparison", "orders"), ("overall", None)}
+    assert report(faulty)[("demo_marker", "orders")] == marked
