@@ -5,10 +5,11 @@ changes are folded into the replica state. The state keeps every key's winner an
 position, so folding is associative and idempotent: any split into batches, a redelivered batch,
 or a restart between batches gives the same final rows.
 
-Nothing is replaced in place. Each batch folds only its own changes and writes them to a folder of
-its own, which a repeated batch overwrites whole; a batch counts once its commit row is written. The
-state is the fold of the start and all committed batches. From time to time they are merged into a
-new start, which readers use only once it is complete.
+Nothing is replaced in place. Each batch folds only its own changes and writes them to replica tables
+in a folder of its own, which a repeated batch overwrites whole; a batch counts once its commit row is
+written. The replica is the fold of the start and all committed batches. From time to time they are
+merged into a new start, which readers use only once it is complete. What the running stream wrote
+before and no longer needs is then removed, so the target stays in proportion to the replica.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from ferry.operators.changes import POSITION, classify_records
 from ferry.operators.fold import change_events, fold, state_events
+from ferry.session import remove_made
+from ferry.spec import image_columns
 
 COMMITS_SCHEMA = "batch_id bigint"
 #: Batches after which the state is merged into a new start.
@@ -57,34 +60,69 @@ def _committed(spark: SparkSession, target: str, kind: str) -> list[int]:
     return sorted(r["batch_id"] for r in rows.distinct().collect())
 
 
+_COLUMNS = [c for c in image_columns() if c.name != "id"]
+#: Columns of the replica tables: what the fold needs to know of each row, and the row itself.
+REPLICA_SCHEMA = "id bigint, _last_delete bigint, _pin int, _version timestamp, _pos bigint, " + ", ".join(
+    f"{c.name} {c.dtype}" for c in _COLUMNS) + ", table_name string"
+
+
+def _write_tables(state: DataFrame, path: str) -> None:
+    """A fold's state as typed tables, one folder per source table; deleted rows keep their delete position."""
+    (state.select("id", F.col("last_delete").alias("_last_delete"), *[F.col(f"winner.{c}").alias(f"_{c}") for c in ("pin", "version", "pos")],
+                  *[F.col(f"winner.payload.{c.name}").alias(c.name) for c in _COLUMNS], "table_name")
+     .write.mode("overwrite").partitionBy("table_name").parquet(path))
+
+
+def _folder(target: str, kind: str, number: int) -> str:
+    return f"{target}/replica/kind={kind}/number={number}"
+
+
+def _read_tables(spark: SparkSession, target: str, parts: list[tuple[str, int]]) -> DataFrame:
+    payload = F.struct(*[F.col(c.name) for c in image_columns()])
+    winner = F.struct(F.col("_pin").alias("pin"), F.col("_version").alias("version"), F.col("_pos").alias("pos"), payload.alias("payload"))
+    tables = spark.read.schema(REPLICA_SCHEMA).option("basePath", f"{target}/replica").parquet(*[_folder(target, *part) for part in parts])
+    return tables.select(
+        "table_name", "id", F.col("_last_delete").alias("last_delete"), F.when(F.col("_pos").isNotNull(), winner).alias("winner"))
+
+
 def read_state(spark: SparkSession, target: str) -> DataFrame:
     """The replica state: key, winner and last delete, from the last start and the batches after it."""
     start = _committed(spark, target, "start")[-1]
     later = [b for b in _committed(spark, target, "batch") if b > start]
-    parts = spark.read.parquet(f"{target}/start/{start}", *[f"{target}/batch/{b}" for b in later])
+    parts = _read_tables(spark, target, [("start", start), *[("batch", b) for b in later]])
     return fold(state_events(parts)) if later else parts
 
 
 def initialise(spark: SparkSession, target: str, start_events: DataFrame) -> None:
     """Seed the state from the starting replica (e.g. extract events) unless a state exists."""
     if not _committed(spark, target, "start"):
-        fold(start_events).write.mode("overwrite").parquet(f"{target}/start/-1")
+        _write_tables(fold(start_events), _folder(target, "start", -1))
         _commit(spark, target, "start", -1)
 
 
-def merge_state(spark: SparkSession, target: str) -> None:
-    """Write the present state as a new start; until that is committed, readers use the old one."""
+def merge_state(spark: SparkSession, target: str, made: list[tuple[str, int]] | None = None) -> None:
+    """Write the present state as a new start; until that is committed, readers use the old one.
+
+    ``made`` has the starts and batches that the running stream wrote; those the new start replaces are removed.
+    """
     batches = _committed(spark, target, "batch")
-    if batches and batches[-1] > _committed(spark, target, "start")[-1]:
-        read_state(spark, target).write.mode("overwrite").parquet(f"{target}/start/{batches[-1]}")
-        _commit(spark, target, "start", batches[-1])
+    if not batches or batches[-1] <= _committed(spark, target, "start")[-1]:
+        return
+    newest = batches[-1]
+    _write_tables(read_state(spark, target), _folder(target, "start", newest))
+    _commit(spark, target, "start", newest)
+    if made is not None:
+        old = [(kind, n) for kind, n in made if n < newest or (kind, n) == ("batch", newest)]
+        remove_made(spark, [f"{target}/commits/{kind}/{n}" for kind, n in old] + [_folder(target, *part) for part in old])
+        made[:] = [("start", newest), *[x for x in made if x not in old]]
 
 
 def _commit(spark: SparkSession, target: str, kind: str, number: int) -> None:
     spark.createDataFrame([(number,)], COMMITS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/commits/{kind}/{number}")
 
 
-def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int, made: list[tuple[str, int]] | None = None,
+                merge_every: int = MERGE_EVERY) -> None:
     """Quarantine, fold and write one micro-batch; the commit row is written last."""
     classified = classify_records(batch).persist()
     try:
@@ -93,18 +131,21 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
             "topic", "partition", "offset", "reason", F.col("text").alias("value"))
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         changes = classified.filter(F.col("reason").isNull()).drop("reason", "text")
-        fold(change_events(changes)).write.mode("overwrite").parquet(f"{target}/batch/{batch_id}")
+        _write_tables(fold(change_events(changes)), _folder(target, "batch", batch_id))
         _commit(spark, target, "batch", batch_id)
+        if made is not None:
+            made.append(("batch", batch_id))
     finally:
         classified.unpersist()
-    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
-        merge_state(spark, target)
+    if batch_id % merge_every == merge_every - 1:
+        merge_state(spark, target, made)
 
 
 def start_replication(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
-                      available_now: bool = True):
+                      available_now: bool = True, merge_every: int = MERGE_EVERY):
     """Start the replication stream over ``records`` (a streaming DataFrame); returns the query."""
-    writer = (records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, target, df, bid))
+    made: list[tuple[str, int]] = []
+    writer = (records.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, target, df, bid, made, merge_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()

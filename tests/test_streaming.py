@@ -87,3 +87,22 @@ def test_a_batch_that_dies_while_writing_is_repaired_by_its_retry(spark, sf001,
     R.merge_state(spark, target)
     R.apply_batch(spark, target, halves[0], 2)
     assert sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect()) == want
+
+
+def test_merges_leave_the_newest_start_and_later_batches(spark, sf001, scratch):
+    _split_log(spark, sf001, scratch, parts=10)
+    target, land = f"{scratch}/target", f"{scratch}/landing"
+    os.makedirs(land)
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(f"{scratch}/log") for f in fs if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.link(f, f"{land}/f{i:02}.parquet")
+    R.initialise(spark, target, extract_events(extracts(spark, sf001)))
+    q = R.start_replication(spark, R.read_change_stream(spark, scratch, "landing", files_per_trigger=1), target, f"{target}/_checkpoint", merge_every=3)
+    q.awaitTermination()
+    assert len(files) == 11 and q.exception() is None
+    folder = f"{target}/replica/kind="
+    assert sorted(os.listdir(f"{folder}batch")) == ["number=10", "number=9"]  # batches count from 0; the last merge was after 8
+    assert sorted(os.listdir(f"{folder}start")) == ["number=-1", "number=8"]  # the first start was written before the stream ran
+    assert {d for d in os.listdir(f"{folder}start/number=8") if "=" in d} >= {f"table_name={t}" for t in extracts(spark, sf001)}
+    got = sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect())
+    assert got == sorted(tuple(r) for r in replication.replicate_changes(spark, sf001).collect())
