@@ -53,8 +53,13 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", p
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that :func:`duplicate_groups` finds a better copy of; all columns stay."""
+    """The documents without those that :func:`duplicate_groups` finds a better copy of; all columns stay.
+
+    Of rows that repeat a key, only those with a copied text go. Rows with a null key always stay.
+    """
     groups = duplicate_groups(docs, key, text)
-    worse = (docs.select(F.col(key).alias("_worse"), content_hash(text).alias("content_hash")).join(groups, "content_hash")
-             .filter(F.col("_worse") != F.col("keep")).select("_worse"))
-    return docs.join(worse, docs[key] == worse["_worse"], "left_anti")
+    worse = (docs.select(F.col(key).alias("key"), content_hash(text).alias("content_hash")).join(groups, "content_hash")
+             .filter(F.col("key") != F.col("keep")).select("key", "content_hash"))
+    mine = F.sha2(without_spaces(F.coalesce(docs[text], F.lit(""))), 256)
+    # The hashes have one length; startswith keeps Spark from hashing texts whose key does not match.
+    return docs.join(worse, (docs[key] == worse["key"]) & mine.startswith(worse["content_hash"]), "left_anti")

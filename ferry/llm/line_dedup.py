@@ -161,6 +161,6 @@ def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id
     Documents without such lines, null texts and null keys come back unchanged.
     """
     gone = repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
+    kept = F.array_join(F.filter(F.split(docs[text], "\n"), lambda x, i: ~F.array_contains(gone["_gone"], i)), "\n")
     return docs.join(gone, docs[key] == gone["_doc"], "left").select(
-        *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+        *[F.when(gone["_gone"].isNull(), docs[c]).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns])

@@ -68,7 +68,7 @@ class PieceEncoder:
                 else b"".join(map(known.__getitem__, c)) for t, c in zip(texts, cut, strict=True)]
 
 
-#: Encoders of this worker by the call they serve.
+#: The encoder of this worker, by the call that it serves.
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
@@ -83,7 +83,10 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int, key: str = "
     shared, call = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(call) or _ENCODERS.setdefault(call, PieceEncoder(shared.value))
+        if call not in _ENCODERS:  # a worker that serves another call lets go of the last one's pieces
+            _ENCODERS.clear()
+            _ENCODERS[call] = PieceEncoder(shared.value)
+        encoder = _ENCODERS[call]
         small = len(encoder.width) <= 1 << 16 and end_id < 1 << 16
         part, served = TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype="<u4").tobytes()

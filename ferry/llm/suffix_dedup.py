@@ -210,7 +210,7 @@ def cut_texts(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str
 
     changed = map_slices(left, whole, "_key bigint, _text string")
     return docs.join(changed, docs[key] == changed["_key"], "left").select(
-        *[F.coalesce("_text", text).alias(c) if c == text else docs[c] for c in docs.columns])
+        *[F.coalesce(changed["_text"], docs[text]).alias(c) if c == text else docs[c] for c in docs.columns])
 
 
 def _removed(data: bytes, found: list[dict] | None, copy: bool, length: int) -> tuple[int, int, int, bytes]:
