@@ -98,7 +98,8 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame, radius: int = RADIU
     distance = F.bit_count(high) + F.bit_count(low)
     met = reduce(lambda a, b: a | b, [(F.col("query_table") > i) & (F.bit_count(differing) <= spare)
                                       for i, differing in enumerate(blocks(high, low)[:-1])])
-    return asked.join(there, (F.col("query_table") == F.col("table")) & (F.col("query_block") == F.col("block"))
+    # Both sides grow with the corpus, the asked blocks a thousandfold, so neither is broadcast.
+    return asked.join(there.hint("merge"), (F.col("query_table") == F.col("table")) & (F.col("query_block") == F.col("block"))
                       & (distance <= radius) & ~met).select(
         text("query").alias("query"), text("near").alias("fingerprint"), distance.alias("distance"), "first", "rows")
 
