@@ -167,14 +167,19 @@ def score_quality(docs: DataFrame, field: LineField, key: str = "doc_id", text:
 
 
 def keep_good(docs: DataFrame, field: LineField, least: float, text: str = "text") -> DataFrame:
-    """The documents whose score is ``least`` or more, with all their columns, decided where they are read."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(field), docs.columns.index(text)
+    """The documents whose score is ``least`` or more, with all their columns, decided where they are read.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield part.filter(pa.array(shared.value.score(part.column(at).fill_null("")) >= least))
+    Only texts go to Python and only scores come back. Null texts are scored as empty ones; keys play no
+    part; an empty table stays empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part.column(0)) for part in parts)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(score(text_or_empty(text)) >= least)
 
 
 def fold(key: str, folds: int) -> Column:
