@@ -93,17 +93,21 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
             data, offsets = utf8(part.column(1))
             place, hashes = anchors(data, offsets, length)
             whole = hashed_spans(data, offsets[:-1], offsets[1:]).view(np.int64)
-            ends = np.searchsorted(place, offsets).astype(np.int32)
+            of = np.searchsorted(offsets, place, side="right") - 1
+            each = np.unique(of.astype(np.int64) << 32 | hashes.view(np.uint32))  # an anchor counts once a text
+            ends = np.searchsorted(each, np.arange(len(offsets)) << 32).astype(np.int32)
+            hashes = (each & 0xFFFFFFFF).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
                                              ["key", "same", "anchors"])
 
     rows.mapInArrow(mark, "key bigint, same bigint, anchors array<int>").write.parquet(f"{folder}/anchors")
     marked = spark.read.parquet(f"{folder}/anchors")
     firsts = marked.groupBy("same").agg(F.min("key").alias("key"))
-    shared = (marked.select("same", F.explode("anchors").alias("anchor")).groupBy("anchor")
-              .agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low <> high").select("anchor"))
-    (marked.join(firsts, ["same", "key"], "left_semi").select("key", F.explode("anchors").alias("anchor")).join(shared, "anchor", "left_semi")
-     .groupBy("key").agg(F.collect_set("anchor").alias("anchors")).write.parquet(f"{folder}/shared"))
+    # Every text counts once, so an anchor that is counted twice is in two texts; no text need be named for that.
+    texts = marked.join(firsts, ["same", "key"], "left_semi").select("key", F.explode("anchors").alias("anchor"))
+    shared = texts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    (texts.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+     .write.parquet(f"{folder}/shared"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=HASHED):
