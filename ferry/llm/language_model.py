@@ -163,9 +163,10 @@ def runs_before(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.n
 def _filter(keys: DataFrame) -> np.ndarray:
     """A bit for the first bits of every key in the column gram; its size does not depend on their number."""
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER}) & 63 as int))")
-    rows = keys.groupBy(F.shiftrightunsigned("gram", 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    rows = keys.groupBy(F.shiftrightunsigned("gram", 70 - FILTER).alias("at")).agg(F.bit_or(bit).alias("bits"))
     bits = np.zeros(1 << FILTER - 6, dtype=np.uint64)
-    bits[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    for part in rows.toArrow().to_batches():
+        bits[part.column(0).to_numpy()] = part.column(1).to_numpy().view(np.uint64)
     return bits
 
 
@@ -222,6 +223,7 @@ def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: f
             return _longer(context[use], tokens[use]), context[use], suffix[use]
 
         _counted(texts, grams).filter(F.col("n") >= LEAST).write.parquet(f"{folder}/counted-{level}")
+        shared.destroy()
         found = _judged(spark.read.parquet(f"{folder}/counted-{level}"), runs, tree.discount, divergence)
         found.write.parquet(f"{folder}/runs-{level}")
         runs = spark.read.parquet(f"{folder}/runs-{level}")
