@@ -175,3 +175,21 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "do
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(data, pa.binary())], [key, "ids", "decoded"])
 
     return map_slices(encoded.select(key, "ids"), texts, f"{key} {dict(encoded.dtypes)[key]}, ids array<int>, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every document and decode its ids again, in one pass: columns key, ids and decoded.
+
+    The same rows as :func:`decode_documents` after :func:`encode_documents`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((Codec(ranks), token_table(ranks)))
+
+    def code(rows: pa.RecordBatch) -> pa.RecordBatch:
+        codec, table = shared.value
+        ids = [codec.encode(t).view(np.int32) for t in rows.column(1).to_pylist()]
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
+        return pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array([decode(x.tolist(), table) for x in ids], pa.binary())], [key, "ids", "decoded"])
+
+    return map_slices(docs.select(F.col(key), text_or_empty(text).alias("text")), code,
+                      f"{key} {dict(docs.dtypes)[key]}, ids array<int>, decoded binary")

@@ -48,7 +48,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     ranks = bpe.read_ranks(_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    coded = bpe.decode_documents(bpe.encode_documents(read_documents(prepare(spark), data_dir), ranks), ranks)
+    coded = bpe.round_trip(read_documents(prepare(spark), data_dir), ranks)
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -29,6 +29,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, odd_docs, od
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     rows = bpe.decode_documents(bpe.encode_documents(odd_docs, ranks), ranks).collect()
     assert len(rows) == len(odd_texts)
+    assert sorted(rows) == sorted(bpe.round_trip(odd_docs, ranks).collect())
     for r in rows:
         text = odd_texts[r["doc_id"] // 3] or ""
         assert r["ids"] == library.encode_ordinary(text)
