@@ -89,13 +89,14 @@ def _version_field(table_name: Column, img: Column) -> Column:
     return expr
 
 
-def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF) -> DataFrame:
+def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF, keep: list[str] | None = None) -> DataFrame:
     """Parse every record of the table topics and say whether it is usable.
 
     Returns the position, ``table_name`` (text after the topic's last dot), ``op``, ``id``,
     ``version`` (upserts: the image's version column, else the commit time, else ``as_of``; null
     for deletes), ``commit_ts``, the typed ``image``, ``reason`` (null when usable, else the first
     of null_value, bad_json, unknown_op, missing_image, bad_value) and the raw ``text``.
+    ``keep`` names further columns of ``records`` to carry along.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
     # The parser stops after the first value, whatever follows. As the first of two elements, the
@@ -112,6 +113,7 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
         "offset",
         "timestamp",
         "table_name",
+        *(keep or []),
         F.inline(F.array(F.struct(text.alias("text"), env.alias("elements")))),
     ).withColumn("env", F.get("elements", F.lit(0)))
     op = F.col("env.op")
@@ -148,6 +150,7 @@ def classify_records(records: DataFrame, prefix: str = TOPIC_PREFIX, as_of=AS_OF
         img.alias("image"),
         reason.alias("reason"),
         "text",
+        *(keep or []),
     )
 
 

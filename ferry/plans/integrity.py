@@ -46,6 +46,31 @@ def restricted_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
+def restore_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the source tables from the target's documents, as far as the source's schema accepts them.
+
+    Each table is written once, parents first, to ``<table>/outcome=<outcome>``: the folder of 'loaded'
+    has the rows to load, the others the documents that were set aside. Returns each document's outcome.
+    """
+    from ferry.operators.documents import write_distinct_docs
+    from ferry.operators.restore import LOADED, accept_rows, read_rows
+    from ferry.sources import read_replica_docs
+    from ferry.spec import TABLES
+
+    setup(spark)
+    out = run_dir(spark, "restore")
+    docs = write_distinct_docs(read_replica_docs(spark, data_dir).filter(F.col("collection").isin(*TABLES)), f"{out}/documents")
+    loaded, outcomes = {}, []
+    for name, spec in TABLES.items():
+        rows = accept_rows(read_rows(docs.filter(F.col("collection") == name), spec), spec, loaded)
+        (rows.withColumn("body", F.when(F.col("outcome") != LOADED, F.col("body")))
+         .write.partitionBy("outcome").parquet(f"{out}/{name}"))
+        written = spark.read.schema(f"{spec.ddl}, body string, outcome string").parquet(f"{out}/{name}")
+        loaded[name] = written.filter(F.col("outcome") == LOADED).select(*spec.column_names)
+        outcomes.append(written.select(F.lit(name).alias("table_name"), "id", "outcome"))
+    return K._union(outcomes)
+
+
 def upsert_marker_order(spark: SparkSession, data_dir: str, key: int = 999999) -> DataFrame:
     """Insert or update the sentinel order: status PAID and a fresh updated_at, as the source writes."""
     setup(spark)

@@ -55,6 +55,40 @@ def replicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/orders")
 
 
+def nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per order of the replica, with its customer, items and payments inside.
+
+    The whole log is applied to the extracts first; the documents are written to a fresh folder.
+    """
+    from ferry.operators.nested import nest_orders
+
+    setup(spark)
+    out = run_dir(spark, "nested-orders")
+    write_state(fold_log_into_extracts(spark, data_dir), f"{out}/state")
+    state = read_state(spark, f"{out}/state")
+    nest_orders({t: replica_table(state, t) for t in TABLES}).write.parquet(f"{out}/orders")
+    return spark.read.parquet(f"{out}/orders")
+
+
+def refetch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that may be wrong because a change to them was unusable and nothing later made it good.
+
+    The log is parsed once and kept without its texts and row images, which the answer does not need.
+    """
+    from ferry.operators.refetch import record_key, refetch_keys
+
+    setup(spark)
+    out = run_dir(spark, "refetch")
+    (classify_records(table_records(spark, data_dir, list(TABLES)), keep=["key"])
+     .select(*POSITION, "table_name", "op", "version", "reason", F.when(F.col("reason").isNull(), F.col("id")).otherwise(record_key()).alias("id"))
+     .write.parquet(f"{out}/log"))
+    log = spark.read.parquet(f"{out}/log")
+    nothing = F.lit(None).cast("string")
+    start = extract_events(extracts(spark, data_dir)).withColumn("_payload", nothing)
+    state = fold(start.unionByName(change_events(_usable(log), nothing)))
+    return refetch_keys(log.filter(F.col("reason").isNotNull()), state)
+
+
 def state_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the target should hold where the replication consumer stopped.
 

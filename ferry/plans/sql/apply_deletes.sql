@@ -1,39 +1,5 @@
 -- Expected result of apply_deletes, computed with plain SQL.
-WITH -- Change records read as a plain SQL pipeline: route, parse, classify, version.
-raw AS (
-  SELECT DISTINCT topic, "partition", "offset", "timestamp", value,
-         regexp_extract(topic, '[^.]*$') AS table_name, decode(value) AS text
-  FROM change_records WHERE starts_with(topic, 'postgres.public.')),
-parsed AS (
-  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_obj
-  FROM raw),
-env AS (
-  SELECT *, CASE WHEN is_obj THEN json_extract_string(text, '$.op') END AS op,
-         CASE WHEN is_obj THEN TRY_CAST(json_extract_string(text, '$.source.ts_ms') AS BIGINT) END AS ts_ms
-  FROM parsed),
-imgs AS (
-  SELECT *, CASE WHEN op IN ('c', 'u', 'r') THEN json_extract(text, '$.after')
-                 WHEN op = 'd' THEN json_extract(text, '$.before') END AS img0
-  FROM env),
-classified AS (
-  SELECT *, CASE WHEN json_type(img0) = 'OBJECT' THEN img0 END AS img FROM imgs),
-checked AS (
-  SELECT topic, "partition", "offset", "timestamp", table_name, text, op, img, ts_ms,
-    TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) AS id,
-    CASE WHEN value IS NULL THEN 'null_value'
-         WHEN NOT is_obj THEN 'bad_json'
-         WHEN op IS NULL OR op NOT IN ('c', 'u', 'r', 'd') THEN 'unknown_op'
-         WHEN img IS NULL OR TRY_CAST(json_extract_string(img, '$.id') AS BIGINT) IS NULL THEN 'missing_image'
-         WHEN (json_extract_string(img, '$.price') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.price')), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(img, '$.unit_price') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.unit_price')), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(img, '$.total_amount') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.total_amount')), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$'))
-           OR (json_extract_string(img, '$.amount') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.amount')), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(img, '$.created_at') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.created_at')), '^-?\d+$') AND NOT regexp_matches(trim(json_extract_string(img, '$.created_at')), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')) OR (json_extract_string(img, '$.updated_at') IS NOT NULL AND NOT regexp_matches(trim(json_extract_string(img, '$.updated_at')), '^-?\d+$') AND NOT regexp_matches(trim(json_extract_string(img, '$.updated_at')), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')) THEN 'bad_value'
-    END AS reason
-  FROM classified),
-usable AS (
-  SELECT topic, "partition", "offset", "timestamp", table_name, op, id, img,
-    CASE WHEN op <> 'd' THEN coalesce(
-      CASE WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^-?\d+$') THEN make_timestamp(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END)::BIGINT)::TIMESTAMPTZ WHEN regexp_matches(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN TRY_CAST(trim(CASE WHEN table_name = 'order_items' THEN json_extract_string(img, '$.created_at') ELSE json_extract_string(img, '$.updated_at') END) AS TIMESTAMPTZ) END,
-      make_timestamp(ts_ms * 1000)::TIMESTAMPTZ, TIMESTAMPTZ '2026-09-23 00:00:00+00') END AS version,
-    make_timestamp(ts_ms * 1000)::TIMESTAMPTZ AS commit_ts
-  FROM checked WHERE reason IS NULL)
+WITH
+{changes}
 SELECT DISTINCT collection, doc_id FROM replica_docs d
 WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.op = 'd' AND u.table_name = d.collection AND u.id = d.doc_id)

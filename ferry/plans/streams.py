@@ -11,6 +11,7 @@ from ferry.plans.common import extracts, setup
 from ferry.session import run_dir
 from ferry.streaming import replicate as R
 from ferry.streaming import stats as S
+from ferry.streaming import totals as T
 
 
 def run_replication(spark: SparkSession, data_dir: str, target: str, timeout: float | None = None,
@@ -74,6 +75,19 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
+def stream_status_totals(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Rows and money per status of orders and payments, kept current while changes stream in.
+
+    The extracts are the start. Given an existing ``target`` folder, the stream goes on where it stopped.
+    """
+    setup(spark)
+    target = target or run_dir(spark, "totals")
+    T.initialise(spark, target, extract_events(extracts(spark, data_dir, list(T.AMOUNTS))))
+    records = R.read_change_stream(spark, data_dir, files_per_trigger=files_per_trigger)
+    T.start_totals(spark, records, target, f"{target}/_checkpoint").awaitTermination()
+    return T.read_totals(spark, target)
+
+
 def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole migration, resumed from where the earlier runs stopped: ranged snapshot copy,
     catch-up on the change stream, final drain, then the validation report.

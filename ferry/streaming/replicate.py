@@ -52,7 +52,7 @@ def read_change_stream(spark: SparkSession, folder: str, name: str = "change_rec
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _committed(spark: SparkSession, target: str, kind: str) -> list[int]:
+def committed(spark: SparkSession, target: str, kind: str) -> list[int]:
     """Numbers of the committed batches (kind ``batch``) or starts (kind ``start``), ascending."""
     if not _is_dir(spark, f"{target}/commits/{kind}"):
         return []
@@ -66,38 +66,43 @@ REPLICA_SCHEMA = "id bigint, _last_delete bigint, _pin int, _version timestamp,
     f"{c.name} {c.dtype}" for c in _COLUMNS) + ", table_name string"
 
 
-def _write_tables(state: DataFrame, path: str) -> None:
-    """A fold's state as typed tables, one folder per source table; deleted rows keep their delete position."""
+def write_tables(state: DataFrame, path: str) -> None:
+    """Write a fold's state as typed tables, one folder per source table; deleted rows keep their delete position."""
     (state.select("id", F.col("last_delete").alias("_last_delete"), *[F.col(f"winner.{c}").alias(f"_{c}") for c in ("pin", "version", "pos")],
                   *[F.col(f"winner.payload.{c.name}").alias(c.name) for c in _COLUMNS], "table_name")
      .write.mode("overwrite").partitionBy("table_name").parquet(path))
 
 
-def _folder(target: str, kind: str, number: int) -> str:
+def folder_of(target: str, kind: str, number: int) -> str:
     return f"{target}/replica/kind={kind}/number={number}"
 
 
-def _read_tables(spark: SparkSession, target: str, parts: list[tuple[str, int]]) -> DataFrame:
+def read_tables(spark: SparkSession, target: str, parts: list[tuple[str, int]]) -> DataFrame:
     payload = F.struct(*[F.col(c.name) for c in image_columns()])
     winner = F.struct(F.col("_pin").alias("pin"), F.col("_version").alias("version"), F.col("_pos").alias("pos"), payload.alias("payload"))
-    tables = spark.read.schema(REPLICA_SCHEMA).option("basePath", f"{target}/replica").parquet(*[_folder(target, *part) for part in parts])
+    tables = spark.read.schema(REPLICA_SCHEMA).option("basePath", f"{target}/replica").parquet(*[folder_of(target, *part) for part in parts])
     return tables.select(
         "table_name", "id", F.col("_last_delete").alias("last_delete"), F.when(F.col("_pos").isNotNull(), winner).alias("winner"))
 
 
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    """The replica state: key, winner and last delete, from the last start and the batches after it."""
-    start = _committed(spark, target, "start")[-1]
-    later = [b for b in _committed(spark, target, "batch") if b > start]
-    parts = _read_tables(spark, target, [("start", start), *[("batch", b) for b in later]])
+def read_state(spark: SparkSession, target: str, keys: DataFrame | None = None) -> DataFrame:
+    """The replica state: key, winner and last delete, from the last start and the batches after it.
+
+    With ``keys`` (table_name and id, each once) only their rows are folded.
+    """
+    start = committed(spark, target, "start")[-1]
+    later = [b for b in committed(spark, target, "batch") if b > start]
+    parts = read_tables(spark, target, [("start", start), *[("batch", b) for b in later]])
+    if keys is not None:
+        parts = parts.join(keys, ["table_name", "id"], "left_semi")
     return fold(state_events(parts)) if later else parts
 
 
 def initialise(spark: SparkSession, target: str, start_events: DataFrame) -> None:
     """Seed the state from the starting replica (e.g. extract events) unless a state exists."""
-    if not _committed(spark, target, "start"):
-        _write_tables(fold(start_events), _folder(target, "start", -1))
-        _commit(spark, target, "start", -1)
+    if not committed(spark, target, "start"):
+        write_tables(fold(start_events), folder_of(target, "start", -1))
+        commit(spark, target, "start", -1)
 
 
 def merge_state(spark: SparkSession, target: str, made: list[tuple[str, int]] | None = None) -> None:
@@ -105,19 +110,19 @@ def merge_state(spark: SparkSession, target: str, made: list[tuple[str, int]] |
 
     ``made`` has the starts and batches that the running stream wrote; those the new start replaces are removed.
     """
-    batches = _committed(spark, target, "batch")
-    if not batches or batches[-1] <= _committed(spark, target, "start")[-1]:
+    batches = committed(spark, target, "batch")
+    if not batches or batches[-1] <= committed(spark, target, "start")[-1]:
         return
     newest = batches[-1]
-    _write_tables(read_state(spark, target), _folder(target, "start", newest))
-    _commit(spark, target, "start", newest)
+    write_tables(read_state(spark, target), folder_of(target, "start", newest))
+    commit(spark, target, "start", newest)
     if made is not None:
         old = [(kind, n) for kind, n in made if n < newest or (kind, n) == ("batch", newest)]
-        remove_made(spark, [f"{target}/commits/{kind}/{n}" for kind, n in old] + [_folder(target, *part) for part in old])
+        remove_made(spark, [f"{target}/commits/{kind}/{n}" for kind, n in old] + [folder_of(target, *part) for part in old])
         made[:] = [("start", newest), *[x for x in made if x not in old]]
 
 
-def _commit(spark: SparkSession, target: str, kind: str, number: int) -> None:
+def commit(spark: SparkSession, target: str, kind: str, number: int) -> None:
     spark.createDataFrame([(number,)], COMMITS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/commits/{kind}/{number}")
 
 
@@ -131,8 +136,8 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
             "topic", "partition", "offset", "reason", F.col("text").alias("value"))
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         changes = classified.filter(F.col("reason").isNull()).drop("reason", "text")
-        _write_tables(fold(change_events(changes)), _folder(target, "batch", batch_id))
-        _commit(spark, target, "batch", batch_id)
+        write_tables(fold(change_events(changes)), folder_of(target, "batch", batch_id))
+        commit(spark, target, "batch", batch_id)
         if made is not None:
             made.append(("batch", batch_id))
     finally:

@@ -59,10 +59,10 @@ def test_a_later_drain_continues_from_committed_positions(spark, sf001, scratch)
     target = f"{scratch}/drain"
     first = streams.drain_changes(spark, sf001, timeout=300, target=target)
     assert first.filter("not drained").count() == 0
-    commits = R._committed(spark, target, "batch")
+    commits = R.committed(spark, target, "batch")
     again = streams.drain_changes(spark, sf001, timeout=300, target=target)
     # Nothing new arrived: no batch runs and the replica is unchanged.
-    assert R._committed(spark, target, "batch") == commits
+    assert R.committed(spark, target, "batch") == commits
     assert sorted(tuple(r) for r in again.drop("drained").collect()) == sorted(tuple(r) for r in first.drop("drained").collect())
 
 
@@ -74,14 +74,14 @@ def test_a_batch_that_dies_while_writing_is_repaired_by_its_retry(spark, sf001,
     R.apply_batch(spark, target, halves[0], 0)
     before = sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect())
     # The job dies with part of the batch written and nothing committed.
-    commit = R._commit
-    monkeypatch.setattr(R, "_commit", lambda *a: (_ for _ in ()).throw(RuntimeError("killed")))
+    commit = R.commit
+    monkeypatch.setattr(R, "commit", lambda *a: (_ for _ in ()).throw(RuntimeError("killed")))
     try:
         R.apply_batch(spark, target, halves[1].limit(50), 1)
     except RuntimeError:
         pass
     assert sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect()) == before
-    monkeypatch.setattr(R, "_commit", commit)
+    monkeypatch.setattr(R, "commit", commit)
     R.apply_batch(spark, target, halves[1], 1)
     assert sorted(tuple(r) for r in present_rows(R.read_state(spark, target)).collect()) == want
     R.merge_state(spark, target)
