@@ -30,7 +30,7 @@ LEAST = 20
 #: Bits (as a power of two) of the filter that spares tasks the lookup of most runs that are not in a table.
 FILTER = 27
 #: Words that a task sums up before it passes them on.
-HELD = 2_000_000
+HELD = 1_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
