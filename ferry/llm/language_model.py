@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import mixed, slices, text_or_empty, words
-from ferry.session import run_dir
+from ferry.session import remove_made, run_dir
 
 #: The token that ends every text.
 END = mixed(np.array([0xE0D], dtype=np.uint64))[0]
@@ -233,6 +233,8 @@ def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: f
         (contexts.select(F.col("context").bitwiseXOR(F.lit(mark)).alias("gram"), "n", "value")
          .unionByName(kept.select("gram", "n", (F.col("log") - F.col("shorter") - F.col("back")).alias("value")))
          .write.mode("append").parquet(tree.table))
+        # The next length needs only these runs; what led to them is no longer read.
+        remove_made(spark, [f"{folder}/counted-{level}", *([f"{folder}/runs-{level - 1}"] if level > 1 else [])])
     values = spark.read.parquet(tree.table)
     tree.bits = _filter(values)
     tree.keys, tree.values = _held(values.filter(often), "gram", "value")
