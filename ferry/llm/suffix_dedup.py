@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm.batches import HASHED, hashed_spans, map_slices, slices, text_or_empty, utf8
 from ferry.llm.suffix_order import suffix_ranks
-from ferry.session import run_dir
+from ferry.session import remove_made, run_dir
 
 #: Bytes of an anchor. A passage of L bytes has L - ANCHOR + 1 of them, of which the smallest hash counts.
 ANCHOR = 20
@@ -75,16 +75,17 @@ def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndar
     return np.sort(order[earliest < own])
 
 
-def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
     """Where passages start that also start in a document with a smaller key.
 
     Columns: key, start (byte in the UTF-8 text) and mask (bit i: a repeated passage starts i bytes
     further on). Only distinct texts are listed: later copies of a text are not, because all that
     they have is repeated. Keys must be integers, not null and not repeated; null texts are empty.
-    ``length`` is 28 to 82 bytes.
+    ``length`` is 28 to 82 bytes. Surroundings are kept in ``folder``, a new one by default, as long as
+    the result is read; what only earlier steps need is removed as soon as they end.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "suffix-dedup")
+    folder = folder or run_dir(spark, "suffix-dedup")
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     reach = length - ANCHOR  # bytes before an anchor in which a passage with it can start
 
@@ -108,6 +109,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
     shared = texts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     (texts.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
      .write.parquet(f"{folder}/shared"))
+    remove_made(spark, [f"{folder}/anchors"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=HASHED):
@@ -127,7 +129,9 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
                 ["anchor", "key", "start", "around"])
 
     (rows.join(spark.read.parquet(f"{folder}/shared"), "key").select("key", "text", "anchors")
-     .mapInArrow(surroundings, "anchor int, key bigint, start bigint, around binary").write.parquet(f"{folder}/around"))
+     .mapInArrow(surroundings, "anchor int, key bigint, start bigint, around binary")
+     .write.option("compression", "zstd").parquet(f"{folder}/around"))
+    remove_made(spark, [f"{folder}/shared"])
     around = spark.read.parquet(f"{folder}/around").withColumn("same", F.xxhash64("anchor", "around"))
     entries = around.groupBy("anchor", "around", "same").agg(F.min("key").alias("key"))
 
@@ -183,7 +187,9 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "suffix-removal")
-    repeated_passages(docs, length, key, text).groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("found")).write.parquet(f"{folder}/found")
+    (repeated_passages(docs, length, key, text, f"{folder}/passages").groupBy("key")
+     .agg(F.collect_list(F.struct("start", "mask")).alias("found")).write.parquet(f"{folder}/found"))
+    remove_made(spark, [f"{folder}/passages"])
     found = spark.read.parquet(f"{folder}/found")
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     copies = rows.select("key", F.sha2("text", 256).alias("same"))
