@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm.batches import HASHED, hashed_spans, map_slices, slices, text_or_empty, utf8
 from ferry.llm.suffix_order import suffix_ranks
-from ferry.session import remove_made, run_dir
+from ferry.session import brief_shuffles, remove_made, run_dir
 
 #: Bytes of an anchor. A passage of L bytes has L - ANCHOR + 1 of them, of which the smallest hash counts.
 ANCHOR = 20
@@ -107,8 +107,9 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
     # Every text counts once, so an anchor that is counted twice is in two texts; no text need be named for that.
     texts = marked.join(firsts, ["same", "key"], "left_semi").select("key", F.explode("anchors").alias("anchor"))
     shared = texts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    (texts.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-     .write.parquet(f"{folder}/shared"))
+    with brief_shuffles(spark):
+        (texts.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+         .write.parquet(f"{folder}/shared"))
     remove_made(spark, [f"{folder}/anchors"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +129,16 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
                  pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())],
                 ["anchor", "key", "start", "around"])
 
-    (rows.join(spark.read.parquet(f"{folder}/shared"), "key").select("key", "text", "anchors")
-     .mapInArrow(surroundings, "anchor int, key bigint, start bigint, around binary")
-     .write.option("compression", "zstd").parquet(f"{folder}/around"))
-    remove_made(spark, [f"{folder}/shared"])
-    around = spark.read.parquet(f"{folder}/around").withColumn("same", F.xxhash64("anchor", "around"))
-    entries = around.groupBy("anchor", "around", "same").agg(F.min("key").alias("key"))
+    with brief_shuffles(spark):
+        (rows.join(spark.read.parquet(f"{folder}/shared"), "key").select("key", "text", "anchors")
+         .mapInArrow(surroundings, "anchor int, key bigint, start bigint, around binary")
+         .write.option("compression", "zstd").parquet(f"{folder}/around"))
+        remove_made(spark, [f"{folder}/shared"])
+        around, same = spark.read.parquet(f"{folder}/around"), F.xxhash64("anchor", "around").alias("same")
+        (around.groupBy("anchor", "around").agg(F.min("key").alias("key"))
+         .write.option("compression", "zstd").parquet(f"{folder}/entries"))
+        around.select(same, "key", "start", F.length("around").cast("short").alias("size")).write.parquet(f"{folder}/places")
+        remove_made(spark, [f"{folder}/around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries come sorted by anchor; whole anchors are gathered up to SORTED bytes."""
@@ -150,32 +155,32 @@ def repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id", te
             cut = table.num_rows if batch is None else int(np.searchsorted(table["anchor"].to_numpy(), last))
             held = [table.slice(cut)]
             table, anchor = table.slice(0, cut), table["anchor"].to_numpy()[:cut]
-            again = anchor[1:] == anchor[:-1]
-            table = table.filter(pa.array(np.append(again, False) | np.append(False, again)[:cut])) if cut > 1 else table.slice(0, 0)
-            if table.num_rows:  # an anchor with one kind of surroundings has nothing to compare
-                yield _compared(table.combine_chunks(), length)
+            if table.num_rows:
+                yield _compared(table, anchor, length)
 
-    masks = (entries.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "around", "same", "key")
-             .mapInArrow(compare, "same bigint, first bigint, mask bigint"))
+    with brief_shuffles(spark):
+        (spark.read.parquet(f"{folder}/entries").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "around", same, "key")
+         .mapInArrow(compare, "same bigint, first bigint, mask bigint").write.parquet(f"{folder}/masks"))
+    remove_made(spark, [f"{folder}/entries"])
     # What the earliest document with some surroundings has repeated is in the masks; all later ones repeat it whole.
-    places = around.select("same", "key", "start", F.length("around").alias("size"))
-    earliest = entries.select("same", F.col("key").alias("first"))
-    return (places.join(masks, "same").filter("key = first").select("key", "start", "mask")
-            .unionByName(places.join(earliest, "same").filter("key > first")
-                         .select("key", "start", F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1").alias("mask"))))
-
-
-def _compared(table: pa.Table, length: int) -> pa.RecordBatch:
-    data, offsets = utf8(table["around"].combine_chunks())
-    owner = table["key"].to_numpy()
-    found = repeats(data, offsets[:-1], offsets[1:], owner, length)
-    piece = np.searchsorted(offsets, found, side="right") - 1
-    first = np.flatnonzero(np.diff(piece, prepend=-1))
-    bits = np.left_shift(np.int64(1), found - offsets[piece])
-    mask = np.bitwise_or.reduceat(bits, first) if len(first) else bits
-    which = piece[first]
-    return pa.RecordBatch.from_arrays([table["same"].combine_chunks().take(pa.array(which)), pa.array(owner[which]), pa.array(mask)],
-                                      ["same", "first", "mask"])
+    whole = F.expr(f"shiftleft(1L, greatest(size - {length} + 1, 0)) - 1")
+    mask = F.when(F.col("key") > F.col("first"), whole).when(F.col("key") == F.col("first"), F.col("mask"))
+    return (spark.read.parquet(f"{folder}/places").join(spark.read.parquet(f"{folder}/masks"), "same")
+            .select("key", "start", mask.alias("mask")).filter("mask <> 0"))
+
+
+def _compared(table: pa.Table, anchor: np.ndarray, length: int) -> pa.RecordBatch:
+    """Every entry with the passages in it that start in an entry of an earlier document too."""
+    mask = np.zeros(table.num_rows, np.int64)
+    again = anchor[1:] == anchor[:-1]
+    several = np.flatnonzero(np.append(again, False) | np.append(False, again))
+    if len(several):  # an anchor with one kind of surroundings has nothing to compare
+        some = table.take(pa.array(several)).combine_chunks()
+        data, offsets = utf8(some["around"].combine_chunks())
+        found = repeats(data, offsets[:-1], offsets[1:], some["key"].to_numpy(), length)
+        piece = np.searchsorted(offsets, found, side="right") - 1
+        np.bitwise_or.at(mask, several[piece], np.left_shift(np.int64(1), found - offsets[piece]))
+    return pa.RecordBatch.from_arrays([table["same"].combine_chunks(), table["key"].combine_chunks(), pa.array(mask)], ["same", "first", "mask"])
 
 
 def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,8 +192,9 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "suffix-removal")
-    (repeated_passages(docs, length, key, text, f"{folder}/passages").groupBy("key")
-     .agg(F.collect_list(F.struct("start", "mask")).alias("found")).write.parquet(f"{folder}/found"))
+    passages = repeated_passages(docs, length, key, text, f"{folder}/passages")
+    with brief_shuffles(spark):
+        passages.groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("found")).write.parquet(f"{folder}/found")
     remove_made(spark, [f"{folder}/passages"])
     found = spark.read.parquet(f"{folder}/found")
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))

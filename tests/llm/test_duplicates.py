@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -79,6 +80,19 @@ def test_passages_of_earlier_documents_are_removed(odd_docs, odd_texts, chunk, m
     assert suffix_dedup.without_repeats(odd_docs.limit(0)).collect() == []
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, odd_docs):
+    def shuffled():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return {b for b in blocks.split() if b.startswith("shuffle_")}
+
+    before = shuffled()
+    suffix_dedup.repeated_passages(odd_docs)
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:  # files go in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def _near(a, b):
     """At most one word replaced, inserted or deleted; none if a line has less than three."""
     if min(len(a), len(b)) < 3:
