@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm import bpe, exact_dedup, jaccard_join, packing, quality, suffix_dedup
 from ferry.llm.queries import GOOD, quality_field
-from ferry.session import prepare, run_dir
+from ferry.session import brief_shuffles, prepare, run_dir
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; each result is written to the shared folder and read again."""
     folder = run_dir(prepare(spark), "corpus")
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+    with brief_shuffles(spark):
+        for i, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
+            docs = spark.read.parquet(f"{folder}/{i}")
     return docs
