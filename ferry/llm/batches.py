@@ -96,6 +96,18 @@ def hashed_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def hashed_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of all byte strings of ``width`` bytes; the upper bits are the better ones."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_VALUE[data] * up[:len(data)], out=sums[1:])
+    out = sums[width:] - sums[:-width]
+    out *= down[:len(out)]
+    out ^= out >> np.uint64(32)
+    out *= _MIX[0]
+    return out
+
+
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of every text: 64-bit hashes in text order, and each text's first word (and the end)."""
     hashes, _, offsets = placed_words(texts)

@@ -7,7 +7,7 @@ repeat would move the corpus many times over, so the work is narrowed first, wit
    wherever the passage stands. Only anchors found in two different texts can lie in a repeat.
 2. The surroundings of those anchors, just wide enough for every passage that holds the anchor, are
    dealt by anchor. Equal surroundings are one entry with its earliest place.
-3. Each task ranks the suffixes of its surroundings with a difference cover and compares the
+3. Each task ranks the suffixes of its surroundings by longer and longer prefixes and compares the
    neighbours in that order: runs with an equal prefix of ``length`` bytes are the repeats.
 """
 
@@ -21,36 +21,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.llm.batches import HASHED, hashed_spans, map_slices, slices, text_or_empty, utf8
+from ferry.llm.batches import HASHED, hashed_spans, hashed_windows, map_slices, slices, text_or_empty, utf8
 from ferry.llm.suffix_order import suffix_ranks
 from ferry.session import brief_shuffles, remove_made, run_dir
 
 #: Bytes of an anchor. A passage of L bytes has L - ANCHOR + 1 of them, of which the smallest hash counts.
 ANCHOR = 20
 #: Bytes of surroundings that are sorted at once, few enough for a core's cache; one anchor's are never divided.
-SORTED = 60_000
+SORTED = 30_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the anchors of all texts, ascending, and their 32-bit hashes."""
-    count = len(data) - ANCHOR + 1
-    if count <= 0 or len(data) < length:
+    if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    start = np.arange(count)
-    hashes = hashed_spans(data, start, start + ANCHOR) >> np.uint64(32)
-    low = (hashes << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - start.astype(np.uint64))
+    hashes = hashed_windows(data, ANCHOR)
+    # The place in the lower half makes all numbers differ, and the later one of equal anchors smaller.
+    low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(0xFFFFFFFF, 0xFFFFFFFF - len(hashes), -1, dtype=np.uint64)
     width, span = length - ANCHOR + 1, 1
     while 2 * span <= width:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
     if span < width:
         low = np.minimum(low[:span - width], low[width - span:])
-    passages = np.arange(len(low))
-    inside = offsets[np.searchsorted(offsets, passages, side="right")] - passages >= length
-    picked = np.zeros(count, dtype=bool)
-    picked[(np.uint64(0xFFFFFFFF) - (low[inside] & np.uint64(0xFFFFFFFF))).astype(np.int64)] = True
-    place = np.flatnonzero(picked)
-    return place, hashes[place].astype(np.uint32).view(np.int32)
+    inside = np.repeat(offsets[1:] - length, np.diff(offsets))[:len(low)] >= np.arange(len(low))
+    low = low[inside]
+    low = low[np.flatnonzero(np.diff(low, prepend=~low[:1]))]  # neighbouring passages mostly share their anchor
+    return (np.uint64(0xFFFFFFFF) - (low & np.uint64(0xFFFFFFFF))).astype(np.int64), (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -58,10 +55,9 @@ def repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndar
 
     ``data`` holds the pieces data[start:end] end to end; passages do not cross pieces.
     """
-    rank = suffix_ranks(data, length)
     piece = np.repeat(np.arange(len(start)), end - start)
-    order = np.argsort(rank, kind="stable")
-    order = order[order + length <= end[piece[order]]]
+    order = np.flatnonzero(np.arange(len(data)) + length <= end[piece])
+    order = order[np.argsort(suffix_ranks(data, length)[order])]
     if not len(order):
         return order
     words = np.lib.stride_tricks.sliding_window_view(data, 8) if len(data) >= 8 else np.zeros((0, 8), np.uint8)
@@ -203,11 +199,8 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
     later = copies.join(first, "same").filter(F.col("key") > F.col("first")).select("key", F.lit(True).alias("copy"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            out = [_removed(t.encode(), f, bool(c), length) for t, f, c in zip(*(part.column(i).to_pylist() for i in (1, 2, 3)), strict=True)]
-            size, removed, spans, kept = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x, pa.int64()) for x in (size, removed, spans)), pa.array(kept, pa.binary())],
-                                             [key, "n_bytes", "n_removed", "n_spans", "kept"])
+        for part in slices(batches, size=HASHED):
+            yield pa.RecordBatch.from_arrays([part.column(0), *_removed(*part.columns[1:], length)], [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (rows.join(found, "key", "left").join(later, "key", "left").select("key", "text", "found", "copy")
             .mapInArrow(remove, f"{key} bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
@@ -229,16 +222,22 @@ def cut_texts(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str
         *[F.coalesce(changed["_text"], docs[text]).alias(c) if c == text else docs[c] for c in docs.columns])
 
 
-def _removed(data: bytes, found: list[dict] | None, copy: bool, length: int) -> tuple[int, int, int, bytes]:
-    if copy and len(data) >= length:
-        return len(data), len(data), 1, b""
-    if not found:
-        return len(data), 0, 0, data
-    start, mask = (np.array([f[c] for f in found], dtype=np.int64) for c in ("start", "mask"))
+def _removed(texts: pa.Array, found: pa.ListArray, copy: pa.BooleanArray, length: int) -> tuple[pa.Array, ...]:
+    """Bytes, bytes removed, runs removed and what is left of every text."""
+    data, offsets = utf8(texts)
+    size, passages = np.diff(offsets), found.flatten()
+    start, mask = (passages.field(c).to_numpy(zero_copy_only=False) for c in ("start", "mask"))
+    start = start + np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
     begins = np.zeros(len(data), dtype=bool)
-    for bit in range(int(mask.max()).bit_length()):
+    for bit in range(int(mask.max(initial=0)).bit_length()):
         begins[start[(mask >> bit) & 1 == 1] + bit] = True
     upto = np.concatenate([np.zeros(length, np.int64), np.cumsum(begins)])
     gone = upto[length:] > upto[:-length]
-    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-    return len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
+    gone |= np.repeat(copy.fill_null(False).to_numpy(zero_copy_only=False) & (size >= length), size)
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[offsets] = True
+    runs = gone & (first[:-1] | ~np.concatenate([[False], gone[:-1]])[:len(data)])
+    removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (gone, runs))
+    ends = np.concatenate([[0], np.cumsum(size - removed)]).astype(np.int32)
+    kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+    return pa.array(size), pa.array(removed), pa.array(spans), kept

@@ -1,21 +1,17 @@
-"""Suffix sorting with a difference cover, on numpy arrays."""
+"""Suffix sorting by growing prefixes, on numpy arrays."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def _names(columns: list[np.ndarray]) -> np.ndarray:
-    """Ranks (from 1) of rows of small non-negative numbers; equal rows have equal ranks."""
-    rank, size = columns[0].astype(np.int64), int(columns[0].max(initial=0)) + 1
-    for c in columns[1:]:
-        if size * (top := int(c.max(initial=0)) + 1) >= 1 << 62:
-            rank = np.unique(rank, return_inverse=True)[1]
-            size = int(rank.max(initial=0)) + 1
-        rank, size = rank * top + c, size * top
-    order = np.argsort(rank)
-    new = np.diff(rank[order], prepend=-1) > 0
-    out = np.empty(len(rank), dtype=np.int64)
+def _names(keys: np.ndarray) -> np.ndarray:
+    """Ranks (from 1) of numbers; equal ones have equal ranks."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    ordered = keys[order]
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    out = np.empty(len(keys), dtype=np.int64)
     out[order] = np.cumsum(new)
     return out
 
@@ -23,36 +19,20 @@ def _names(columns: list[np.ndarray]) -> np.ndarray:
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     """Ranks of all suffixes by their first ``depth`` symbols at least; equal ones may share a rank.
 
-    Suffixes that start at places 1 and 2 modulo 3 are the sample: for any two places one of the
-    next three steps leads both into the sample. Their first three symbols are sorted and named;
-    if names repeat, the text of names is ranked the same way. The other suffixes are sorted by
-    one symbol and the rank that follows, and merged into the sample.
+    Symbols are non-negative and below 2^31 - 1. As many neighbouring symbols as fit in 62 bits are one
+    number, and its rank is the symbol of the next round. So every round ranks prefixes that are
+    several times longer, until they are long enough or all differ.
     """
-    n = len(text)
-    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(3, np.int64)])
-    one, two = np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)
-    sample = np.concatenate([one, two])
-    name = _names([padded[np.minimum(sample + k, n + 2)] for k in range(3)])
-    if depth > 3 and name.max(initial=0) < len(name):
-        # A zero between the two halves ends the comparison of the first.
-        name = suffix_ranks(np.concatenate([name[:len(one)], [0], name[len(one):]]), -(-depth // 3))
-        name = np.delete(name, len(one))
-    rank = np.zeros(n + 4, dtype=np.int64)
-    rank[sample] = name
-    rest = np.arange(0, n, 3)
-    size = int(rank.max()) + 1
-    # Keys that order the rest against each half of the sample. All lookups go in sorted order, which is far faster.
-    by_one, by_two = padded[rest] * size + rank[rest + 1], _names([padded[:n], np.append(padded[1:n], 0), rank[2:n + 2]])
-    ordered_one = np.sort(padded[one[one < n]] * size + rank[one[one < n] + 1])
-    ordered_two = np.sort(by_two[two[two < n]])
-    out = np.zeros(n, dtype=np.int64)
-    order = np.argsort(by_one)
-    by_one = by_one[order]
-    below = np.searchsorted(ordered_one, by_one) + np.searchsorted(ordered_two, by_two[rest[order]])
-    out[rest[order]] = below + np.searchsorted(by_one, by_one)
-    # A sampled suffix comes after the sample below it and the rest that is smaller.
-    inside = sample[sample < n]
-    inside = inside[np.argsort(rank[inside])]
-    place = np.searchsorted(rank[inside], rank[inside])
-    out[inside] = place + np.searchsorted(np.sort(below), place, side="right")
-    return out
+    n, span = len(text), 1
+    rank = text.astype(np.int64) + 1  # 0 is what follows the end
+    while n:
+        bits = int(rank.max()).bit_length()
+        parts = min(62 // bits, -(-depth // span))
+        keys = rank.copy()
+        for k in range(1, parts):
+            keys <<= bits
+            keys[:max(0, n - k * span)] |= rank[k * span:]
+        rank, span = _names(keys), span * parts
+        if span >= depth or rank.max() == n:
+            break
+    return rank

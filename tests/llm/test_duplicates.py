@@ -59,6 +59,14 @@ def test_suffix_ranks_order_all_suffixes():
         assert len(set(rank.tolist())) == len(text)
 
 
+def test_suffix_ranks_sort_bytes_three_times(monkeypatch):
+    sorted_, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **more: sorted_.append(len(a)) or argsort(a, *args, **more))
+    text = np.tile(np.random.default_rng(4).integers(0, 256, 500), 20)
+    suffix_ranks(text, 50)
+    assert sum(sorted_) <= 3 * len(text)
+
+
 @pytest.mark.parametrize("chunk", [suffix_dedup.SORTED, 200])
 def test_passages_of_earlier_documents_are_removed(odd_docs, odd_texts, chunk, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SORTED", chunk)
