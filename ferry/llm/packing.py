@@ -22,50 +22,18 @@ from pyspark.sql import functions as F
 
 from ferry.llm.batches import slices, text_or_empty
 from ferry.llm.bpe import SPLIT
-from ferry.llm.pieces import REMEMBERED_CHARS, Recent, pieces
 from ferry.session import run_dir
 
 
 class PieceEncoder:
-    """Token ids of texts by a byte-level BPE vocabulary, remembering the ids of frequent pieces."""
+    """Token ids of texts by a byte-level BPE vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        self.width[list(ranks.values())] = [len(token) for token in ranks]
-        self.known = Recent(self.whole)
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
-    def learn(self, new: list[str]) -> None:
-        """Encode new pieces; those that start with a space are encoded joined and divided after."""
-        joined = []
-        for piece in new:
-            if len(piece) > 1 and piece[0] == " " and not piece[-1].isspace():
-                joined.append(piece)
-            else:
-                self.known[piece] = self.whole(piece)
-        data = self.whole("".join(joined))
-        ends = np.cumsum(self.width[np.frombuffer(data, dtype="<u4")])
-        cuts = 4 * (np.searchsorted(ends, np.cumsum([len(p.encode()) for p in joined])) + 1)
-        last = 0
-        for piece, cut in zip(joined, cuts.tolist(), strict=True):
-            self.known[piece] = data[last:cut]
-            last = cut
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = [pieces(t) for t in texts]
-        self.known.turn()
-        new = set().union(*(c for c in cut if c is not None)).difference(self.known)
-        self.known.update((p, self.known.older[p]) for p in new & self.known.older.keys())
-        new.difference_update(self.known)
-        once = {p: self.whole(p) for p in new if len(p) > REMEMBERED_CHARS}
-        self.learn(list(new.difference(once)))
-        known = self.known
-        return [self.whole(t) if c is None else b"".join([once[p] if p in once else known[p] for p in c]) if once
-                else b"".join(map(known.__getitem__, c)) for t, c in zip(texts, cut, strict=True)]
+        return [np.array(self.encoding.encode_ordinary(t), dtype="<u4").tobytes() for t in texts]
 
 
 #: The encoder of this worker, by the call that it serves.
@@ -83,11 +51,11 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int, key: str = "
     shared, call = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if call not in _ENCODERS:  # a worker that serves another call lets go of the last one's pieces
+        if call not in _ENCODERS:  # a worker that serves another call lets go of the last one's vocabulary
             _ENCODERS.clear()
             _ENCODERS[call] = PieceEncoder(shared.value)
         encoder = _ENCODERS[call]
-        small = len(encoder.width) <= 1 << 16 and end_id < 1 << 16
+        small = encoder.encoding.n_vocab <= 1 << 16 and end_id < 1 << 16
         part, served = TaskContext.get().partitionId(), {}
         end = np.array([end_id], dtype="<u4").tobytes()
         for rows in slices(batches):

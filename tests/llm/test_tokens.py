@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -53,6 +54,15 @@ def test_any_text_is_encoded_like_both_libraries(ranks, tokenizer_json):
     check()
 
 
+def test_packing_encodes_each_text_in_one_go(ranks):
+    encoder, calls = packing.PieceEncoder(ranks), []
+    library = encoder.encoding
+    encoder.encoding = SimpleNamespace(encode_ordinary=lambda t: calls.append(t) or library.encode_ordinary(t))
+    texts = ["some words and " + "a" * 60 + " at last", "some other words"]
+    encoder.encode(texts)
+    assert calls == texts
+
+
 def test_the_perfect_hash_finds_every_key_in_a_slot_of_its_own():
     keys = [str(i).encode() for i in range(5000)]
     table = bpe.PerfectHash(keys)
