@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import mixed, slices, text_or_empty, words
-from ferry.session import remove_made, run_dir
+from ferry.session import brief_shuffles, remove_made, run_dir
 
 #: The token that ends every text.
 END = mixed(np.array([0xE0D], dtype=np.uint64))[0]
 #: Added to every count by the base score.
 EXTRA = 0.1
-#: Share of all tokens from which every task holds a word, or a run of words that the tree keeps. Its
-#: reciprocal, a million, bounds how many there can be of each length; the others are looked up by joins.
-FREQUENT = 1e-6
+#: How many of the tree's values every task holds at most, and a tenth as many words: the most frequent
+#: ones, with 16 bytes each. The others are looked up by joins.
+FREQUENT = 1_000_000
+#: Parts in which pairs of words are counted and texts are scored, one after another, so that the disk
+#: holds the shuffle files of one part only.
+PARTS = 2
 #: Occurrences from which a context and what follows it can be in the tree, whatever the corpus's size.
 LEAST = 20
 #: Bits (as a power of two) of the filter that spares tasks the lookup of most runs that are not in a table.
@@ -46,23 +49,23 @@ def _summed(keys: np.ndarray, counts: np.ndarray, *more: np.ndarray) -> tuple[np
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, *(x[order[first]] for x in more)
 
 
-def _counted(texts: DataFrame, grams) -> DataFrame:
-    """Columns gram and n: how often ``grams(texts)`` gives each 64-bit value, summed in every task first.
+def _counted(texts: DataFrame, grams, *columns: str) -> DataFrame:
+    """The ``columns`` and n: how often ``grams(texts)`` gives each value, summed in every task first.
 
-    ``grams`` returns the values, and two further arrays that follow from them: what a run of words is
-    without its last and without its first word (columns context and suffix).
+    ``grams`` returns 64-bit values and, if there are several columns, what is in them for each value.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
         def out() -> pa.RecordBatch:
             held[:] = [_summed(*(np.concatenate(x) for x in zip(*held, strict=True)))]
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held[0]], names)
+            values, n, *more = held[0]
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (n, *(more or [values]))], ["n", *columns])
 
         waiting = 0
         for rows in slices(batches):
-            keys, *more = grams(rows.column(0))
-            held.append(_summed(keys, np.ones(len(keys), dtype=np.int64), *more))
+            values, *more = grams(rows.column(0))
+            held.append(_summed(values, np.ones(len(values), dtype=np.int64), *more))
             waiting += len(held[-1][0])
             if waiting > HELD:
                 done = out()
@@ -73,9 +76,9 @@ def _counted(texts: DataFrame, grams) -> DataFrame:
         if held:
             yield out()
 
-    names = ["gram", "n", "context", "suffix"]
-    return (texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in names)).groupBy("gram")
-            .agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix")))
+    # The tasks have summed already: another sum before the shuffle would find few equal rows.
+    return (texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in ("n", *columns)))
+            .repartition(*columns).groupBy(*columns).agg(F.sum("n").alias("n")))
 
 
 @dataclass
@@ -114,10 +117,10 @@ class SuffixTree:
         """What contexts add to each token's score, and the tokens and keys whose values only the table can have."""
         gain, where, open_ = np.zeros(len(tokens)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for depth in range(1, self.depth + 1):
-            context, whole = runs_before(tokens, first, depth)
+            context, suffix, whole = runs_before(tokens, first, depth)
             at = np.flatnonzero(whole)
             at = at[_passes(self.bits, _as_context(context[at]))]
-            gram = _longer(context[at], tokens[at])
+            gram = _longer(context[at], suffix[at])
             known = _passes(self.bits, gram)
             for place, key in ((at, _as_context(context[at])), (at[known], gram[known])):
                 found = _find(self.keys, key)
@@ -131,13 +134,15 @@ class SuffixTree:
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    order = np.argsort(wanted)  # in ascending order, neighbours are looked up in the same part of the keys
+    at = np.empty(len(wanted), dtype=np.int64)
+    at[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hashes of runs of words with one more word at the end; a run of one word is that word's hash."""
-    return mixed(run * np.uint64(3) + word)
+def _longer(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words from those without the last and without the first word; one word has its own hash."""
+    return mixed(context * np.uint64(3) + suffix)
 
 
 def _as_context(run: np.ndarray) -> np.ndarray:
@@ -145,19 +150,17 @@ def _as_context(run: np.ndarray) -> np.ndarray:
     return run ^ np.uint64(0x9E3779B97F4A7C15)
 
 
-def runs_before(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``depth`` words before each token, and whether there are so many.
+def runs_before(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the ``depth`` words before each token, of these without the first but with the token, and whether there are so many.
 
     The word before a text's first is the end token, as if another text had ended.
     """
-    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    out = np.zeros(len(tokens), dtype=np.uint64)
-    for back in range(depth, 0, -1):
-        before = np.full(len(tokens), END)
-        before[back:] = tokens[:-back]
-        before = np.where(place >= back, before, END)
-        out = before if back == depth else _longer(out, before)
-    return out, place >= depth - 1
+    context, suffix = np.append(END, tokens[:-1])[:len(tokens)], tokens
+    context[first[:-1]] = END
+    for _ in range(depth - 1):
+        suffix = _longer(context, suffix)
+        context = np.append(END, suffix[:-1])[:len(tokens)]
+    return context, suffix, np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first)) >= depth - 1
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -177,16 +180,19 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def count_words(texts: DataFrame, folder: str) -> DataFrame:
     """Every word (and the end token) of the corpus with its count; written to ``folder`` once."""
-    _counted(texts, lambda t: (_tokens(t)[0],) * 3).select("gram", "n").write.parquet(folder)
+    with brief_shuffles(texts.sparkSession):
+        _counted(texts, lambda t: (_tokens(t)[0],), "gram").write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
-def _held(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """Two columns as arrays, ascending by the key as an unsigned number."""
-    rows = rows.select(key, value).toPandas()
-    keys = rows[key].to_numpy(dtype=np.int64).view(np.uint64)
+def _held(rows: DataFrame, value: str, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """The columns gram and ``value`` of the rows with the highest n, at most ``most``, ascending by gram as an unsigned number."""
+    sizes = sorted(rows.groupBy("n").agg(F.count("*")).collect(), reverse=True)
+    fit = np.searchsorted(np.cumsum([size for _, size in sizes]), most, side="right")
+    held = rows.filter(F.col("n") >= sizes[fit - 1][0] if fit else F.lit(False)).select("gram", value).toArrow()
+    keys = held.column(0).to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows[value].to_numpy()[order]
+    return keys[order], held.column(1).to_numpy()[order]
 
 
 def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: float = 0.05) -> SuffixTree:
@@ -201,8 +207,7 @@ def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: f
     folder = run_dir(spark, "suffix-tree")
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    often = F.col("n") >= max(1.0, FREQUENT * total)
-    hashes, n = _held(counts.filter(often), "gram", "n")
+    hashes, n = _held(counts, "n", FREQUENT / 10)
     none = np.zeros(0)
     tree = SuffixTree(hashes, n, total, distinct, once / (once + 2 * twice) if once and twice else 0.5, depth,
                       none, none.astype(np.uint64), none, f"{folder}/values")
@@ -210,35 +215,52 @@ def grow_tree(texts: DataFrame, counts: DataFrame, depth: int = 3, divergence: f
     # Runs of one length with their count and the log10 probability of their last word after the others.
     runs = counts.filter(F.col("n") >= LEAST).select(
         "gram", "n", F.log10((F.col("n") - tree.discount) / (total + unseen - tree.discount * distinct)).alias("log"))
-    for level in range(1, depth + 1):
-        shared = spark.sparkContext.broadcast(_filter(runs))
+    with brief_shuffles(spark):
+        for level in range(1, depth + 1):
+            _count_runs(texts, runs, level, f"{folder}/counted-{level}")
+            found = _judged(spark.read.parquet(f"{folder}/counted-{level}"), runs, tree.discount, divergence)
+            found.write.parquet(f"{folder}/runs-{level}")
+            runs = spark.read.parquet(f"{folder}/runs-{level}")
+            kept = runs.filter("kept")
+            contexts = kept.groupBy("context").agg(F.max("seen").alias("n"), F.max("back").alias("value"))
+            mark = int(_as_context(np.zeros(1, np.uint64)).view(np.int64)[0])
+            (contexts.select(F.col("context").bitwiseXOR(F.lit(mark)).alias("gram"), "n", "value")
+             .unionByName(kept.select("gram", "n", (F.col("log") - F.col("shorter") - F.col("back")).alias("value")))
+             .write.mode("append").parquet(tree.table))
+            # The next length needs only these runs; what led to them is no longer read.
+            remove_made(spark, [f"{folder}/counted-{level}", *([f"{folder}/runs-{level - 1}"] if level > 1 else [])])
+    values = spark.read.parquet(tree.table)
+    tree.bits = _filter(values)
+    tree.keys, tree.values = _held(values, "value", FREQUENT)
+    return tree
 
-        def grams(t: pa.Array, shared=shared, level=level) -> tuple[np.ndarray, ...]:
-            tokens, first = _tokens(t)
-            context, whole = runs_before(tokens, first, level)
-            suffix = _longer(runs_before(tokens, first, level - 1)[0], tokens) if level > 1 else tokens
+
+def _count_runs(texts: DataFrame, shorter: DataFrame, level: int, folder: str) -> None:
+    """Write columns gram, context, suffix and n: the runs of ``level`` words and one more that occur LEAST times.
+
+    ``shorter`` has the runs with a word less that do. A run's context and suffix are among them.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_filter(shorter))
+    # There are far fewer longer runs than pairs, and every part reads all texts again.
+    parts = PARTS if level == 1 else 1
+    for part in range(parts):
+        def grams(t: pa.Array, part=part) -> tuple[np.ndarray, ...]:
+            context, suffix, whole = runs_before(*_tokens(t), level)
             use = np.flatnonzero(whole)
             use = use[_passes(shared.value, context[use])]
             use = use[_passes(shared.value, suffix[use])]
-            return _longer(context[use], tokens[use]), context[use], suffix[use]
-
-        _counted(texts, grams).filter(F.col("n") >= LEAST).write.parquet(f"{folder}/counted-{level}")
-        shared.destroy()
-        found = _judged(spark.read.parquet(f"{folder}/counted-{level}"), runs, tree.discount, divergence)
-        found.write.parquet(f"{folder}/runs-{level}")
-        runs = spark.read.parquet(f"{folder}/runs-{level}")
-        kept = runs.filter("kept")
-        contexts = kept.groupBy("context").agg(F.max("seen").alias("n"), F.max("back").alias("value"))
-        mark = int(_as_context(np.zeros(1, np.uint64)).view(np.int64)[0])
-        (contexts.select(F.col("context").bitwiseXOR(F.lit(mark)).alias("gram"), "n", "value")
-         .unionByName(kept.select("gram", "n", (F.col("log") - F.col("shorter") - F.col("back")).alias("value")))
-         .write.mode("append").parquet(tree.table))
-        # The next length needs only these runs; what led to them is no longer read.
-        remove_made(spark, [f"{folder}/counted-{level}", *([f"{folder}/runs-{level - 1}"] if level > 1 else [])])
-    values = spark.read.parquet(tree.table)
-    tree.bits = _filter(values)
-    tree.keys, tree.values = _held(values.filter(often), "gram", "value")
-    return tree
+            gram = _longer(context[use], suffix[use])
+            mine = gram % np.uint64(parts) == part
+            return gram[mine], context[use[mine]], suffix[use[mine]]
+
+        def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                gram = _longer(*(rows.column(i).to_numpy().view(np.uint64) for i in range(2)))
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), *rows.columns], ["gram", *rows.schema.names])
+
+        (_counted(texts, grams, "context", "suffix").filter(F.col("n") >= LEAST)
+         .mapInArrow(named, "gram bigint, context bigint, suffix bigint, n bigint").write.mode("append").parquet(folder))
+    shared.destroy()
 
 
 def _judged(counted: DataFrame, runs: DataFrame, discount: float, divergence: float) -> DataFrame:
@@ -295,20 +317,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
 
     names = ["key", "n_tokens", "n_known", "base", "score", "rare", "runs"]
     kind = dict(docs.dtypes)[key]
-    (docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-     .mapInArrow(run, f"key {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>, runs array<bigint>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts"))
-    parts = spark.read.parquet(f"{folder}/parts")
     n = F.coalesce("n", F.lit(0))
     unseen = max(tree.discount * tree.distinct, EXTRA)
     of_root = F.log10(F.when(n > 0, n - tree.discount).otherwise(unseen) / (tree.total + unseen - tree.discount * tree.distinct))
     of_base = F.log10((n + EXTRA) / (tree.total + EXTRA * (tree.distinct + 1)))
-    rare = (parts.select("row", F.explode("rare").alias("gram")).join(counts, "gram", "left")
-            .groupBy("row").agg(F.count("n").alias("more"), F.sum(of_base).alias("more_base"), F.sum(of_root).alias("more_score")))
-    runs = (parts.select("row", F.explode("runs").alias("gram")).join(spark.read.parquet(tree.table), "gram")
-            .groupBy("row").agg(F.sum("value").alias("gain")))
     zero = F.lit(0)
-    return parts.drop("rare", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
-        (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero) + F.coalesce("gain", zero)).alias("score"))
+    with brief_shuffles(spark):
+        for part in range(PARTS):
+            (docs.filter(F.pmod(F.xxhash64(key), F.lit(PARTS)) == part).select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+             .mapInArrow(run, f"key {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>, runs array<bigint>")
+             .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts-{part}"))
+            parts = spark.read.parquet(f"{folder}/parts-{part}")
+            rare = (parts.select("row", F.explode("rare").alias("gram")).join(counts, "gram", "left")
+                    .groupBy("row").agg(F.count("n").alias("more"), F.sum(of_base).alias("more_base"), F.sum(of_root).alias("more_score")))
+            runs = (parts.select("row", F.explode("runs").alias("gram")).join(spark.read.parquet(tree.table), "gram")
+                    .groupBy("row").agg(F.sum("value").alias("gain")))
+            parts.drop("rare", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
+                F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
+                (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
+                (F.col("score") + F.coalesce("more_score", zero) + F.coalesce("gain", zero)).alias("score")
+            ).write.mode("append").parquet(f"{folder}/scores")
+            remove_made(spark, [f"{folder}/parts-{part}"])
+    return spark.read.parquet(f"{folder}/scores")

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,22 @@ def test_contexts_stay_known_in_a_large_corpus(spark, monkeypatch):
     assert got[1] - got[2] > -1  # without the context, "seven" alone costs more than 4
 
 
+def test_scored_texts_leave_no_shuffle_files(spark, odd_docs, odd_texts):
+    def shuffled():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return {b for b in blocks.split() if b.startswith("shuffle_")}
+
+    texts = odd_docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    counts = language_model.count_words(texts, tempfile.mkdtemp() + "/counts")
+    tree = language_model.grow_tree(texts, counts)
+    before = shuffled()
+    assert len(language_model.score_texts(odd_docs, tree, counts).collect()) == len(odd_texts)
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:  # files go in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_quality_of_held_out_texts(spark):
     # Made-up good and bad texts: sentences against shouting, symbols and repeated words.
     rng = random.Random(4)
